@@ -63,3 +63,31 @@ def job_folder(spark: SparkSession, job: str, *inputs: str, under: str = "wareho
     """Folder owned by ``job`` for the given inputs, under the warehouse or the checkpoint root."""
     root = warehouse_root(spark) if under == "warehouse" else checkpoint_root(spark)
     return f"{root}/feedpulse/{job}/{dataset_tag(*inputs)}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedpulse`` importable in Python workers for jobs that run pandas UDFs.
+
+    An installed package (site-packages) is assumed present on every node. A source checkout is
+    zipped once per application and distributed with ``SparkContext.addPyFile``, like
+    ``--py-files``.
+    """
+    import shutil
+    import tempfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in package_dir or "dist-packages" in package_dir:
+        return
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="feedpulse-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "feedpulse"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
