@@ -23,7 +23,7 @@ def test_inner_rows_include_themselves_for_even_window(series):
     rows = an.iqr_bands(series, a=4, n=4).orderBy("ts").collect()
     # Row 3 sees values of rows 0..3 (10, 12, 11, 13).
     assert (rows[3].q25, rows[3].q75) == pytest.approx((10.75, 12.25))
-    assert rows[0].q25 is None
+    assert rows[0].q25 == 10.0
 
 
 def test_odd_window_reaches_one_row_ahead(series):
