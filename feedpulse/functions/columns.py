@@ -76,3 +76,23 @@ def floor_time(time: Column, width: str) -> Column:
 def week_start(day: Column) -> Column:
     """Monday on or before ``day``."""
     return F.trunc(day, "week")
+
+
+def floor_minutes(time: Column, minutes: int) -> Column:
+    """Start of the ``minutes``-wide bucket of a ``timestamp_ntz`` (``minutes`` divides a day).
+
+    Plain arithmetic on the wall-clock fields, so it can sit next to an event-time ``window`` in
+    one streaming aggregation, where only one window expression is allowed.
+    """
+    if 1440 % minutes:
+        raise ValueError("bucket width must divide a day")
+    into_day = F.hour(time) * 60 + F.minute(time)
+    return time - F.make_dt_interval(
+        F.lit(0), F.lit(0), into_day % F.lit(minutes), F.date_part(F.lit("SECOND"), time)
+    )
+
+
+def width_minutes(width: str) -> int:
+    """Minutes in a width written as ``'<n> minutes'`` or ``'<n> hour(s)'``."""
+    n, unit = width.split()
+    return int(n) * (60 if unit.startswith("hour") else 1)

@@ -39,16 +39,14 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    When the session names none (a bare local session), a folder under the warehouse is used
-    and registered as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for ``DataFrame.checkpoint``: ``spark.checkpoint.dir`` when the cluster
+    names one, else the context's checkpoint folder, else a folder under the warehouse (which is
+    then registered as the context's checkpoint folder)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = warehouse_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
