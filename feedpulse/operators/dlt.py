@@ -1,0 +1,278 @@
+"""Damped local trend (DLT) forecasting with daily seasonality, fitted per series group.
+
+Model (additive, Gaussian errors), for season length ``m`` and regression part ``r_t = beta x_t``::
+
+    yhat_t = l_(t-1) + theta * b_(t-1) + s_(t-m) + r_t
+    l_t = rho_l (y_t - s_(t-m) - r_t) + (1 - rho_l) (l_(t-1) + theta * b_(t-1))
+    b_t = rho_b (l_t - l_(t-1)) + (1 - rho_b) theta * b_(t-1)
+    s_t = rho_s (y_t - l_t - r_t) + (1 - rho_s) s_(t-m)
+
+Smoothing and damping parameters are chosen on a grid by one-step squared error, with the
+recursion run for every grid point at once (vectorised over the grid). The regression
+coefficient is estimated first on the de-seasonalised series: ordinary least squares, a
+maximum-a-posteriori estimate under a normal prior (optionally sign-constrained), or ridge /
+lasso shrinkage with the penalty tuned on the last fifth of the training hours. Prediction
+bands come from seeded residual-bootstrap simulation of the fitted recursion.
+
+Fits run in ``applyInPandas`` over ``(series, model, split)`` groups: a group holds one series
+of hourly points (bounded by the time span, not the event count), and the groups run in parallel.
+"""
+
+from __future__ import annotations
+
+import itertools
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+RHO_L = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7)
+RHO_B = (0.0, 0.01, 0.05, 0.1)
+RHO_S = (0.02, 0.05, 0.1, 0.2, 0.35)
+THETA = (0.8, 0.9, 0.98)
+
+
+@dataclass(frozen=True)
+class ModelSpec:
+    """One forecast model: regressor handling and its prior or penalty."""
+
+    name: str
+    regression: str = "none"  # none | ols | prior | ridge | lasso
+    prior_mean: float = 0.0
+    prior_sd: float = 1.0
+    positive: bool = False
+
+
+MODELS = {
+    "dlt": ModelSpec("dlt"),
+    "dlt_users": ModelSpec("dlt_users", "ols"),
+    "dlt_users_prior": ModelSpec("dlt_users_prior", "prior", prior_mean=0.6, prior_sd=0.1, positive=True),
+    "dlt_users_ridge": ModelSpec("dlt_users_ridge", "ridge"),
+    "dlt_users_lasso": ModelSpec("dlt_users_lasso", "lasso"),
+}
+
+
+def _grid() -> np.ndarray:
+    return np.array(list(itertools.product(RHO_L, RHO_B, RHO_S, THETA)), dtype=float)
+
+
+def _initial_states(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
+    first = y[: min(len(y), 2 * m)]
+    level = float(first[:m].mean()) if len(first) >= m else float(first.mean())
+    trend = float((first[m:].mean() - first[:m].mean()) / m) if len(first) >= 2 * m else 0.0
+    season = (first[:m] - first[:m].mean()) if len(first) >= m else np.zeros(m)
+    return level, trend, np.asarray(season, dtype=float)
+
+
+def _run(y: np.ndarray, m: int, params: np.ndarray):
+    """One-step predictions for each parameter row; returns (predictions, final states)."""
+    k = params.shape[0]
+    rl, rb, rs, th = (params[:, i] for i in range(4))
+    level0, trend0, season0 = _initial_states(y, m)
+    level = np.full(k, level0)
+    trend = np.full(k, trend0)
+    season = np.tile(season0, (k, 1))  # season[:, t % m] holds s_(t-m) before step t
+    preds = np.empty((k, len(y)))
+    for t, yt in enumerate(y):
+        si = t % m
+        s_old = season[:, si]
+        preds[:, t] = level + th * trend + s_old
+        new_level = rl * (yt - s_old) + (1 - rl) * (level + th * trend)
+        trend = rb * (new_level - level) + (1 - rb) * th * trend
+        season[:, si] = rs * (yt - new_level) + (1 - rs) * s_old
+        level = new_level
+    return preds, (level, trend, season, len(y))
+
+
+def _forecast_paths(state, params: np.ndarray, m: int, horizon: int, shocks: np.ndarray | None = None) -> np.ndarray:
+    """Mean forecast (``shocks`` None) or simulated paths (one per shock row) for ``horizon`` steps."""
+    level, trend, season, n = state
+    rl, rb, rs, th = params
+    paths = 1 if shocks is None else shocks.shape[0]
+    level = np.full(paths, float(level))
+    trend = np.full(paths, float(trend))
+    season = np.tile(np.asarray(season, dtype=float), (paths, 1))
+    out = np.empty((paths, horizon))
+    for h in range(horizon):
+        si = (n + h) % m
+        mean = level + th * trend + season[:, si]
+        yt = mean if shocks is None else mean + shocks[:, h]
+        out[:, h] = yt
+        new_level = rl * (yt - season[:, si]) + (1 - rl) * (level + th * trend)
+        trend = rb * (new_level - level) + (1 - rb) * th * trend
+        season[:, si] = rs * (yt - new_level) + (1 - rs) * season[:, si]
+        level = new_level
+    return out
+
+
+def _season_dummies(n_start: int, count: int, m: int) -> np.ndarray:
+    idx = (np.arange(n_start, n_start + count) % m)
+    d = np.zeros((count, m))
+    d[np.arange(count), idx] = 1.0
+    return d
+
+
+def _ridge_beta(x: np.ndarray, y: np.ndarray, m: int, lam: float, l1: bool = False) -> float:
+    """Coefficient of ``x`` with hour-of-season intercepts, penalised (ridge or lasso) on ``x`` only."""
+    d = _season_dummies(0, len(y), m)
+    # Remove the seasonal means, then the one-coefficient problem has a closed form.
+    counts = d.sum(axis=0)
+    counts[counts == 0] = 1
+    xm = x - d @ ((d.T @ x) / counts)
+    ym = y - d @ ((d.T @ y) / counts)
+    sxx, sxy = float(xm @ xm), float(xm @ ym)
+    if sxx == 0:
+        return 0.0
+    if l1:
+        return float(np.sign(sxy) * max(abs(sxy) - lam, 0.0) / sxx)
+    return sxy / (sxx + lam)
+
+
+def _validation_error(x: np.ndarray, y: np.ndarray, m: int, cut: int, beta: float) -> float:
+    """Error on hours ``cut..`` of hour-of-season means of ``y - beta x`` fitted on hours ``..cut``."""
+    base = y[:cut] - beta * x[:cut]
+    dtrain = _season_dummies(0, cut, m)
+    means = (dtrain.T @ base) / np.maximum(dtrain.sum(axis=0), 1)
+    pred = _season_dummies(cut, len(y) - cut, m) @ means + beta * x[cut:]
+    return float(np.mean((y[cut:] - pred) ** 2))
+
+
+def _tuned_beta(x: np.ndarray, y: np.ndarray, m: int, l1: bool) -> float:
+    """Ridge or lasso coefficient with the penalty chosen on the last fifth of the hours."""
+    cut = int(len(y) * 0.8)
+    if cut < m or cut >= len(y):
+        return _ridge_beta(x, y, m, 0.0)
+    ols = _ridge_beta(x[:cut], y[:cut], m, 0.0)
+    d = _season_dummies(0, cut, m)
+    counts = np.maximum(d.sum(axis=0), 1)
+    xm = x[:cut] - d @ ((d.T @ x[:cut]) / counts)
+    ym = y[:cut] - d @ ((d.T @ y[:cut]) / counts)
+    sxx, sxy = float(xm @ xm), abs(float(xm @ ym))
+    if l1:
+        lams = [s * sxy for s in (0.0, 0.01, 0.03, 0.1, 0.3, 0.6, 1.0)]
+    else:
+        lams = [s * sxx for s in (0.0, 0.01, 0.1, 0.3, 1.0, 3.0, 10.0)]
+    errors = [_validation_error(x, y, m, cut, _ridge_beta(x[:cut], y[:cut], m, lam, l1)) for lam in lams]
+    best = lams[int(np.argmin(errors))] if ols == ols else 0.0
+    return _ridge_beta(x, y, m, best, l1)
+
+
+def estimate_beta(spec: ModelSpec, x: np.ndarray | None, y: np.ndarray, m: int) -> float:
+    if spec.regression == "none" or x is None:
+        return 0.0
+    if spec.regression == "ols":
+        return _ridge_beta(x, y, m, 0.0)
+    if spec.regression == "prior":
+        ols = _ridge_beta(x, y, m, 0.0)
+        d = _season_dummies(0, len(y), m)
+        counts = np.maximum(d.sum(axis=0), 1)
+        xm = x - d @ ((d.T @ x) / counts)
+        ym = y - d @ ((d.T @ y) / counts)
+        resid = ym - ols * xm
+        sigma2 = float(resid @ resid) / max(len(y) - m - 1, 1) or 1.0
+        precision = float(xm @ xm) / sigma2 + 1.0 / spec.prior_sd**2
+        beta = (float(xm @ ym) / sigma2 + spec.prior_mean / spec.prior_sd**2) / precision
+        return max(beta, 0.0) if spec.positive else beta
+    if spec.regression in ("ridge", "lasso"):
+        return _tuned_beta(x, y, m, spec.regression == "lasso")
+    raise ValueError(f"unknown regression {spec.regression}")
+
+
+@dataclass
+class Fit:
+    beta: float
+    params: np.ndarray
+    state: tuple
+    residuals: np.ndarray
+    sse: float
+    n: int
+    k: int
+
+    @property
+    def sigma(self) -> float:
+        return float(np.sqrt(self.sse / max(self.n, 1)))
+
+    @property
+    def bic(self) -> float:
+        sigma2 = max(self.sse / max(self.n, 1), 1e-12)
+        loglik = -0.5 * self.n * (np.log(2 * np.pi * sigma2) + 1)
+        return float(self.k * np.log(self.n) - 2 * loglik)
+
+
+def fit(y: np.ndarray, x: np.ndarray | None, spec: ModelSpec, m: int = 24) -> Fit:
+    y = np.asarray(y, dtype=float)
+    beta = estimate_beta(spec, None if x is None else np.asarray(x, dtype=float), y, m)
+    target = y - (beta * x if x is not None and beta != 0 else 0.0)
+    grid = _grid()
+    preds, _ = _run(target, m, grid)
+    burn = min(m, len(y) // 4)
+    sse = ((preds[:, burn:] - target[burn:]) ** 2).sum(axis=1)
+    best = int(np.argmin(sse))
+    params = grid[best]
+    best_preds, state = _run(target, m, params[None, :])
+    residuals = target - best_preds[0]
+    k = 4 + 2 + (m - 1) + (0 if spec.regression == "none" else 1) + 1
+    return Fit(beta, params, state, residuals[burn:], float(sse[best]), len(y) - burn, k)
+
+
+def forecast(fitted: Fit, m: int, x_future: np.ndarray | None, horizon: int, draws: int = 0, seed: int = 0,
+             levels: tuple[float, float] = (5.0, 95.0)):
+    """Mean forecast and, with ``draws``, percentile bands from residual-bootstrap paths."""
+    mean = _forecast_paths(fitted.state, fitted.params, m, horizon)[0]
+    reg = fitted.beta * np.asarray(x_future, dtype=float) if x_future is not None and fitted.beta != 0 else 0.0
+    lower = upper = None
+    if draws:
+        rng = np.random.default_rng(seed)
+        resid = fitted.residuals if len(fitted.residuals) else np.zeros(1)
+        shocks = rng.choice(resid, size=(draws, horizon), replace=True)
+        paths = _forecast_paths(fitted.state, fitted.params, m, horizon, shocks)
+        lower = np.percentile(paths, levels[0], axis=0) + reg
+        upper = np.percentile(paths, levels[1], axis=0) + reg
+    return mean + reg, lower, upper
+
+
+FORECAST_COLUMNS = (
+    "model string, split_id int, hour_time timestamp_ntz, y double, prediction double, "
+    "lower double, upper double, beta double, sigma double, bic double, rho_level double, "
+    "rho_trend double, rho_season double, theta double"
+)
+
+
+def group_seed(*parts) -> int:
+    return zlib.crc32("|".join(str(p) for p in parts).encode())
+
+
+def fit_group(pdf: pd.DataFrame, m: int = 24, draws: int = 0, seed: int = 0, use_future_regressor: bool = True) -> pd.DataFrame:
+    """Fit one ``(model, split)`` group: rows flagged ``is_train`` fit, the others are forecast.
+
+    Input columns: ``model, split_id, hour_time, y, x, is_train`` (rows in time order after a sort).
+    """
+    pdf = pdf.sort_values("hour_time")
+    spec = MODELS[str(pdf["model"].iloc[0])]
+    split_id = int(pdf["split_id"].iloc[0])
+    train = pdf[pdf["is_train"]]
+    test = pdf[~pdf["is_train"]]
+    x_train = train["x"].to_numpy(dtype=float) if spec.regression != "none" else None
+    fitted = fit(train["y"].to_numpy(dtype=float), x_train, spec, m)
+    x_future = test["x"].to_numpy(dtype=float) if spec.regression != "none" and use_future_regressor else None
+    mean, lower, upper = forecast(fitted, m, x_future, len(test), draws, seed + group_seed(spec.name, split_id))
+    n = len(test)
+    return pd.DataFrame(
+        {
+            "model": spec.name,
+            "split_id": split_id,
+            "hour_time": test["hour_time"].to_numpy(),
+            "y": test["y"].to_numpy(dtype=float),
+            "prediction": mean,
+            "lower": lower if lower is not None else np.full(n, np.nan),
+            "upper": upper if upper is not None else np.full(n, np.nan),
+            "beta": fitted.beta,
+            "sigma": fitted.sigma,
+            "bic": fitted.bic,
+            "rho_level": fitted.params[0],
+            "rho_trend": fitted.params[1],
+            "rho_season": fitted.params[2],
+            "theta": fitted.params[3],
+        }
+    )

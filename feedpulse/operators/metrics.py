@@ -226,36 +226,25 @@ def approx_daily_metrics(feed: DataFrame, lg_k: int = 16) -> DataFrame:
 def histogram(values: DataFrame, value: str, by: Sequence[str], bins: int = 50) -> DataFrame:
     """Counts in ``bins`` equal-width bins of ``value`` shared by all groups, empty bins included.
 
-    The range comes from one global aggregate (a single row, broadcast); the bin of the maximum is
-    capped at ``bins - 1``. When all values are equal every value falls in bin 0.
+    The range comes from one global aggregate used as scalar subqueries; the bin of the maximum
+    is capped at ``bins - 1``. When all values are equal every value falls in bin 0.
     """
     vals = values.where(F.col(value).isNotNull())
-    rng = vals.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).select(
-        "lo", ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("width")
-    )
+    rng = vals.agg(F.min(value).alias("lo"), ((F.max(value) - F.min(value)) / F.lit(float(bins))).alias("width"))
+    lo, width = rng.select("lo").scalar(), rng.select("width").scalar()
     binned = (
-        vals.crossJoin(F.broadcast(rng))
-        .withColumn(
+        vals.withColumn(
             "bin",
-            F.when(F.col("width") > 0, F.least(F.floor((F.col(value) - F.col("lo")) / F.col("width")), F.lit(bins - 1)))
-            .otherwise(F.lit(0))
-            .cast("int"),
+            F.when(width > 0, F.least(F.floor((F.col(value) - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int"),
         )
         .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("users"))
     )
-    grid = (
-        vals.select(*by).distinct()
-        .crossJoin(F.broadcast(rng))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    )
-    return (
-        grid.join(binned, [*by, "bin"], "left")
-        .select(
-            *by,
-            "bin",
-            (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_low"),
-            (F.col("lo") + F.col("bin") * F.col("width") + F.col("width")).alias("bin_high"),
-            F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
-        )
+    grid = vals.select(*by).distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return grid.join(binned, [*by, "bin"], "left").select(
+        *by,
+        "bin",
+        (lo + F.col("bin") * width).alias("bin_low"),
+        (lo + F.col("bin") * width + width).alias("bin_high"),
+        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
     )
