@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def one_hour() -> Column:
+    return F.make_dt_interval(F.lit(0), F.lit(1))
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -25,7 +28,7 @@ def fill_hourly(hourly: DataFrame, values: Sequence[str], time_col: str = "hour_
     """Every hour from the first to the last present, missing hours zero-filled, with ``pos``."""
     bounds = hourly.agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
     grid = bounds.select(
-        "_first", F.explode(F.sequence(F.col("_first"), F.col("_last"), HOUR)).alias(time_col)
+        "_first", F.explode(F.sequence(F.col("_first"), F.col("_last"), one_hour())).alias(time_col)
     )
     filled = grid.join(hourly, time_col, "left")
     return filled.select(
