@@ -57,11 +57,46 @@ def feistel_permute(index: np.ndarray, size: np.ndarray, key: np.ndarray, rounds
     return out
 
 
-@F.pandas_udf(T.LongType())
-def permuted_index(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Series:
-    """Position ``index`` of a keyed random permutation of ``[0, size)``."""
-    out = feistel_permute(index.to_numpy(), size.to_numpy(), key.to_numpy().astype(np.int64).view(np.uint64))
-    return pd.Series(out.astype(np.int64))
+def draw_key(seed: int, *parts: np.ndarray) -> np.ndarray:
+    """A 64-bit key per row from ``seed`` and integer key columns (chained SplitMix64)."""
+    key = splitmix64(np.full(len(parts[0]), seed & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64))
+    for part in parts:
+        key = splitmix64(key ^ np.asarray(part).astype(np.int64).view(np.uint64))
+    return key
+
+
+def sample_positions(tasks: pd.DataFrame, seed: int, chunk_rows: int = 1_000_000):
+    """For each task row ``(..., arm_code, replicate, n_arm, sample_size)`` yield the positions
+    ``pi(0), ..., pi(sample_size - 1)`` of a permutation of ``[0, n_arm)`` keyed by
+    ``(seed, experiment_id, arm_code, replicate)``: a uniform sample without replacement."""
+    sizes = tasks["sample_size"].to_numpy(dtype=np.int64)
+    start = 0
+    while start < len(tasks):
+        stop, total = start, 0
+        while stop < len(tasks) and (total == 0 or total + sizes[stop] <= chunk_rows):
+            total += sizes[stop]
+            stop += 1
+        part = tasks.iloc[start:stop]
+        counts = sizes[start:stop]
+        rep = np.repeat(np.arange(len(part)), counts)
+        offsets = np.repeat(np.cumsum(counts) - counts, counts)
+        j = np.arange(total, dtype=np.int64) - offsets
+        keys = draw_key(
+            seed,
+            part["experiment_id"].to_numpy(),
+            part["arm_code"].to_numpy(),
+            part["replicate"].to_numpy(),
+        )[rep]
+        idx = feistel_permute(j, part["n_arm"].to_numpy(dtype=np.int64)[rep], keys)
+        yield pd.DataFrame(
+            {
+                "experiment_id": part["experiment_id"].to_numpy()[rep],
+                "arm": part["arm"].to_numpy()[rep],
+                "replicate": part["replicate"].to_numpy()[rep],
+                "idx": idx.astype(np.int64),
+            }
+        )
+        start = stop
 
 
 def _inverse_normal(p: np.ndarray) -> np.ndarray:

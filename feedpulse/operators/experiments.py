@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import count_likes, count_views, ratio
-from feedpulse.functions.draws import permuted_index, poisson_draw
+from feedpulse.functions.draws import poisson_draw, sample_positions
 from feedpulse.functions.hashing import hash_bucket, uniform01
 from feedpulse.operators.hypothesis import CONTROL, TEST, welch_ttest
 from feedpulse.operators.ranks import index_quantile_position, order_statistics, running_counts
@@ -179,41 +179,63 @@ def aa_sample_size(units: DataFrame, size: int = 500, small_arm: int = 1000) ->
     )
 
 
-def aa_replicates(units: DataFrame, replicates: int = 10000, size: int = 500, seed: int = 20240624) -> DataFrame:
+BROADCAST_UNIT_LIMIT = 1_000_000
+
+
+def aa_replicates(
+    units: DataFrame,
+    replicates: int = 10000,
+    size: int = 500,
+    seed: int = 20240624,
+    broadcast_limit: int = BROADCAST_UNIT_LIMIT,
+) -> DataFrame:
     """Welch p-values of ``replicates`` independent equal-size subsamples of both arms.
 
     Each arm's units are numbered 0..n-1 (distributed running counts). Replicate ``r`` takes
-    positions ``pi(0..s-1)`` of a random permutation ``pi`` keyed by ``(seed, r, arm)`` -- an
-    exact uniform draw without replacement -- and joins them to the numbered units. The work is
-    replicates x s rows whatever the arm size.
+    positions ``pi(0..s-1)`` of a random permutation ``pi`` keyed by ``(seed, experiment, arm,
+    r)`` -- an exact uniform draw without replacement -- generated in Python workers spread over
+    replicates, then joined to the numbered units. The work is replicates x s rows whatever the
+    arm size. The numbered units are broadcast only when the largest arm is at most
+    ``broadcast_limit`` units (checked on a one-row aggregate); otherwise both sides shuffle.
     """
-    ship_package(units.sparkSession)
+    spark = units.sparkSession
+    ship_package(spark)
     obs = units.where(F.col("ctr").isNotNull()).select(
         "experiment_id", "arm", "user_id", F.col("ctr").alias("value"), F.lit(1).alias("one")
     )
     numbered = running_counts(obs, ["experiment_id", "arm"], "user_id", ["one"]).select(
         "experiment_id", "arm", "value", F.col("one_before").alias("idx")
     )
-    sizes = aa_sample_size(obs)
+    sizes = aa_sample_size(obs).cache()
+    largest = sizes.agg(F.max(F.greatest("n_test_arm", "n_control_arm"))).first()[0] or 0
     arms = sizes.select(
         "experiment_id",
         "sample_size",
         F.explode(
             F.array(
-                F.struct(F.lit(TEST).alias("arm"), F.col("n_test_arm").alias("n_arm")),
-                F.struct(F.lit(CONTROL).alias("arm"), F.col("n_control_arm").alias("n_arm")),
+                F.struct(F.lit(TEST).alias("arm"), F.lit(0).alias("arm_code"), F.col("n_test_arm").alias("n_arm")),
+                F.struct(F.lit(CONTROL).alias("arm"), F.lit(1).alias("arm_code"), F.col("n_control_arm").alias("n_arm")),
             )
         ).alias("a"),
-    ).select("experiment_id", "sample_size", "a.arm", "a.n_arm")
-    draws = (
+    ).select("experiment_id", "sample_size", "a.arm", "a.arm_code", "a.n_arm")
+    tasks = (
         arms.where(F.col("sample_size") > 0)
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-        .repartition("replicate")
-        .withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sample_size") - 1)))
-        .withColumn("key", F.xxhash64(F.lit(seed).cast("long"), "experiment_id", "arm", "replicate"))
-        .withColumn("idx", permuted_index(F.col("j"), F.col("n_arm"), F.col("key")))
+        .repartition(spark.sparkContext.defaultParallelism * 2, "replicate")
     )
-    sample = draws.join(numbered, ["experiment_id", "arm", "idx"])
+
+    def generate(batches):
+        for batch in batches:
+            yield from sample_positions(batch, seed)
+
+    draws = tasks.mapInPandas(generate, "experiment_id long, arm string, replicate int, idx long")
+    keys = ["experiment_id", "arm", "idx"]
+    if largest <= broadcast_limit:
+        sample = draws.join(F.broadcast(numbered), keys)
+    else:
+        # Draws come from a tiny table, so their size estimate is tiny while they hold
+        # replicates x s rows; a sort-merge join keeps the planner from broadcasting them.
+        sample = draws.hint("merge").join(numbered, keys)
     tests = welch_ttest(sample.select("experiment_id", "replicate", "arm", "value"), ["experiment_id", "replicate"])
     return tests.join(F.broadcast(sizes.select("experiment_id", "sample_size")), "experiment_id").select(
         "experiment_id", "replicate", "sample_size", "p_value"

@@ -164,3 +164,22 @@ def test_p_values_are_null_for_undefined_inputs(spark):
     df = spark.createDataFrame([(None, 3.0), (1.0, None), (0.0, 10.0)], "t double, d double")
     got = [r.p for r in df.select(t_two_sided_p(F.col("t"), F.col("d")).alias("p")).collect()]
     assert got[0] is None and got[1] is None and got[2] == pytest.approx(1.0)
+
+
+def test_sample_positions_are_uniform_without_replacement():
+    import pandas as pd
+
+    from feedpulse.functions.draws import sample_positions
+
+    reps = 4000
+    tasks = pd.DataFrame(
+        {"experiment_id": 1, "arm": "test", "arm_code": 0, "replicate": np.arange(reps), "n_arm": 10, "sample_size": 3}
+    )
+    out = pd.concat(list(sample_positions(tasks, seed=5, chunk_rows=999)))
+    assert len(out) == reps * 3
+    per_rep = out.groupby("replicate")["idx"].nunique()
+    assert (per_rep == 3).all()
+    freq = out["idx"].value_counts() / reps
+    assert np.allclose(freq.sort_index().to_numpy(), 0.3, atol=0.03)
+    pairs = out.groupby("replicate")["idx"].apply(lambda s: (0 in set(s)) and (1 in set(s))).mean()
+    assert pairs == pytest.approx(3 * 2 / (10 * 9), abs=0.02)
