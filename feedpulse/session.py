@@ -69,17 +69,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``feedpulse`` importable in Python workers for jobs that run pandas UDFs.
 
-    An installed package (site-packages) is assumed present on every node. A source checkout is
-    zipped once per application and distributed with ``SparkContext.addPyFile``, like
-    ``--py-files``.
+    On a cluster the package is expected on every node (installed, or passed with
+    ``--py-files``). In local mode a source checkout is zipped once per application and added
+    with ``SparkContext.addPyFile``, since local workers do not see the driver's import path.
     """
     import shutil
     import tempfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if "site-packages" in package_dir or "dist-packages" in package_dir:
-        return
     sc = spark.sparkContext
+    if "site-packages" in package_dir or "dist-packages" in package_dir or not sc.master.startswith("local"):
+        return
     app = sc.applicationId
     if app in _SHIPPED:
         return
