@@ -223,28 +223,52 @@ def approx_daily_metrics(feed: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
-def histogram(values: DataFrame, value: str, by: Sequence[str], bins: int = 50) -> DataFrame:
-    """Counts in ``bins`` equal-width bins of ``value`` shared by all groups, empty bins included.
-
-    The range comes from one global aggregate used as scalar subqueries; the bin of the maximum
-    is capped at ``bins - 1``. When all values are equal every value falls in bin 0.
+def histogram(
+    values: DataFrame, value: str, by: Sequence[str], bins: int = 50, range_by: Sequence[str] = ()
+) -> DataFrame:
+    """Counts in ``bins`` equal-width bins of ``value``, empty bins included.
+
+    Bins are shared by all ``by`` groups with the same ``range_by`` key (all groups when
+    ``range_by`` is empty). The bin of the maximum is capped at ``bins - 1``; when all values of
+    a range are equal they fall in bin 0. Ranges come from one small aggregate (one row per
+    ``range_by`` key): scalar subqueries without keys, a broadcast join with them.
     """
     vals = values.where(F.col(value).isNotNull())
-    rng = vals.agg(F.min(value).alias("lo"), ((F.max(value) - F.min(value)) / F.lit(float(bins))).alias("width"))
-    lo, width = rng.select("lo").scalar(), rng.select("width").scalar()
+    range_by = list(range_by)
+    rng = vals.groupBy(*range_by).agg(
+        F.min(value).alias("_lo"), ((F.max(value) - F.min(value)) / F.lit(float(bins))).alias("_width")
+    )
+    if range_by:
+        vals = vals.join(F.broadcast(rng), range_by)
+        lo, width = F.col("_lo"), F.col("_width")
+    else:
+        lo, width = rng.select("_lo").scalar(), rng.select("_width").scalar()
+    keys = list(dict.fromkeys([*range_by, *by]))
     binned = (
         vals.withColumn(
             "bin",
             F.when(width > 0, F.least(F.floor((F.col(value) - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int"),
         )
-        .groupBy(*by, "bin")
+        .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("users"))
     )
-    grid = vals.select(*by).distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return grid.join(binned, [*by, "bin"], "left").select(
-        *by,
+    grid = vals.select(*keys, *(["_lo", "_width"] if range_by else [])).distinct()
+    grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return grid.join(binned, [*keys, "bin"], "left").select(
+        *keys,
         "bin",
         (lo + F.col("bin") * width).alias("bin_low"),
         (lo + F.col("bin") * width + width).alias("bin_high"),
         F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
     )
+
+
+def message_daily_metrics(messages: DataFrame) -> DataFrame:
+    """Per day: messages, distinct senders and receivers, messages to oneself, messages per sender."""
+    agg = messages.groupBy(F.to_date("time").alias("date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("user_id").alias("senders"),
+        F.count_distinct("receiver_id").alias("receivers"),
+        F.count_if(F.coalesce(F.col("user_id") == F.col("receiver_id"), F.lit(False))).alias("self_messages"),
+    )
+    return agg.withColumn("messages_per_sender", ratio(F.col("messages"), F.col("senders")))

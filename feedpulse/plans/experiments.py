@@ -293,6 +293,37 @@ def ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EX
     return histogram(units.select("exp_group", "ctr"), "ctr", ["exp_group"], bins)
 
 
+def linearized_likes_histogram(
+    spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS, bins: int = 50
+) -> DataFrame:
+    """Per experiment and arm, linearised likes on equal-width bins shared by the two arms."""
+    units = ex.linearized_likes(load_units(spark, data_dir, experiment_ids))
+    return histogram(units.select("experiment_id", "exp_group", "linearized"), "linearized", ["exp_group"], bins,
+                     range_by=["experiment_id"])
+
+
+def experiment_mde(
+    spark: SparkSession, data_dir: str, alpha: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Minimum detectable difference in mean user ctr for every experiment, at the given
+    significance and power: ``(z_(1 - alpha/2) + z_power) * sqrt(v_t / n_t + v_c / n_c)``,
+    also relative to the control mean."""
+    from statistics import NormalDist
+
+    z = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    mom = hy.arm_moments(ex.observations(load_units(spark, data_dir), "ctr"), ["experiment_id"])
+    se = F.sqrt(F.col("v_t") / F.col("n_t") + F.col("v_c") / F.col("n_c"))
+    mde = F.when((F.col("n_t") >= 2) & (F.col("n_c") >= 2), F.lit(z) * se)
+    return mom.select(
+        "experiment_id",
+        F.col("n_t").alias("n_test"),
+        F.col("n_c").alias("n_control"),
+        F.col("m_c").alias("mean_control"),
+        mde.alias("mde"),
+        F.when(F.col("m_c") != 0, mde / F.col("m_c")).alias("mde_relative"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 def _units_sql(ids: str) -> str:
@@ -348,6 +379,23 @@ SELECT exp_group, n,
 FROM r GROUP BY exp_group, n
 """
 
+EXPERIMENT_MDE_SQL = f"""
+WITH u AS (
+    SELECT experiment_id, arm, likes / views AS ctr
+    FROM ({_units_sql('SELECT experiment_id FROM experiments')}) WHERE views > 0
+), m AS (
+    SELECT experiment_id,
+           count(*) FILTER (WHERE arm = 'test') AS n_t, count(*) FILTER (WHERE arm = 'control') AS n_c,
+           var_samp(ctr) FILTER (WHERE arm = 'test') AS v_t, var_samp(ctr) FILTER (WHERE arm = 'control') AS v_c,
+           avg(ctr) FILTER (WHERE arm = 'control') AS m_c
+    FROM u GROUP BY experiment_id
+)
+SELECT experiment_id, n_t AS n_test, n_c AS n_control, m_c AS mean_control,
+       2.801585218112968 * sqrt(v_t / n_t + v_c / n_c) AS mde,
+       2.801585218112968 * sqrt(v_t / n_t + v_c / n_c) / m_c AS mde_relative
+FROM m
+"""
+
 PROB_SUPERIORITY_SQL = f"""
 WITH u AS (SELECT arm, likes / views AS ctr FROM ({_units_sql('102')}) WHERE views > 0),
 t AS (SELECT ctr FROM u WHERE arm = 'test'), c AS (SELECT ctr FROM u WHERE arm = 'control')

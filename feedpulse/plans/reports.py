@@ -107,6 +107,11 @@ def approx_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.approx_daily_metrics(read_feed(spark, data_dir))
 
 
+def message_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily messenger series over the whole log: messages, senders, receivers, self-messages."""
+    return m.message_daily_metrics(read_messages(spark, data_dir))
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and day: rows, repeats, missing values, unknown actions, self-messages, odd ages."""
     return log_quality(read_feed(spark, data_dir), read_messages(spark, data_dir))
@@ -233,6 +238,15 @@ UNION ALL SELECT 'users', 'likes', corr(users, likes) FROM h
 UNION ALL SELECT 'views', 'likes', corr(views, likes) FROM h
 """
 
+MESSAGE_DAILY_METRICS_SQL = """
+SELECT date, messages, senders, receivers, self_messages, CAST(messages AS DOUBLE) / senders AS messages_per_sender
+FROM (
+    SELECT CAST(time AS DATE) AS date, count(*) AS messages, count(DISTINCT user_id) AS senders,
+           count(DISTINCT receiver_id) AS receivers, count(*) FILTER (WHERE user_id = receiver_id) AS self_messages
+    FROM message_actions GROUP BY 1
+)
+"""
+
 LOG_QUALITY_REPORT_SQL = """
 WITH f AS (
     SELECT *, count(*) OVER (PARTITION BY user_id, post_id, action, time, os, gender, age, source, exp_group) AS n

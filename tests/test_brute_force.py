@@ -160,3 +160,21 @@ def test_ctr_histogram_counts(spark, sample_dir, feed):
     for r in got:
         assert r.users == expect.get((r.exp_group, r.bin), 0)
         assert r.bin_low == pytest.approx(lo + r.bin * width)
+
+
+def test_linearized_likes_histogram(spark, sample_dir, feed):
+    got = E.linearized_likes_histogram(spark, sample_dir).collect()
+    for experiment_id in (103, 102):
+        units, tg, cg = _units(feed, sample_dir, experiment_id)
+        control = units[units.exp_group == cg]
+        c = control["likes"].sum() / control["views"].sum()
+        lin = units["likes"] - c * units["views"]
+        lo, hi = lin.min(), lin.max()
+        width = (hi - lo) / 50
+        bins = np.minimum(np.floor((lin - lo) / width), 49).astype(int)
+        expect = units.assign(bin=bins).groupby(["exp_group", "bin"]).size()
+        rows = [r for r in got if r.experiment_id == experiment_id]
+        assert len(rows) == 100
+        for r in rows:
+            assert r.users == expect.get((r.exp_group, r.bin), 0)
+            assert r.bin_low == pytest.approx(lo + r.bin * width)
