@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.distributions import f_upper_p, normal_two_sided_p, t_two_sided_p
-from feedpulse.operators.ranks import order_statistics, running_counts
+from feedpulse.operators.ranks import position_pick, running_counts
 
 TEST, CONTROL = "test", "control"
 
@@ -42,15 +42,13 @@ def arm_moments(obs: DataFrame, by: Sequence[str]) -> DataFrame:
     return _clean(obs).groupBy(*by).agg(*aggs)
 
 
-def _with_keys(obs: DataFrame, by: Sequence[str], stats: DataFrame) -> DataFrame:
-    # Keys with observations in neither arm still get a row (all counts zero).
-    keys = obs.select(*by).distinct()
-    return keys.join(stats, list(by), "left") if by else stats
-
-
 def welch_ttest(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unequal-variance t-test: n, means, statistic, Welch-Satterthwaite df and two-sided p."""
-    mom = arm_moments(obs, by)
+    return welch_from(arm_moments(obs, by), by)
+
+
+def welch_from(mom: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Welch test from ``arm_moments`` rows."""
     ut, uc = F.col("v_t") / F.col("n_t"), F.col("v_c") / F.col("n_c")
     ok = (F.col("n_t") >= 2) & (F.col("n_c") >= 2) & ((F.col("v_t") > 0) | (F.col("v_c") > 0))
     stat = F.when(ok, (F.col("m_t") - F.col("m_c")) / F.sqrt(ut + uc))
@@ -69,7 +67,11 @@ def welch_ttest(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def student_ttest(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pooled-variance t-test with ``df = n_t + n_c - 2``."""
-    mom = arm_moments(obs, by)
+    return student_from(arm_moments(obs, by), by)
+
+
+def student_from(mom: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Student test from ``arm_moments`` rows."""
     n_t, n_c = F.col("n_t"), F.col("n_c")
     dof = (n_t + n_c - 2).cast("double")
     s2 = ((n_t - 1) * F.coalesce(F.col("v_t"), F.lit(0.0)) + (n_c - 1) * F.coalesce(F.col("v_c"), F.lit(0.0))) / dof
@@ -88,33 +90,53 @@ def student_ttest(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("p_value", t_two_sided_p(F.col("statistic"), F.col("df")))
 
 
-def levene_test(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+def rank_stats(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per key, from one pass of distributed running counts over distinct values: arm sizes,
+    Mann-Whitney U of the test arm, the tie term, the count of strictly winning pairs, and exact
+    arm medians (mean of the two middle values for an even count)."""
+    by = list(by)
+    vc = (
+        _clean(obs)
+        .groupBy(*by, F.col("value").cast("double").alias("value"))
+        .agg(F.count_if(_is(TEST)).alias("c_t"), F.count_if(_is(CONTROL)).alias("c_c"))
+    )
+    rc = running_counts(vc, by, "value", ["c_t", "c_c"])
+    t = (F.col("c_t") + F.col("c_c")).cast("double")
+    medians = []
+    for c, tag in (("c_t", "t"), ("c_c", "c")):
+        n = F.col(f"{c}_total")
+        lo = position_pick("value", c, f"{c}_before", F.floor((n - 1) / 2))
+        hi = position_pick("value", c, f"{c}_before", F.ceil((n - 1) / 2))
+        medians.append(((lo + hi) / 2).alias(f"med_{tag}"))
+    return rc.groupBy(*by).agg(
+        F.max("c_t_total").alias("n_t"),
+        F.max("c_c_total").alias("n_c"),
+        F.sum(F.col("c_t") * (F.col("c_c_before") + F.col("c_c") / 2.0)).alias("u"),
+        F.sum(t * t * t - t).alias("ties"),
+        F.max(F.col("c_t") + F.col("c_c")).alias("max_tie"),
+        F.sum(F.col("c_t") * F.col("c_c_before")).alias("wins"),
+        *medians,
+    )
+
+
+def levene_from(obs: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) test: ANOVA F of absolute deviations from arm medians.
 
-    Medians are exact (mean of the two middle values for an even count), found through
-    distributed order statistics rather than an in-memory percentile buffer per arm.
+    ``stats`` (one row per key, from ``rank_stats``) supplies the exact medians; it is broadcast,
+    its size being the number of comparisons.
     """
     by = list(by)
     clean = _clean(obs).select(*by, "arm", F.col("value").cast("double").alias("value"))
-    mid = order_statistics(
-        clean,
-        [*by, "arm"],
-        "value",
-        {
-            "lo": F.floor((F.col("group_n") - 1) / 2),
-            "hi": F.ceil((F.col("group_n") - 1) / 2),
-        },
-    ).select(*by, "arm", ((F.col("lo") + F.col("hi")) / 2).alias("median"))
-    z = clean.join(F.broadcast(mid), [*by, "arm"]).select(
-        *by, "arm", F.abs(F.col("value") - F.col("median")).alias("z")
-    )
+    med = stats.select(*by, "med_t", "med_c")
+    median = F.when(_is(TEST), F.col("med_t")).otherwise(F.col("med_c"))
+    z = clean.join(F.broadcast(med), by).select(*by, "arm", F.abs(F.col("value") - median).alias("z"))
     per_arm = z.groupBy(*by, "arm").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("z").alias("zbar"),
         F.sum("z").alias("zsum"),
         (F.var_pop("z") * F.count(F.lit(1))).alias("ss_within"),
     )
-    stats = per_arm.groupBy(*by).agg(
+    agg = per_arm.groupBy(*by).agg(
         F.sum(F.when(_is(TEST), F.col("n"))).alias("n_t"),
         F.sum(F.when(_is(CONTROL), F.col("n"))).alias("n_c"),
         F.sum("n").alias("big_n"),
@@ -131,7 +153,7 @@ def levene_test(obs: DataFrame, by: Sequence[str]) -> DataFrame:
     n_c = F.coalesce(F.col("n_c"), F.lit(0)).cast("long")
     ok = (n_t > 0) & (n_c > 0) & (F.col("big_n") >= 3) & (F.col("within") > 0)
     w = F.when(ok, (F.col("big_n") - 2) * between / F.col("within"))
-    out = _with_keys(clean, by, stats).select(
+    out = agg.select(
         *by,
         n_t.alias("n_test"),
         n_c.alias("n_control"),
@@ -141,15 +163,9 @@ def levene_test(obs: DataFrame, by: Sequence[str]) -> DataFrame:
     return out.withColumn("p_value", f_upper_p(F.col("statistic"), F.lit(1.0), F.col("_d2"))).drop("_d2")
 
 
-def _rank_counts(obs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per key and distinct value: test and control multiplicities and control count below it."""
-    by = list(by)
-    vc = (
-        _clean(obs)
-        .groupBy(*by, F.col("value").cast("double").alias("value"))
-        .agg(F.count_if(_is(TEST)).alias("c_t"), F.count_if(_is(CONTROL)).alias("c_c"))
-    )
-    return running_counts(vc, by, "value", ["c_c"])
+def levene_test(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Brown-Forsythe test of equal variance between the arms, per key."""
+    return levene_from(obs, rank_stats(obs, by), by)
 
 
 @lru_cache(maxsize=None)
@@ -191,29 +207,20 @@ def exact_u_table(spark: SparkSession, max_n: int = 8) -> DataFrame:
     )
 
 
-def mann_whitney(obs: DataFrame, by: Sequence[str], exact_max_n: int = 8) -> DataFrame:
-    """Mann-Whitney U of the test arm with a two-sided p-value.
+def mann_whitney_from(stats: DataFrame, by: Sequence[str], exact_max_n: int = 8) -> DataFrame:
+    """Mann-Whitney U and two-sided p from ``rank_stats`` rows.
 
     Exact null distribution when both arms have at most ``exact_max_n`` values and there are no
     ties; otherwise the normal approximation with tie correction and continuity correction.
     """
     by = list(by)
-    rc = _rank_counts(obs, by)
-    t = (F.col("c_t") + F.col("c_c")).cast("double")
-    stats = rc.groupBy(*by).agg(
-        F.sum("c_t").alias("n_t"),
-        F.sum("c_c").alias("n_c"),
-        F.sum(F.col("c_t") * (F.col("c_c_before") + F.col("c_c") / 2.0)).alias("u"),
-        F.sum(t * t * t - t).alias("ties"),
-        F.max(F.col("c_t") + F.col("c_c")).alias("max_tie"),
-    )
     n_t = F.coalesce(F.col("n_t"), F.lit(0)).cast("long")
     n_c = F.coalesce(F.col("n_c"), F.lit(0)).cast("long")
     big_n = (n_t + n_c).cast("double")
     mu = n_t * n_c / 2.0
     var = n_t * n_c / 12.0 * (big_n + 1 - F.col("ties") / (big_n * (big_n - 1)))
     z = (F.abs(F.col("u") - mu) - 0.5) / F.sqrt(var)
-    base = _with_keys(_clean(obs), by, stats).select(
+    base = stats.select(
         *by,
         n_t.alias("n_test"),
         n_c.alias("n_control"),
@@ -222,7 +229,7 @@ def mann_whitney(obs: DataFrame, by: Sequence[str], exact_max_n: int = 8) -> Dat
         ((n_t <= exact_max_n) & (n_c <= exact_max_n) & (n_t > 0) & (n_c > 0) & (F.col("max_tie") <= 1)).alias("_exact"),
         F.greatest(F.col("u"), n_t * n_c - F.col("u")).cast("long").alias("_u_hi"),
     )
-    table = exact_u_table(obs.sparkSession, exact_max_n)
+    table = exact_u_table(stats.sparkSession, exact_max_n)
     joined = base.join(
         F.broadcast(table),
         F.col("_exact") & (F.col("n_test") == F.col("ex_n_t")) & (F.col("n_control") == F.col("ex_n_c"))
@@ -233,18 +240,16 @@ def mann_whitney(obs: DataFrame, by: Sequence[str], exact_max_n: int = 8) -> Dat
     return joined.select(*by, "n_test", "n_control", "statistic", p.alias("p_value"))
 
 
-def prob_superiority(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+def mann_whitney(obs: DataFrame, by: Sequence[str], exact_max_n: int = 8) -> DataFrame:
+    """Mann-Whitney U of the test arm with a two-sided p-value, per key."""
+    return mann_whitney_from(rank_stats(obs, by), by, exact_max_n)
+
+
+def prob_superiority_from(stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Share of all (test, control) pairs where the test value is strictly greater."""
-    by = list(by)
-    rc = _rank_counts(obs, by)
-    stats = rc.groupBy(*by).agg(
-        F.sum("c_t").alias("n_t"),
-        F.sum("c_c").alias("n_c"),
-        F.sum(F.col("c_t") * F.col("c_c_before")).alias("wins"),
-    )
     n_t = F.coalesce(F.col("n_t"), F.lit(0)).cast("long")
     n_c = F.coalesce(F.col("n_c"), F.lit(0)).cast("long")
-    return _with_keys(_clean(obs), by, stats).select(
+    return stats.select(
         *by,
         n_t.alias("n_test"),
         n_c.alias("n_control"),
@@ -252,6 +257,11 @@ def prob_superiority(obs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def prob_superiority(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact probability of superiority of the test arm, per key."""
+    return prob_superiority_from(rank_stats(obs, by), list(by))
+
+
 def direction(mean_test: Column, mean_control: Column) -> Column:
     """'up', 'down' or 'none' comparing arm means."""
     return (

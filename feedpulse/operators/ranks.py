@@ -24,15 +24,14 @@ def running_counts(
     count_cols: Sequence[str],
     buckets: int = 128,
 ) -> DataFrame:
-    """For one row per ``(by, value)`` with count columns, add ``<count>_before``: the sum of that
-    count over strictly smaller values of the same group."""
+    """For one row per ``(by, value)`` with count columns, add ``<count>_before`` -- the sum of
+    that count over strictly smaller values of the same group -- and ``<count>_total``, its sum
+    over the whole group."""
     by = list(by)
     if not by:
         raise ValueError("running_counts needs at least one group column")
     levels = [i / buckets for i in range(1, buckets)]
-    splits = counts.groupBy(*by).agg(
-        F.percentile_approx(value, levels, 10000).alias("_splits")
-    )
+    splits = counts.groupBy(*by).agg(F.percentile_approx(value, levels, 1000).alias("_splits"))
     ranged = counts.join(F.broadcast(splits), by, "left")
     ranged = ranged.withColumn(
         "_range", F.size(F.filter("_splits", lambda s: s < F.col(value)))
@@ -40,10 +39,14 @@ def running_counts(
     within = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     for c in count_cols:
         ranged = ranged.withColumn(f"_{c}_local", F.coalesce(F.sum(c).over(within), F.lit(0)))
-    totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_{c}_total") for c in count_cols])
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_{c}_range") for c in count_cols])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, "_range", *[F.coalesce(F.sum(f"_{c}_total").over(earlier), F.lit(0)).alias(f"_{c}_offset") for c in count_cols]
+        *by,
+        "_range",
+        *[F.coalesce(F.sum(f"_{c}_range").over(earlier), F.lit(0)).alias(f"_{c}_offset") for c in count_cols],
+        *[F.sum(f"_{c}_range").over(group).cast("long").alias(f"{c}_total") for c in count_cols],
     )
     out = ranged.join(F.broadcast(offsets), [*by, "_range"])
     for c in count_cols:
@@ -51,6 +54,12 @@ def running_counts(
     return out.drop("_range", *[f"_{c}_local" for c in count_cols], *[f"_{c}_offset" for c in count_cols])
 
 
+def position_pick(value: str, count: str, before: str, pos: Column) -> Column:
+    """Aggregate picking the value whose run of ``count`` copies covers sorted position ``pos``."""
+    hit = (F.col(before) <= pos) & (pos < F.col(before) + F.col(count))
+    return F.max(F.when(hit, F.col(value)))
+
+
 def value_counts(obs: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per distinct ``(by, value)`` with its multiplicity ``n``."""
     return obs.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
@@ -63,16 +72,13 @@ def order_statistics(
 
     ``positions`` maps an output name to an expression of ``group_n`` (the group's count of
     non-null values) giving a zero-based position. Returns one row per group with ``group_n`` and
-    one column per position (null for an empty group or a position outside ``[0, n)``).
+    one column per position (null for a position outside ``[0, n)``).
     """
     by = list(by)
-    vc = value_counts(obs, by, value)
-    sizes = vc.groupBy(*by).agg(F.sum("n").alias("group_n"))
-    ranked = running_counts(vc, by, value, ["n"], buckets).join(F.broadcast(sizes), by)
-    picks = []
-    for name, pos in positions.items():
-        hit = (F.col("n_before") <= pos) & (pos < F.col("n_before") + F.col("n"))
-        picks.append(F.max(F.when(hit, F.col(value))).alias(name))
+    ranked = running_counts(value_counts(obs, by, value), by, value, ["n"], buckets).withColumnRenamed(
+        "n_total", "group_n"
+    )
+    picks = [position_pick(value, "n", "n_before", pos).alias(name) for name, pos in positions.items()]
     return ranked.groupBy(*by, "group_n").agg(*picks)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import experiments as ex
 from feedpulse.operators import hypothesis as hy
 from feedpulse.operators.metrics import histogram
+from feedpulse.session import materialize
 from feedpulse.sources.readers import read_experiments, read_feed
 
 AB_EXPERIMENT = 102
@@ -22,8 +23,15 @@ AA_EXPERIMENT = 101
 LINEARIZATION_EXPERIMENTS = (103, 102)
 
 
-def load_units(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] | None = None) -> DataFrame:
-    """Unit table of the given experiments (all experiments when ``None``)."""
+def load_units(
+    spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] | None = None, materialize: bool = False
+) -> DataFrame:
+    """Unit table of the given experiments (all experiments when ``None``).
+
+    With ``materialize`` the table is checkpointed to the shared checkpoint folder: jobs that run
+    several tests on it then plan and run each test from a short lineage, and a lost executor
+    does not send them back to the raw log.
+    """
     experiments = read_experiments(spark, data_dir)
     if experiment_ids is not None:
         experiments = experiments.where(F.col("experiment_id").isin(list(experiment_ids)))
@@ -31,8 +39,14 @@ def load_units(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int]
     arms = ex.experiment_arms(experiments)
     feed = read_feed(spark, data_dir)
     if span is None or span[0] is None:
-        return ex.experiment_units(feed.limit(0), arms)
-    return ex.experiment_units(feed, arms, (span[0], span[1]))
+        units = ex.experiment_units(feed.limit(0), arms)
+    else:
+        units = ex.experiment_units(feed, arms, (span[0], span[1]))
+    return _materialized(units) if materialize else units
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    return materialize(df, "experiments")
 
 
 def user_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
@@ -133,9 +147,9 @@ def linearization_report(
     spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS
 ) -> DataFrame:
     """Welch test on ctr and on linearised likes per experiment, and whether linearisation lowers p."""
-    units = ex.linearized_likes(load_units(spark, data_dir, experiment_ids))
+    units = ex.linearized_likes(load_units(spark, data_dir, experiment_ids, materialize=True))
     obs = _metric_obs(units, {"ctr": "ctr", "linearized_likes": "linearized"})
-    tests = hy.welch_ttest(obs, ["experiment_id", "metric"])
+    tests = _materialized(hy.welch_ttest(obs, ["experiment_id", "metric"]))
     ctr_p = tests.where(F.col("metric") == "ctr").select("experiment_id", F.col("p_value").alias("_ctr_p"))
     return tests.join(ctr_p, "experiment_id", "left").select(
         "experiment_id",
@@ -163,7 +177,7 @@ def _bucket_obs(units: DataFrame, buckets: int) -> DataFrame:
 
 def bucket_ctr_tests(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, buckets: int = 50) -> DataFrame:
     """Welch and Mann-Whitney tests on bucket-level pooled ctr and 90th-percentile ctr."""
-    obs = _bucket_obs(load_units(spark, data_dir, [experiment_id]), buckets).cache()
+    obs = _materialized(_bucket_obs(load_units(spark, data_dir, [experiment_id], materialize=True), buckets))
     welch = hy.welch_ttest(obs, ["metric"]).select(
         "metric", F.lit("welch").alias("test"), "n_test", "n_control", "statistic", "p_value"
     )
@@ -181,7 +195,7 @@ def poisson_bootstrap(
 
 
 def _aa_pvalues(spark: SparkSession, data_dir: str, experiment_id: int, replicates: int, size: int, seed: int) -> DataFrame:
-    return ex.aa_replicates(load_units(spark, data_dir, [experiment_id]), replicates, size, seed)
+    return ex.aa_replicates(load_units(spark, data_dir, [experiment_id], materialize=True), replicates, size, seed)
 
 
 def aa_test(
@@ -223,27 +237,26 @@ def aa_pvalue_histogram(
     )
 
 
-def _direction_of(obs: DataFrame, by: list[str]) -> DataFrame:
-    mom = hy.arm_moments(obs, by)
-    return mom.select(*by, hy.direction(F.col("m_t"), F.col("m_c")).alias("direction"))
-
-
 def _three_tests(obs: DataFrame, by: list[str]) -> DataFrame:
+    """Welch, Mann-Whitney and Levene rows per key, sharing one pass of moments and of ranks,
+    with the direction of change of the arm means."""
     cols = [*by, "test", "n_test", "n_control", "statistic", "p_value"]
-    welch = hy.welch_ttest(obs, by).withColumn("test", F.lit("welch")).select(*cols)
-    mw = hy.mann_whitney(obs, by).withColumn("test", F.lit("mann_whitney")).select(*cols)
-    lev = hy.levene_test(obs, by).withColumn("test", F.lit("levene")).select(*cols)
-    return welch.unionByName(mw).unionByName(lev)
+    mom = _materialized(hy.arm_moments(obs, by))
+    stats = _materialized(hy.rank_stats(obs, by))
+    welch = hy.welch_from(mom, by).withColumn("test", F.lit("welch")).select(*cols)
+    mw = hy.mann_whitney_from(stats, by).withColumn("test", F.lit("mann_whitney")).select(*cols)
+    lev = hy.levene_from(obs, stats, by).withColumn("test", F.lit("levene")).select(*cols)
+    direction = mom.select(*by, hy.direction(F.col("m_t"), F.col("m_c")).alias("direction"))
+    return welch.unionByName(mw).unionByName(lev).join(direction, by, "left")
 
 
 def ab_test_report(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, buckets: int = 50) -> DataFrame:
     """ctr, smoothed ctr, bucket ctr and bucket 90th percentile under Welch, Mann-Whitney and
     Levene tests, with the direction of change."""
-    units = ex.smoothed_ctr(load_units(spark, data_dir, [experiment_id]), 5.0).cache()
+    units = ex.smoothed_ctr(load_units(spark, data_dir, [experiment_id], materialize=True), 5.0)
     user_obs = _metric_obs(units, {"ctr": "ctr", "smoothed_ctr": "smoothed_ctr"})
-    obs = user_obs.unionByName(_bucket_obs(units, buckets)).cache()
-    by = ["metric"]
-    return _three_tests(obs, by).join(_direction_of(obs, by), by, "left").select(
+    obs = _materialized(user_obs.unionByName(_bucket_obs(units, buckets)))
+    return _three_tests(obs, ["metric"]).select(
         "metric", "test", "n_test", "n_control", "statistic", "p_value",
         F.coalesce(F.col("direction"), F.lit("none")).alias("direction"),
     )
@@ -252,12 +265,14 @@ def ab_test_report(spark: SparkSession, data_dir: str, experiment_id: int = AB_E
 def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every experiment: ctr and linearised likes under Levene, a t-test chosen by Levene
     (Student when its p >= 0.05, else Welch) and Mann-Whitney, with significance and direction."""
-    units = ex.linearized_likes(load_units(spark, data_dir))
-    obs = _metric_obs(units, {"ctr": "ctr", "linearized_likes": "linearized"}).cache()
+    units = ex.linearized_likes(load_units(spark, data_dir, materialize=True))
+    obs = _materialized(_metric_obs(units, {"ctr": "ctr", "linearized_likes": "linearized"}))
     by = ["experiment_id", "metric"]
-    lev = hy.levene_test(obs, by)
-    welch = hy.welch_ttest(obs, by).select(*by, F.col("statistic").alias("w_stat"), F.col("p_value").alias("w_p"))
-    student = hy.student_ttest(obs, by).select(*by, F.col("statistic").alias("s_stat"), F.col("p_value").alias("s_p"))
+    mom = _materialized(hy.arm_moments(obs, by))
+    stats = _materialized(hy.rank_stats(obs, by))
+    lev = hy.levene_from(obs, stats, by)
+    welch = hy.welch_from(mom, by).select(*by, F.col("statistic").alias("w_stat"), F.col("p_value").alias("w_p"))
+    student = hy.student_from(mom, by).select(*by, F.col("statistic").alias("s_stat"), F.col("p_value").alias("s_p"))
     use_student = F.coalesce(F.col("lev_p") >= 0.05, F.lit(False))
     t_rows = (
         lev.select(*by, F.col("p_value").alias("lev_p"))
@@ -271,12 +286,12 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(use_student, F.col("s_p")).otherwise(F.col("w_p")).alias("p_value"),
         )
     )
-    lev_rows = lev.select(*by, F.lit("levene").alias("test"), F.lit(None).cast("string").alias("t_variant"), "statistic", "p_value")
-    mw_rows = hy.mann_whitney(obs, by).select(
-        *by, F.lit("mann_whitney").alias("test"), F.lit(None).cast("string").alias("t_variant"), "statistic", "p_value"
-    )
+    none = F.lit(None).cast("string").alias("t_variant")
+    lev_rows = lev.select(*by, F.lit("levene").alias("test"), none, "statistic", "p_value")
+    mw_rows = hy.mann_whitney_from(stats, by).select(*by, F.lit("mann_whitney").alias("test"), none, "statistic", "p_value")
+    direction = mom.select(*by, hy.direction(F.col("m_t"), F.col("m_c")).alias("direction"))
     rows = lev_rows.unionByName(t_rows).unionByName(mw_rows)
-    return rows.join(_direction_of(obs, by), by, "left").select(
+    return rows.join(direction, by, "left").select(
         *by,
         "test",
         "t_variant",

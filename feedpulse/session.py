@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,6 +52,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage the way ``checkpoint`` does, computing the frame only once: later steps plan
+    from a short scan, and a lost executor re-reads the written files instead of recomputing
+    from the raw logs. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/feedpulse-{job}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dataset_tag(*paths: str) -> str:
     """Short stable tag for a set of input locations, so outputs of different inputs never mix."""
     text = "|".join(os.path.abspath(p) if "://" not in p else p for p in paths)
