@@ -205,8 +205,8 @@ def stream_daily_load(
     """Keep the dimension table current from both logs read as streams.
 
     Each micro-batch lands its raw rows (partitioned by date and batch id, replaced on replay),
-    then recomputes every date it touched from all rows landed for that date and replaces those
-    date partitions of the dimension table. Distinct partner counts are not additive across
+    then recomputes every date it touched from its own rows and the rows earlier batches landed
+    for that date, and replaces those date partitions of the dimension table. Distinct partner counts are not additive across
     batches, hence the recompute of whole dates rather than an incremental merge.
     """
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
@@ -232,17 +232,22 @@ def stream_daily_load(
         batch = batch.withColumn("event_date", F.to_date("time")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         ).persist()
-        for log, path, cols in (("feed", landed_feed, feed_cols), ("messages", landed_msgs, msg_cols)):
+        touched = batch.select("event_date").distinct()
+        current = {}
+        for log, path, cols, schema in (
+            ("feed", landed_feed, feed_cols, feed_landed_schema),
+            ("messages", landed_msgs, msg_cols, msg_landed_schema),
+        ):
             part = batch.where(F.col("log") == log).select(*cols, "event_date", "batch_id")
             overwrite_partitions(part, path, ["event_date", "batch_id"])
-        touched = batch.select("event_date").distinct()
-        feed_rows = read_table(spark, landed_feed, feed_landed_schema).join(
-            F.broadcast(touched), "event_date", "left_semi"
-        ).select(*feed_cols)
-        msg_rows = read_table(spark, landed_msgs, msg_landed_schema).join(
-            F.broadcast(touched), "event_date", "left_semi"
-        ).select(*msg_cols)
-        overwrite_partitions(dimension_rows(feed_rows, msg_rows), table, ["event_date"])
+            # Rows of the touched dates: this batch (in memory) plus earlier batches (landed).
+            earlier = (
+                read_table(spark, path, schema)
+                .where(F.col("batch_id") < batch_id)
+                .join(F.broadcast(touched), "event_date", "left_semi")
+            )
+            current[log] = part.select(*cols).unionByName(earlier.select(*cols))
+        overwrite_partitions(dimension_rows(current["feed"], current["messages"]), table, ["event_date"])
         batch.unpersist()
 
     run_until_caught_up(both.writeStream.foreachBatch(batch_writer(handle)), f"{checkpoint}/load")
@@ -284,7 +289,12 @@ def stream_daily_kpi(
         ).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         overwrite_partitions(part, partials, ["event_date", "batch_id"])
         touched = part.select("event_date").distinct()
-        rows = read_table(spark, partials, partial_schema).join(F.broadcast(touched), "event_date", "left_semi")
+        earlier = (
+            read_table(spark, partials, partial_schema)
+            .where(F.col("batch_id") < batch_id)
+            .join(F.broadcast(touched), "event_date", "left_semi")
+        )
+        rows = part.unionByName(earlier.select(*part.columns))
         per_user = rows.groupBy("event_date", "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))
         daily = per_user.groupBy(F.col("event_date").alias("date")).agg(
             F.count(F.lit(1)).alias("dau"),
