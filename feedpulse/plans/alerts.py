@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import anomaly as an
-from feedpulse.session import checkpoint_root, job_folder
+from feedpulse.session import job_folder, materialize
 from feedpulse.sources.readers import read_feed, read_messages
 from feedpulse.sources.sinks import write_outbox
 
@@ -28,9 +28,8 @@ def iqr_bands(
 
 def _latest_flags(spark: SparkSession, data_dir: str, start: str, end: str, a: float, window: int) -> DataFrame:
     series = an.to_long(an.interval_metrics(read_feed(spark, data_dir), read_messages(spark, data_dir), start, end))
-    checkpoint_root(spark)
-    # Six rows; materialised once so the outbox write and the returned frame share one run.
-    return an.detect_anomalies(series, a, window).checkpoint(eager=True)
+    # Six rows, computed once: the outbox write and the returned frame read the written rows.
+    return materialize(an.detect_anomalies(series, a, window), "alerts")
 
 
 def anomaly_alert_job(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_date
 from feedpulse.operators import metrics as m
 from feedpulse.operators.quality import log_quality
-from feedpulse.session import checkpoint_root, job_folder
+from feedpulse.session import job_folder, materialize
 from feedpulse.sources.readers import read_feed, read_messages
 from feedpulse.sources.sinks import write_outbox
 
@@ -67,9 +67,9 @@ def daily_kpi_report(
     """Morning report: dau, views, likes and ctr for the ``days`` days ending the day before
     ``run_date``, plus one summary text for the latest day present, written to the outbox."""
     start, end = _report_period(run_date, days)
-    checkpoint_root(spark)
     report = m.daily_kpis(read_feed(spark, data_dir), start, end).select("date", "dau", "views", "likes", "ctr")
-    report = report.checkpoint(eager=True)
+    # Computed once: the outbox text and the returned rows both read the written report.
+    report = materialize(report, "kpi_report")
     latest = report.orderBy(F.col("date").desc()).limit(1)
     text = latest.select(
         F.date_format("date", "dd.MM.yyyy").alias("item"),
