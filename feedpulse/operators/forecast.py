@@ -124,27 +124,37 @@ def score_forecasts(preds: DataFrame, scales: DataFrame, by: Sequence[str] = ("m
     """Scores over ``(by..., split_id, y, yhat)`` rows.
 
     ``smape`` and the other point scores pool all rows; ``rmsse`` is the mean over splits of
-    ``sqrt(MSE_split / scale_split)`` (null when a split's scale is zero).
+    ``sqrt(MSE_split / scale_split)`` (null when a split's scale is zero). Sums are taken per
+    split first and pooled after, so one aggregation chain yields both kinds of score.
     """
     by = list(by)
     y, yhat = F.col("y").cast("double"), F.col("yhat")
-    per_split = (
-        preds.groupBy(*by, "split_id")
-        .agg(F.avg((y - yhat) ** 2).alias("_mse"))
-        .join(F.broadcast(scales.select("split_id", "scale")), "split_id")
-        .select(*by, "split_id", F.when(F.col("scale") > 0, F.sqrt(F.col("_mse") / F.col("scale"))).alias("rmsse"))
-        .groupBy(*by)
-        .agg(F.avg("rmsse").alias("rmsse"), F.count(F.lit(1)).cast("int").alias("splits"))
+    err = F.abs(y - yhat)
+    sm = _smape_term(y, yhat)
+    ape = F.when(y != 0, err / F.abs(y))
+    per_split = preds.groupBy(*by, "split_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(sm).alias("sm_sum"),
+        F.count(sm).alias("sm_n"),
+        F.sum(err).alias("abs_sum"),
+        F.sum((y - yhat) ** 2).alias("sq_sum"),
+        F.sum(F.abs(y)).alias("y_sum"),
+        F.sum(ape).alias("ape_sum"),
+        F.count(ape).alias("ape_n"),
     )
-    pooled = preds.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(_smape_term(y, yhat)).alias("smape"),
-        F.avg(F.abs(y - yhat)).alias("mae"),
-        F.avg((y - yhat) ** 2).alias("mse"),
-        (F.sum(F.abs(y - yhat)) / F.sum(F.abs(y))).alias("wmape"),
-        F.avg(F.when(y != 0, F.abs(y - yhat) / F.abs(y))).alias("mape"),
+    scaled = per_split.join(F.broadcast(scales.select("split_id", "scale")), "split_id", "left").withColumn(
+        "rmsse", F.when(F.col("scale") > 0, F.sqrt(F.col("sq_sum") / F.col("n") / F.col("scale")))
+    )
+    return scaled.groupBy(*by).agg(
+        F.sum("n").alias("n_test"),
+        (F.sum("sm_sum") / F.sum("sm_n")).alias("smape"),
+        (F.sum("abs_sum") / F.sum("n")).alias("mae"),
+        (F.sum("sq_sum") / F.sum("n")).alias("mse"),
+        (F.sum("abs_sum") / F.sum("y_sum")).alias("wmape"),
+        (F.sum("ape_sum") / F.sum("ape_n")).alias("mape"),
+        F.avg("rmsse").alias("rmsse"),
+        F.count(F.lit(1)).cast("int").alias("splits"),
     )
-    return pooled.join(per_split, by)
 
 
 def rank_models(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

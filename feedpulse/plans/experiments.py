@@ -304,7 +304,7 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, bins: int = 50) -> DataFrame:
     """Per-user ctr of both arms on equal-width bins shared by the arms."""
-    units = load_units(spark, data_dir, [experiment_id])
+    units = load_units(spark, data_dir, [experiment_id], materialize=True)
     return histogram(units.select("exp_group", "ctr"), "ctr", ["exp_group"], bins)
 
 
@@ -312,7 +312,7 @@ def linearized_likes_histogram(
     spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS, bins: int = 50
 ) -> DataFrame:
     """Per experiment and arm, linearised likes on equal-width bins shared by the two arms."""
-    units = ex.linearized_likes(load_units(spark, data_dir, experiment_ids))
+    units = ex.linearized_likes(load_units(spark, data_dir, experiment_ids, materialize=True))
     return histogram(units.select("experiment_id", "exp_group", "linearized"), "linearized", ["exp_group"], bins,
                      range_by=["experiment_id"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import dlt
 from feedpulse.operators import forecast as fc
 from feedpulse.operators.metrics import hourly_activity
-from feedpulse.session import ship_package
+from feedpulse.session import materialize, ship_package
 from feedpulse.sources.readers import read_feed
 
 CUTOFF = "2024-08-12 00:00:00"
@@ -25,14 +25,22 @@ MIN_TRAIN, STEP, HORIZON = 336, 24, 720
 ALL_MODELS = list(dlt.MODELS)
 
 
-def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free hourly ``(hour_time, pos, actions, users)`` over the whole feed log."""
-    return fc.fill_hourly(hourly_activity(read_feed(spark, data_dir)), ["actions", "users"])
+def hourly_series(spark: SparkSession, data_dir: str, materialized: bool = True) -> DataFrame:
+    """Gap-free hourly ``(hour_time, pos, actions, users)`` over the whole feed log.
+
+    The series (one row per hour) is written once to the checkpoint folder by default: every
+    split, model and score then starts from that short scan instead of re-planning the log
+    aggregation in each branch.
+    """
+    series = fc.fill_hourly(hourly_activity(read_feed(spark, data_dir)), ["actions", "users"])
+    return materialize(series, "forecast") if materialized else series
 
 
 def hourly_series_filled(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Every hour from the first to the last with feed rows, zero-filled, labelled train/test."""
-    return fc.label_split(hourly_series(spark, data_dir), cutoff).select("hour_time", "actions", "users", "split")
+    return fc.label_split(hourly_series(spark, data_dir, materialized=False), cutoff).select(
+        "hour_time", "actions", "users", "split"
+    )
 
 
 def _series_length(series: DataFrame) -> int:
@@ -43,7 +51,7 @@ def backtest_splits(
     spark: SparkSession, data_dir: str, min_train: int = MIN_TRAIN, step: int = STEP, horizon: int = HORIZON
 ) -> DataFrame:
     """Expanding-window splits with their hour ranges and total test actions."""
-    series = hourly_series(spark, data_dir).cache()
+    series = hourly_series(spark, data_dir)
     splits = fc.split_table(spark, fc.expanding_splits(_series_length(series), min_train, step, horizon))
     tests = fc.test_rows(series, splits, "actions")
     agg = tests.groupBy("split_id", "train_hours", "test_hours").agg(
@@ -65,18 +73,18 @@ def backtest_splits(
 
 
 def _cutoff_split(spark: SparkSession, series: DataFrame, cutoff: str) -> DataFrame:
+    """The single split at ``cutoff``: hours before it train, hours from it on test."""
     cut = F.lit(cutoff).cast("timestamp_ntz")
     counts = series.agg(
-        F.count_if(F.col("hour_time") < cut).cast("int").alias("train_hours"),
-        F.count_if(F.col("hour_time") >= cut).cast("int").alias("test_hours"),
-    )
-    return counts.select(F.lit(0).alias("split_id"), "train_hours", "test_hours")
+        F.count_if(F.col("hour_time") < cut).alias("train"), F.count_if(F.col("hour_time") >= cut).alias("test")
+    ).first()
+    return fc.split_table(spark, [(0, int(counts["train"]), int(counts["test"]))])
 
 
 def seasonal_naive_scores(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Seasonal naive (24 h) forecast of the holdout scored by RMSSE, sMAPE and MAE."""
-    series = hourly_series(spark, data_dir).cache()
-    split = _cutoff_split(spark, series, cutoff).cache()
+    series = hourly_series(spark, data_dir)
+    split = _cutoff_split(spark, series, cutoff)
     preds = fc.baseline_predictions(series, split, "actions", ["seasonal_naive_24"])
     scores = fc.score_forecasts(preds, fc.train_stats(series, split, "actions"))
     return scores.select("model", "n_test", "rmsse", "smape", "mae")
@@ -86,7 +94,7 @@ def baseline_backtest_ranking(
     spark: SparkSession, data_dir: str, min_train: int = MIN_TRAIN, step: int = STEP, horizon: int = HORIZON
 ) -> DataFrame:
     """Four baseline forecasters backtested over the expanding splits and ranked by error."""
-    series = hourly_series(spark, data_dir).cache()
+    series = hourly_series(spark, data_dir)
     splits = fc.split_table(spark, fc.expanding_splits(_series_length(series), min_train, step, horizon))
     preds = fc.baseline_predictions(series, splits, "actions")
     scores = fc.score_forecasts(preds, fc.train_stats(series, splits, "actions"))
@@ -127,7 +135,7 @@ def _fit_frames(
 
 def _holdout_fits(spark: SparkSession, data_dir: str, models: Sequence[str], cutoff: str, draws: int = 0,
                   seed: int = 20240812) -> DataFrame:
-    series = hourly_series(spark, data_dir).cache()
+    series = hourly_series(spark, data_dir)
     return _fit_frames(series, models, _cutoff_split(spark, series, cutoff), draws, seed)
 
 
@@ -192,7 +200,7 @@ def forecast_backtest(
     """Refit the ``shortlist`` models with the lowest BIC on every expanding split; pooled scores."""
     bic = model_bic(spark, data_dir, cutoff).orderBy("bic").limit(shortlist)
     chosen = [r.model for r in bic.collect()]
-    series = hourly_series(spark, data_dir).cache()
+    series = hourly_series(spark, data_dir)
     splits = fc.split_table(spark, fc.expanding_splits(_series_length(series), min_train, step, horizon))
     fits = _fit_frames(series, chosen, splits)
     preds = fits.select("model", "split_id", "y", F.col("prediction").alias("yhat"))
@@ -222,7 +230,7 @@ def activity_forecast_next_month(
         F.lit(None).cast("long").alias("actions"),
         F.lit(None).cast("long").alias("users"),
     )
-    extended = series.unionByName(future).cache()
+    extended = series.unionByName(future)
     n = _series_length(series)
     split = spark.createDataFrame([(0, n, horizon)], "split_id int, train_hours int, test_hours int")
     fits = _fit_frames(extended, [model], split, draws, seed)
