@@ -5,6 +5,7 @@ from feedpulse.sources.readers import (
     read_experiments,
     read_feed,
     read_messages,
+    read_tsv,
     stream_feed,
     stream_messages,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "read_experiments",
     "read_feed",
     "read_messages",
+    "read_tsv",
     "stream_feed",
     "stream_messages",
 ]

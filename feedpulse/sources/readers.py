@@ -57,6 +57,27 @@ def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(spark, table_path(data_dir, "campaigns"), CAMPAIGN_SCHEMA)
 
 
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read tab-separated exports with a header row under a declared schema.
+
+    The header must name exactly the declared columns (in any order); values are parsed by the
+    schema, not inferred, and a malformed value fails the read instead of becoming null.
+    """
+    header = spark.read.option("sep", "\t").option("header", True).csv(path).columns
+    if sorted(header) != sorted(f.name for f in schema.fields):
+        raise SchemaMismatchError(f"{path}: header {header} differs from the declared columns")
+    ordered = T.StructType([schema[name] for name in header])
+    df = (
+        spark.read.option("sep", "\t")
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .schema(ordered)
+        .csv(path)
+    )
+    return df.select(*[f.name for f in schema.fields])
+
+
 def _stream_path(path: str) -> str:
     # A file stream source needs a directory or a glob; a single file is matched by a one-file glob.
     if path.endswith(".parquet") and "*" not in path and "[" not in path:

@@ -84,3 +84,19 @@ def test_readers_reject_changed_files(spark):
     pq.write_table(table, os.path.join(folder, "feed_actions.parquet"))
     with pytest.raises(SchemaMismatchError):
         read_feed(spark, folder)
+
+
+def test_tsv_exports_read_under_declared_schema(spark):
+    from feedpulse.sources.readers import read_tsv
+    from feedpulse.sources.schemas import MESSAGE_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="tsv-")
+    # A made-up two-row message export in tab-separated form, columns in another order.
+    with open(os.path.join(folder, "part.tsv"), "w") as fh:
+        fh.write("time\tuser_id\treceiver_id\tos\tgender\tage\n")
+        fh.write("2024-07-14 10:00:00\t1\t2\tiOS\t1\t30\n")
+        fh.write("2024-07-14 10:05:00.250000\t2\t\tAndroid\t0\t25\n")
+    rows = read_tsv(spark, folder, MESSAGE_SCHEMA).orderBy("user_id").collect()
+    assert [f.name for f in read_tsv(spark, folder, MESSAGE_SCHEMA).schema.fields] == [f.name for f in MESSAGE_SCHEMA]
+    assert rows[0].receiver_id == 2 and rows[1].receiver_id is None
+    assert rows[1].time.microsecond == 250000
