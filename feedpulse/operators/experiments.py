@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_likes, count_views, ratio
+from feedpulse.functions.columns import count_likes, count_views, in_days, ratio
 from feedpulse.functions.draws import poisson_draw, sample_positions
 from feedpulse.functions.hashing import hash_bucket, uniform01
 from feedpulse.operators.hypothesis import CONTROL, TEST, welch_ttest
@@ -45,10 +45,7 @@ def experiment_units(feed: DataFrame, arms: DataFrame, span: tuple[dt.date, dt.d
     """
     rows = feed.where(F.col("exp_group").isNotNull())
     if span is not None:
-        rows = rows.where(
-            (F.col("time") >= F.lit(f"{span[0]} 00:00:00").cast("timestamp_ntz"))
-            & (F.col("time") < F.lit(f"{span[1] + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz"))
-        )
+        rows = rows.where(in_days(F.col("time"), span[0], span[1]))
     day = F.to_date("time")
     joined = rows.join(F.broadcast(arms), "exp_group").where(day.between(F.col("start_date"), F.col("end_date")))
     units = joined.groupBy(*ARM_KEYS, "user_id").agg(count_likes().alias("likes"), count_views().alias("views"))

@@ -7,7 +7,6 @@ with ``applyInPandas``; each group holds one hourly series, bounded by the time
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 import pandas as pd

@@ -178,3 +178,41 @@ def test_linearized_likes_histogram(spark, sample_dir, feed):
         for r in rows:
             assert r.users == expect.get((r.exp_group, r.bin), 0)
             assert r.bin_low == pytest.approx(lo + r.bin * width)
+
+
+def test_poisson_bootstrap_matches_numpy_resampling(spark, sample_dir, feed):
+    units, tg, cg = _units(feed, sample_dir, 102)
+    t, c = units[units.exp_group == tg], units[units.exp_group == cg]
+    rng = np.random.default_rng(0)
+    reps = 4000
+    wt = rng.poisson(1, (reps, len(t)))
+    wc = rng.poisson(1, (reps, len(c)))
+    diff = (wt @ t["likes"].to_numpy()) / (wt @ t["views"].to_numpy()) - (wc @ c["likes"].to_numpy()) / (
+        wc @ c["views"].to_numpy()
+    )
+    r = E.poisson_bootstrap(spark, sample_dir).first()
+    sd = diff.std()
+    assert r.replicates == 2000
+    assert r.diff_full == pytest.approx(t["likes"].sum() / t["views"].sum() - c["likes"].sum() / c["views"].sum())
+    assert abs(r.mean_diff - diff.mean()) < 0.2 * sd
+    assert abs(r.ci_low - np.percentile(diff, 2.5)) < 0.2 * sd
+    assert abs(r.ci_high - np.percentile(diff, 97.5)) < 0.2 * sd
+    assert abs(r.share_positive - (diff > 0).mean()) < 0.03
+
+
+def test_aa_test_matches_numpy_subsampling(spark, sample_dir, feed):
+    units, tg, cg = _units(feed, sample_dir, 101)
+    t = units[units.exp_group == tg]["ctr"].dropna().to_numpy()
+    c = units[units.exp_group == cg]["ctr"].dropna().to_numpy()
+    s = 500 if min(len(t), len(c)) >= 1000 else min(len(t), len(c)) // 2
+    rng = np.random.default_rng(1)
+    ps = []
+    for _ in range(3000):
+        a, b = rng.choice(t, s, replace=False), rng.choice(c, s, replace=False)
+        ua, ub = a.var(ddof=1) / s, b.var(ddof=1) / s
+        z = abs(a.mean() - b.mean()) / math.sqrt(ua + ub)
+        ps.append(math.erfc(z / math.sqrt(2)))  # normal tail; df is large here
+    r = E.aa_test(spark, sample_dir).first()
+    assert r.sample_size == s and r.replicates == 10000
+    assert abs(r.share_significant - np.mean(np.array(ps) <= 0.05)) < 0.015 + 0.01
+    assert abs(r.mean_p - np.mean(ps)) < 0.015 + 0.01
