@@ -91,3 +91,16 @@ def test_aa_replicates_draw_distinct_units(spark):
     assert {r.sample_size for r in out} == {13}
     again = ex.aa_replicates(units.repartition(3), replicates=50, size=500, seed=1).collect()
     assert sorted((r.replicate, r.p_value) for r in out) == sorted((r.replicate, r.p_value) for r in again)
+
+
+def test_message_counters_with_and_without_receivers(spark):
+    from feedpulse.operators.metrics import user_message_daily
+
+    # Made-up messages: 1 -> 2 twice, 1 -> 3, 2 -> 1, all on one day.
+    t = dt.datetime(2024, 7, 14, 12)
+    rows = [(1, 2, t, "iOS", 1, 30), (1, 2, t, "iOS", 1, 30), (1, 3, t, "iOS", 1, 30), (2, 1, t, "Android", 0, 25)]
+    msgs = spark.createDataFrame(rows, "user_id long, receiver_id long, time timestamp_ntz, os string, gender int, age int")
+    got = {r.user_id: tuple(r)[5:] for r in user_message_daily(msgs).collect()}
+    assert got == {1: (3, 2, 1, 1), 2: (1, 1, 2, 1)}
+    with_receivers = {r.user_id: (r.os, tuple(r)[5:]) for r in user_message_daily(msgs, keep_receivers=True).collect()}
+    assert with_receivers[3] == (None, (0, 0, 1, 1))
