@@ -34,7 +34,8 @@ def ensure_table(
 ) -> None:
     """Create an empty partitioned table at ``path`` if there is none yet."""
     if not table_exists(spark, path, schema):
-        spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        empty.coalesce(1).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

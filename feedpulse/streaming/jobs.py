@@ -284,9 +284,15 @@ def stream_daily_kpi(
     ensure_table(spark, result, result_schema, ["date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.to_date("time").alias("event_date"), "user_id").agg(
-            count_views().alias("views"), count_likes().alias("likes")
-        ).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        # Range partitioning keeps each date in a few contiguous partitions, so a batch spanning
+        # many dates writes about (partitions + dates) files rather than partitions x dates.
+        part = (
+            batch.groupBy(F.to_date("time").alias("event_date"), "user_id")
+            .agg(count_views().alias("views"), count_likes().alias("likes"))
+            .repartitionByRange("event_date", "user_id")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .persist()
+        )
         overwrite_partitions(part, partials, ["event_date", "batch_id"])
         touched = part.select("event_date").distinct()
         earlier = (
