@@ -231,7 +231,7 @@ def stream_daily_load(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("event_date", F.to_date("time")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
-        ).persist()
+        )
         touched = batch.select("event_date").distinct()
         current = {}
         for log, path, cols, schema in (
@@ -240,7 +240,7 @@ def stream_daily_load(
         ):
             part = batch.where(F.col("log") == log).select(*cols, "event_date", "batch_id")
             overwrite_partitions(part, path, ["event_date", "batch_id"])
-            # Rows of the touched dates: this batch (in memory) plus earlier batches (landed).
+            # Rows of the touched dates: this batch's own plus those earlier batches landed.
             earlier = (
                 read_table(spark, path, schema)
                 .where(F.col("batch_id") < batch_id)
@@ -248,7 +248,6 @@ def stream_daily_load(
             )
             current[log] = part.select(*cols).unionByName(earlier.select(*cols))
         overwrite_partitions(dimension_rows(current["feed"], current["messages"]), table, ["event_date"])
-        batch.unpersist()
 
     run_until_caught_up(both.writeStream.foreachBatch(batch_writer(handle)), f"{checkpoint}/load")
     return read_table(spark, table, DIMENSION_SCHEMA).select(*DIMENSION_COLUMNS)
