@@ -7,6 +7,10 @@ of each group are cut into ``buckets`` ranges at approximate quantiles, running
 within each range in parallel, and the per-range totals -- a table of at most groups x buckets
 rows, broadcast -- supply each range's offset. The result is exact; only the range boundaries
 are approximate, which affects balance, not correctness.
+
+Each range holds about ``distinct values / buckets`` rows of a group, sorted in one task; with
+the default 128 ranges a group of 10^9 distinct values gives ranges of ~8 million rows. Raise
+``buckets`` for groups beyond that.
 """
 
 from __future__ import annotations
