@@ -138,24 +138,40 @@ def _validation_error(x: np.ndarray, y: np.ndarray, m: int, cut: int, beta: floa
     return float(np.mean((y[cut:] - pred) ** 2))
 
 
+def _centred_moments(x: np.ndarray, y: np.ndarray, m: int) -> tuple[float, float]:
+    """``sum(x'^2)`` and ``|sum(x' y')|`` after removing hour-of-season means."""
+    d = _season_dummies(0, len(y), m)
+    counts = np.maximum(d.sum(axis=0), 1)
+    xm = x - d @ ((d.T @ x) / counts)
+    ym = y - d @ ((d.T @ y) / counts)
+    return float(xm @ xm), abs(float(xm @ ym))
+
+
+RIDGE_SCALES = (0.0, 0.01, 0.1, 0.3, 1.0, 3.0, 10.0)
+LASSO_SCALES = (0.0, 0.01, 0.03, 0.1, 0.3, 0.6, 1.0)
+
+
 def _tuned_beta(x: np.ndarray, y: np.ndarray, m: int, l1: bool) -> float:
-    """Ridge or lasso coefficient with the penalty chosen on the last fifth of the hours."""
+    """Ridge or lasso coefficient with the penalty chosen on the last fifth of the hours.
+
+    Penalties are scale-free: a multiple of ``sum(x'^2)`` (ridge) or ``|sum(x' y')|`` (lasso) of
+    the data they are applied to, so the chosen multiple carries over to the refit on all hours.
+    """
     cut = int(len(y) * 0.8)
     if cut < m or cut >= len(y):
         return _ridge_beta(x, y, m, 0.0)
-    ols = _ridge_beta(x[:cut], y[:cut], m, 0.0)
-    d = _season_dummies(0, cut, m)
-    counts = np.maximum(d.sum(axis=0), 1)
-    xm = x[:cut] - d @ ((d.T @ x[:cut]) / counts)
-    ym = y[:cut] - d @ ((d.T @ y[:cut]) / counts)
-    sxx, sxy = float(xm @ xm), abs(float(xm @ ym))
-    if l1:
-        lams = [s * sxy for s in (0.0, 0.01, 0.03, 0.1, 0.3, 0.6, 1.0)]
-    else:
-        lams = [s * sxx for s in (0.0, 0.01, 0.1, 0.3, 1.0, 3.0, 10.0)]
-    errors = [_validation_error(x, y, m, cut, _ridge_beta(x[:cut], y[:cut], m, lam, l1)) for lam in lams]
-    best = lams[int(np.argmin(errors))] if ols == ols else 0.0
-    return _ridge_beta(x, y, m, best, l1)
+    scales = LASSO_SCALES if l1 else RIDGE_SCALES
+
+    def penalty(scale: float, xs: np.ndarray, ys: np.ndarray) -> float:
+        sxx, sxy = _centred_moments(xs, ys, m)
+        return scale * (sxy if l1 else sxx)
+
+    errors = [
+        _validation_error(x, y, m, cut, _ridge_beta(x[:cut], y[:cut], m, penalty(sc, x[:cut], y[:cut]), l1))
+        for sc in scales
+    ]
+    best = scales[int(np.argmin(errors))]
+    return _ridge_beta(x, y, m, penalty(best, x, y), l1)
 
 
 def estimate_beta(spec: ModelSpec, x: np.ndarray | None, y: np.ndarray, m: int) -> float:
