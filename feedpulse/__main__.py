@@ -4,7 +4,7 @@
 
 ``<job>`` is a job name from ``feedpulse.plans`` or ``feedpulse.streaming.jobs`` (for example
 ``daily_kpi_report``); numeric parameters are converted, others are passed as text. With ``--out`` the result is written as
-Parquet, otherwise its first rows are printed.
+Parquet to a path that must not exist yet, otherwise its first rows are printed.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     result = find_job(args.job)(spark, args.data_dir, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(50, truncate=False)
 

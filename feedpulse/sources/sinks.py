@@ -32,10 +32,13 @@ def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
 def ensure_table(
     spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]
 ) -> None:
-    """Create an empty partitioned table at ``path`` if there is none yet."""
+    """Create an empty partitioned table at ``path`` if there is none yet.
+
+    Appending zero rows creates the folder without touching anything already in it.
+    """
     if not table_exists(spark, path, schema):
         empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        empty.coalesce(1).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        empty.coalesce(1).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
