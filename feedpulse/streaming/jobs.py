@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.functions.columns import count_likes, count_views, floor_minutes, ratio, width_minutes
+from feedpulse.functions.columns import count_likes, count_views, floor_minutes, ntz, ratio, width_minutes
 from feedpulse.operators.anomaly import score_history, to_long
 from feedpulse.plans.loads import DIMENSION_COLUMNS, dimension_rows
 from feedpulse.session import table_path
@@ -172,16 +172,17 @@ def stream_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), history, ["batch_id"])
-        first_ts = batch.agg(F.min("ts")).first()[0]
+        # The earliest new bucket, as a wall-clock literal (independent of the session zone).
+        first_ts = ntz(batch.agg(F.min("ts")).first()[0])
         earlier = (
             read_table(spark, history, history_schema)
-            .where(F.col("ts") < F.lit(first_ts))
+            .where(F.col("ts") < first_ts)
             .orderBy(F.col("ts").desc())
             .limit(window)
             .drop("batch_id")
         )
         scored = score_history(to_long(earlier.unionByName(batch)), a, window)
-        found = scored.where(F.col("is_alert") & (F.col("ts") >= F.lit(first_ts))).select(
+        found = scored.where(F.col("is_alert") & (F.col("ts") >= first_ts)).select(
             "metric", "ts", "value", "low", "up", F.lit(batch_id).cast("long").alias("batch_id")
         )
         overwrite_partitions(found, alerts, ["batch_id"])
