@@ -93,10 +93,14 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle: int = 3, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, scratch: Scratch, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Of repeated rows one stays. A group without any ``doc_id`` keeps its rows, one for each text.
+    """
     groups = near_duplicates(docs, scratch, shingle, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("_doc")).distinct()
+    chosen = docs.withColumn("_doc", F.struct("doc_id")).join(kept, "_doc", "left_semi")
+    return chosen.dropDuplicates(["_doc", "text"]).select(*docs.columns)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
