@@ -16,18 +16,23 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.common import read_table, text_slices
 
-WINDOW, PIVOT = 20, 5
+WINDOW, PIVOT = 20, 4
 DOCUMENT = ("doc_id", "text_hash")
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+def text_hash() -> Column:
+    """Tells documents apart that share an id; short, as every segment carries it."""
+    return F.xxhash64("text").bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("text_hash")
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of all texts, one after the other, and the document each word is in."""
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
@@ -101,7 +106,7 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
                 if len(words) < WINDOW:
                     continue
                 edges, pivots = run_hashes(words, (WINDOW, PIVOT))
-                for step in (1, 2, 4, 8):
+                for step in (1, 2, 4, 8, 1):  # the smallest of 2, 4, 8, 16 and then all 17 runs in a window
                     pivots = np.minimum(pivots, pivots[np.minimum(np.arange(len(pivots)) + step, len(pivots) - 1)])
                 place = np.arange(len(words)) - np.searchsorted(document, document)
                 at = np.flatnonzero(document[: len(words) - WINDOW + 1] == document[WINDOW - 1 :])
@@ -117,9 +122,11 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
                 )
                 documents = batch.select([0, 1]).take(pa.array(document[starts]))
                 source = batch.column(0).take(pa.array(document[lead], mask=~copied))
+                # Settled copies need no other edges, so they are dealt by document.
+                dealt = np.where(copied, np.asarray(documents.column(1)), pivots[starts].view(np.int64))
                 yield pa.record_batch(
                     [
-                        pa.array(pivots[starts].view(np.int64)), *documents.columns, pa.array(place[starts].astype(np.int32)),
+                        pa.array(dealt), *documents.columns, pa.array(place[starts].astype(np.int32)),
                         pa.array((ends - starts).astype(np.int32)), pc.if_else(pa.array(copied), pa.scalar(None, pa.binary()), blob),
                         source, pa.array(place[lead].astype(np.int32), mask=~copied),
                     ],
@@ -127,8 +134,8 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"pivot long, doc_id {kind}, text_hash long, start int, edges int, segment binary, source_id {kind}, source_start int"
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(batches, schema)
+    schema = f"pivot long, doc_id {kind}, text_hash int, start int, edges int, segment binary, source_id {kind}, source_start int"
+    return docs.select("doc_id", text_hash(), "text").mapInArrow(batches, schema)
 
 
 def copied_segments(segments: DataFrame) -> DataFrame:
@@ -215,7 +222,7 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    keyed = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"))
+    keyed = docs.select("doc_id", "text", F.struct("doc_id", text_hash()).alias("document"))
     joined = keyed.join(spans, "document", "left").select("doc_id", cut("text", "starts", "words").alias("cut"))
     return joined.select("doc_id", "cut.*")
 
