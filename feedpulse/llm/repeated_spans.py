@@ -123,7 +123,7 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
                 documents = batch.select([0, 1]).take(pa.array(document[starts]))
                 source = batch.column(0).take(pa.array(document[lead], mask=~copied))
                 # Settled copies need no other edges, so they are dealt by document.
-                dealt = np.where(copied, np.asarray(documents.column(1)), pivots[starts].view(np.int64))
+                dealt = np.where(copied, np.asarray(documents.column(1)), (pivots[starts] >> np.uint64(33)).astype(np.int64)).astype(np.int32)
                 yield pa.record_batch(
                     [
                         pa.array(dealt), *documents.columns, pa.array(place[starts].astype(np.int32)),
@@ -134,7 +134,7 @@ def corpus_segments(docs: DataFrame) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"pivot long, doc_id {kind}, text_hash int, start int, edges int, segment binary, source_id {kind}, source_start int"
+    schema = f"pivot int, doc_id {kind}, text_hash int, start int, edges int, segment binary, source_id {kind}, source_start int"
     return docs.select("doc_id", text_hash(), "text").mapInArrow(batches, schema)
 
 
