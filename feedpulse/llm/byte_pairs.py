@@ -37,11 +37,24 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
+class PairRanks(dict):
+    """Rank of the merge of two tokens, keyed by both ids in one integer; -1 if they do not merge."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+
+    def __missing__(self, pair: int) -> int:
+        self[pair] = rank = self.ranks.get(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF], -1)
+        return rank
+
+
+def replay_merges(words: Iterable[bytes], pairs: PairRanks) -> list[list[int]]:
     """Token ids of each word: all merges in rank order, left to right, over all words at once."""
     words = list(words)
-    parts = [bytes((byte,)) for word in words for byte in word]
-    after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+    single = [pairs.ranks[bytes((byte,))] for byte in range(256)]
+    ids = [single[byte] for word in words for byte in word]
+    after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
     starts, end = [], 0
     for word in words:
         starts.append(end)
@@ -49,37 +62,30 @@ def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int]) -> list[list[
         if word:
             before[starts[-1]] = after[end - 1] = -1
     index: dict[int, list[int]] = defaultdict(list)
-
-    def note(left: int, right: int) -> int | None:
-        rank = ranks.get(parts[left] + parts[right])
-        if rank is not None:
-            if rank not in index:
-                heappush(waiting, rank)
-            index[rank].append(left)
-        return rank
-
-    waiting: list[int] = []
     for left, right in enumerate(after):
-        if right >= 0:
-            note(left, right)
+        if right >= 0 and (rank := pairs[ids[left] << 32 | ids[right]]) >= 0:
+            index[rank].append(left)
+    waiting = list(index)
     heapify(waiting)
     while waiting:
         current = heappop(waiting)
         places = sorted(index.pop(current))
         for done, left in enumerate(places, 1):
             right = after[left]
-            if right < 0 or not parts[left] or ranks.get(parts[left] + parts[right]) != current:
+            if right < 0 or ids[left] < 0 or pairs[ids[left] << 32 | ids[right]] != current:
                 continue
-            parts[left] += parts[right]
-            parts[right] = b""
+            ids[left], ids[right] = current, -1
             after[left] = following = after[right]
-            made = []
+            previous, lowest = before[left], current
             if following >= 0:
                 before[following] = left
-                made.append(note(left, following))
-            if before[left] >= 0:
-                made.append(note(before[left], left))
-            if any(rank is not None and rank < current for rank in made) and places[done:]:
+            for first, second in ((previous, left), (left, following)):
+                if first >= 0 and second >= 0 and (rank := pairs[ids[first] << 32 | ids[second]]) >= 0:
+                    if rank not in index:
+                        heappush(waiting, rank)
+                    index[rank].append(first)
+                    lowest = min(lowest, rank)
+            if lowest < current and places[done:]:
                 # An earlier merge has become possible: it goes first, the rest of this one waits.
                 if current not in index:
                     heappush(waiting, current)
@@ -87,11 +93,11 @@ def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int]) -> list[list[
                 break
     encoded = []
     for word, at in zip(words, starts):
-        ids = []
+        found = []
         while word and at >= 0:
-            ids.append(ranks[parts[at]])
+            found.append(ids[at])
             at = after[at]
-        encoded.append(ids)
+        encoded.append(found)
     return encoded
 
 
@@ -99,7 +105,8 @@ class WordEncoder:
     """Encodes texts of one task, remembering the ids of words it has met."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known, self.split = ranks, {}, regex.compile(SPLIT_PATTERN).findall
+        self.ranks, self.pairs, self.known = ranks, PairRanks(ranks), {}
+        self.split = regex.compile(SPLIT_PATTERN).findall
 
     def learn(self, words: Iterable[str]) -> None:
         group, held = [], 0
@@ -116,7 +123,7 @@ class WordEncoder:
         self._replay(group)
 
     def _replay(self, group: list[tuple[str, bytes]]) -> None:
-        for (word, _), ids in zip(group, replay_merges([raw for _, raw in group], self.ranks)):
+        for (word, _), ids in zip(group, replay_merges([raw for _, raw in group], self.pairs)):
             self.known[word] = tuple(ids)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
