@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,9 +66,12 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def dataset_tag(*paths: str) -> str:
-    """Short stable tag for a set of input locations, so outputs of different inputs never mix."""
-    text = "|".join(os.path.abspath(p) if "://" not in p else p for p in paths)
+def dataset_tag(*paths: str, settings: Sequence[str] = ()) -> str:
+    """Short stable tag for a set of input locations, so outputs of different inputs never mix.
+
+    ``settings`` are told apart as plain text, so the tag does not depend on the working directory.
+    """
+    text = "|".join([*(os.path.abspath(p) if "://" not in p else p for p in paths), *settings])
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 

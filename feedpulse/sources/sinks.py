@@ -52,7 +52,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def write_outbox(texts: DataFrame, path: str, kind: str, run_key: str) -> None:
-    """Write report or alert texts for one run; rerunning the same run replaces its texts.
+    """Write report or alert texts for one run; rerunning the same run replaces its texts, also by none.
 
     ``texts`` has columns ``item``, ``ts`` and ``text``. Rows land in the partition
     ``(kind, run_key)``, so delivery can pick up each run once.
@@ -60,13 +60,11 @@ def write_outbox(texts: DataFrame, path: str, kind: str, run_key: str) -> None:
     spark = texts.sparkSession
     ensure_table(spark, path, OUTBOX_SCHEMA, ["kind", "run_key"])
     out = texts.select(
-        F.lit(kind).alias("kind"),
-        F.lit(run_key).alias("run_key"),
         F.col("item").cast("string"),
         F.col("ts").cast("timestamp_ntz"),
         F.col("text").cast("string"),
     )
-    overwrite_partitions(out.coalesce(1), path, ["kind", "run_key"])
+    out.coalesce(1).write.mode("overwrite").parquet(f"{path}/kind={kind}/run_key={run_key}")
 
 
 def read_outbox(spark: SparkSession, path: str, kind: str | None = None, run_key: str | None = None) -> DataFrame:

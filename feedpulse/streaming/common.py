@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +44,16 @@ def log_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
-def stream_paths(spark: SparkSession, job: str, *inputs: str) -> tuple[str, str]:
-    """``(checkpoint_dir, output_dir)`` of a streaming job for the given inputs.
+def stream_paths(
+    spark: SparkSession, job: str, *inputs: str, settings: Sequence[str] = ()
+) -> tuple[str, str]:
+    """``(checkpoint_dir, output_dir)`` of a streaming job for the given inputs and settings.
 
     Both live in one job folder under the warehouse, keyed by the inputs: a job resumes where it
     stopped for the same sources, never mixes outputs of different sources, and its progress log
     cannot drift apart from the tables it describes.
     """
-    root = f"{warehouse_root(spark)}/feedpulse/{job}/{dataset_tag(*inputs)}"
+    root = f"{warehouse_root(spark)}/feedpulse/{job}/{dataset_tag(*inputs, settings=settings)}"
     return f"{root}/_checkpoint", root
 
 

@@ -113,9 +113,10 @@ def closed_buckets(events: DataFrame, width: str = "15 minutes", lateness: str =
 
 
 def _run_interval_stream(
-    spark: SparkSession, feed_src: str, msg_src: str, width: str, lateness: str, max_files: int | None
+    spark: SparkSession, feed_src: str, msg_src: str, width: str, lateness: str, max_files: int | None, job: str
 ) -> str:
-    checkpoint, out = stream_paths(spark, "stream_interval_metrics", feed_src, msg_src, width, lateness)
+    """Run the bucket stream of ``job``; each job has its own, so that jobs can run at the same time."""
+    checkpoint, out = stream_paths(spark, job, feed_src, msg_src, settings=(width, lateness))
     events = log_events(stream_feed(spark, feed_src, max_files), stream_messages(spark, msg_src, max_files))
     writer = (
         closed_buckets(events, width, lateness)
@@ -138,7 +139,7 @@ def stream_interval_metrics(
 ) -> DataFrame:
     """Run the bucket stream until caught up; return every bucket emitted so far."""
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
-    sink = _run_interval_stream(spark, feed_src, msg_src, width, lateness, max_files_per_trigger)
+    sink = _run_interval_stream(spark, feed_src, msg_src, width, lateness, max_files_per_trigger, "stream_interval_metrics")
     return spark.read.schema(BUCKET_SCHEMA).parquet(sink)
 
 
@@ -163,8 +164,8 @@ def stream_alerts(
     the batch id, so a replayed batch overwrites its own rows instead of adding new ones.
     """
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
-    sink = _run_interval_stream(spark, feed_src, msg_src, width, lateness, max_files_per_trigger)
-    checkpoint, out = stream_paths(spark, "stream_alerts", feed_src, msg_src, width, lateness, str(a), str(window))
+    sink = _run_interval_stream(spark, feed_src, msg_src, width, lateness, max_files_per_trigger, "stream_alert_buckets")
+    checkpoint, out = stream_paths(spark, "stream_alerts", feed_src, msg_src, settings=(width, lateness, str(a), str(window)))
     history, alerts = f"{out}/history", f"{out}/alerts"
     history_schema = T.StructType([*BUCKET_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     ensure_table(spark, alerts, ALERT_SCHEMA, ["batch_id"])
@@ -328,7 +329,7 @@ def stream_approx_dau(
     updated dates are written to the result table, replacing their previous estimate.
     """
     feed_src = feed_path or table_path(data_dir, "feed_actions")
-    checkpoint, out = stream_paths(spark, "stream_approx_dau", feed_src, str(lg_k))
+    checkpoint, out = stream_paths(spark, "stream_approx_dau", feed_src, settings=(str(lg_k),))
     result = f"{out}/approx_dau"
     result_schema = T.StructType([*[f for f in APPROX_DAU_SCHEMA.fields if f.name != "date"], T.StructField("date", T.DateType())])
     ensure_table(spark, result, result_schema, ["date"])
