@@ -1,4 +1,4 @@
-"""Vectorised seeded draws used inside Arrow-batched pandas UDFs.
+"""Vectorised seeded draws for Arrow-batched Python tasks.
 
 All draws are pure functions of their inputs (seed, replicate, keys), so results do not depend on
 partitioning, batch boundaries or task retries.
@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
@@ -99,65 +97,19 @@ def sample_positions(tasks: pd.DataFrame, seed: int, chunk_rows: int = 1_000_000
         start = stop
 
 
-def _inverse_normal(p: np.ndarray) -> np.ndarray:
-    """Inverse standard normal CDF (rational approximation, relative error below 1.2e-9)."""
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
-         -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01,
-         -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549732539343734e00,
-         4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
-    p = np.clip(p, 1e-300, 1 - 1e-16)
-    out = np.empty_like(p)
-    lo, hi = p < 0.02425, p > 1 - 0.02425
-    mid = ~(lo | hi)
-    q = np.sqrt(-2 * np.log(p[lo]))
-    out[lo] = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
-        (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    q = np.sqrt(-2 * np.log(1 - p[hi]))
-    out[hi] = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
-        (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    q = p[mid] - 0.5
-    r = q * q
-    out[mid] = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (
-        ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    return out
-
-
-def poisson_inverse_cdf(u: np.ndarray, lam: np.ndarray, exact_below: float = 50.0) -> np.ndarray:
-    """Smallest ``k`` with ``P(Poisson(lam) <= k) > u``.
+def poisson_totals(batches, replicates: int):
+    """Likes and views of every bootstrap replicate, per experiment and arm, over the cells of a task.
 
-    Exact summation of the probability mass for ``lam < exact_below``; above it the
-    Cornish-Fisher expansion of the Poisson quantile, whose error there is far below one count.
+    A cell ``(experiment_id, arm, likes, views, m, key)`` stands for ``m`` equal units; the sum of their
+    Poisson(1) weights is one Poisson(``m``) draw. ``key`` seeds a cell's draws, so they do not depend on
+    how cells are dealt to tasks.
     """
-    u = np.asarray(u, dtype=np.float64)
-    lam = np.asarray(lam, dtype=np.float64)
-    k = np.zeros(len(u), dtype=np.int64)
-    small = lam < exact_below
-    if small.any():
-        us, ls = u[small], lam[small]
-        ks = np.zeros(len(us), dtype=np.int64)
-        p = np.exp(-ls)
-        cdf = p.copy()
-        limit = ls + 12 * np.sqrt(ls) + 30
-        active = (us >= cdf) & (ks < limit)
-        while active.any():
-            ks[active] += 1
-            p[active] = p[active] * ls[active] / ks[active]
-            cdf[active] += p[active]
-            active = (us >= cdf) & (ks < limit)
-        k[small] = ks
-    big = ~small
-    if big.any():
-        z = _inverse_normal(u[big])
-        lb = lam[big]
-        q = lb + np.sqrt(lb) * z + (z * z - 1) / 6 + (z * z * z - 7 * z) / (72 * np.sqrt(lb))
-        k[big] = np.maximum(np.floor(q + 0.5), 0).astype(np.int64)
-    return k
-
-
-@F.pandas_udf(T.LongType())
-def poisson_draw(u: pd.Series, lam: pd.Series) -> pd.Series:
-    """A Poisson(``lam``) count from the uniform ``u``."""
-    return pd.Series(poisson_inverse_cdf(u.to_numpy(), lam.to_numpy()))
+    totals: dict[tuple[int, str], np.ndarray] = {}
+    for batch in batches:
+        for cell in batch.itertuples(index=False):
+            weights = np.random.default_rng(cell.key & 0xFFFFFFFFFFFFFFFF).poisson(cell.m, replicates)
+            total = totals.setdefault((cell.experiment_id, cell.arm), np.zeros((2, replicates), dtype=np.int64))
+            total += np.outer((cell.likes, cell.views), weights)
+    for (experiment_id, arm), (likes, views) in totals.items():
+        yield pd.DataFrame({"experiment_id": experiment_id, "arm": arm, "replicate": np.arange(replicates),
+                            "likes": likes, "views": views})

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import count_likes, count_views, in_days, ratio
-from feedpulse.functions.draws import poisson_draw, sample_positions
-from feedpulse.functions.hashing import hash_bucket, uniform01
+from feedpulse.functions.draws import poisson_totals, sample_positions
+from feedpulse.functions.hashing import hash_bucket
 from feedpulse.operators.hypothesis import CONTROL, TEST, welch_ttest
 from feedpulse.operators.ranks import index_quantile_position, order_statistics, running_counts
 from feedpulse.session import ship_package
@@ -89,6 +89,21 @@ def linearized_likes(units: DataFrame) -> DataFrame:
     ).drop("_c")
 
 
+def scaled_linearized_likes(units: DataFrame) -> DataFrame:
+    """``(experiment_id, arm, value, has_ratio)`` with linearised likes times the control arm's views.
+
+    ``likes * V - L * views`` are whole numbers in the order of ``likes - (L / V) * views``, so equal
+    units stay equal. Without control views ``value`` is zero and ``has_ratio`` false.
+    """
+    control = arm_totals(units).where(F.col("arm") == CONTROL).select(
+        "experiment_id", F.col("likes").alias("_l"), F.col("views").alias("_v"))
+    big = {c: F.col(c).cast("decimal(19,0)") for c in ("likes", "views", "_l", "_v")}
+    has_ratio = F.coalesce(F.col("_v") > 0, F.lit(False))
+    value = F.when(has_ratio, big["likes"] * big["_v"] - big["_l"] * big["views"]).otherwise(0)
+    return units.join(F.broadcast(control), "experiment_id", "left").select(
+        "experiment_id", "arm", value.cast("decimal(38,0)").alias("value"), has_ratio.alias("has_ratio"))
+
+
 def bucket_metrics(units: DataFrame, buckets: int = 50, q: float = 0.9) -> DataFrame:
     """Per arm and stable hash bucket of users: users, likes, views, pooled ``bucket_ctr`` and the
     ``q`` order statistic of unit ctr (zero-based position ``floor(q * k)``), ``ctr9``."""
@@ -125,21 +140,22 @@ def approx_quantiles(units: DataFrame, levels: list[float], value: str = "ctr",
 def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 20240701) -> DataFrame:
     """Poisson bootstrap of the pooled-CTR difference (test minus control) per experiment.
 
-    Units with equal ``(likes, views)`` in an arm are merged first: the sum of ``m`` independent
-    Poisson(1) weights is Poisson(``m``), so one draw per merged cell has the same distribution.
-    The work is cells x replicates, and each replicate reduces to one row per arm.
+    Units with equal ``(likes, views)`` in an arm are merged into cells first. Cells are spread over
+    tasks, and each task adds up its own cells per replicate, so what is shuffled afterwards is
+    tasks x replicates rows, however many cells there are.
     """
-    ship_package(units.sparkSession)
+    spark = units.sparkSession
+    ship_package(spark)
     cells = units.groupBy("experiment_id", "arm", "likes", "views").agg(F.count(F.lit(1)).alias("m"))
-    # Cells are few; spreading the replicates over tasks keeps the draws parallel.
-    reps = cells.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))).repartition(
-        "replicate"
+    key = F.xxhash64(F.lit(seed), "experiment_id", "arm", "likes", "views")
+    spread = cells.withColumn("key", key).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key")
+    totals = spread.mapInPandas(
+        lambda batches: poisson_totals(batches, replicates),
+        "experiment_id long, arm string, replicate int, likes long, views long",
     )
-    u = uniform01(seed, "experiment_id", "arm", "likes", "views", "replicate")
-    weighted = reps.withColumn("w", poisson_draw(u, F.col("m").cast("double")))
-    per_rep = weighted.groupBy("experiment_id", "replicate").agg(
+    per_rep = totals.groupBy("experiment_id", "replicate").agg(
         *[
-            F.sum(F.when(F.col("arm") == arm, F.col("w") * F.col(c))).alias(f"{c}_{tag}")
+            F.sum(F.when(F.col("arm") == arm, F.col(c))).alias(f"{c}_{tag}")
             for arm, tag in ((TEST, "t"), (CONTROL, "c"))
             for c in ("likes", "views")
         ]
@@ -176,15 +192,11 @@ def aa_sample_size(units: DataFrame, size: int = 500, small_arm: int = 1000) ->
     )
 
 
-BROADCAST_UNIT_LIMIT = 1_000_000
-
-
 def aa_replicates(
     units: DataFrame,
     replicates: int = 10000,
     size: int = 500,
     seed: int = 20240624,
-    broadcast_limit: int = BROADCAST_UNIT_LIMIT,
 ) -> DataFrame:
     """Welch p-values of ``replicates`` independent equal-size subsamples of both arms.
 
@@ -192,8 +204,7 @@ def aa_replicates(
     positions ``pi(0..s-1)`` of a random permutation ``pi`` keyed by ``(seed, experiment, arm,
     r)`` -- an exact uniform draw without replacement -- generated in Python workers spread over
     replicates, then joined to the numbered units. The work is replicates x s rows whatever the
-    arm size. The numbered units are broadcast only when the largest arm is at most
-    ``broadcast_limit`` units (checked on a one-row aggregate); otherwise both sides shuffle.
+    arm size.
     """
     spark = units.sparkSession
     ship_package(spark)
@@ -204,7 +215,6 @@ def aa_replicates(
         "experiment_id", "arm", "value", F.col("one_before").alias("idx")
     )
     sizes = aa_sample_size(obs).cache()
-    largest = sizes.agg(F.max(F.greatest("n_test_arm", "n_control_arm"))).first()[0] or 0
     arms = sizes.select(
         "experiment_id",
         "sample_size",
@@ -227,12 +237,9 @@ def aa_replicates(
 
     draws = tasks.mapInPandas(generate, "experiment_id long, arm string, replicate int, idx long")
     keys = ["experiment_id", "arm", "idx"]
-    if largest <= broadcast_limit:
-        sample = draws.join(F.broadcast(numbered), keys)
-    else:
-        # Draws come from a tiny table, so their size estimate is tiny while they hold
-        # replicates x s rows; a sort-merge join keeps the planner from broadcasting them.
-        sample = draws.hint("merge").join(numbered, keys)
+    # Draws come from a tiny table, so their size estimate is tiny while they hold
+    # replicates x s rows; a sort-merge join keeps the planner from broadcasting them.
+    sample = draws.hint("merge").join(numbered, keys)
     tests = welch_ttest(sample.select("experiment_id", "replicate", "arm", "value"), ["experiment_id", "replicate"])
     return tests.join(F.broadcast(sizes.select("experiment_id", "sample_size")), "experiment_id").select(
         "experiment_id", "replicate", "sample_size", "p_value"

@@ -3,8 +3,9 @@
 The counterfactual is a local level model (Brodersen et al. 2015, without covariates) fitted by
 maximum likelihood on the pre-period: ``y_t = level_t + e_t``, ``level_t = level_(t-1) + w_t``.
 It predicts a flat path at the last filtered level ``m`` with variance ``P + h var_w + var_e``
-at step ``h``; the running total over ``k`` steps has variance
-``k^2 P + var_w k (k + 1) (2k + 1) / 6 + k var_e``, since the steps share the level's walk.
+``h`` days after the pre-period. When ``g`` days lie between the two periods, the running total over
+``k`` days has variance ``k^2 (P + g var_w) + var_w k (k + 1) (2k + 1) / 6 + k var_e``, since all days
+share the level's walk.
 
 Daily series are reduced by Spark (one row per day and metric); each (campaign, analysis,
 metric) series is fitted in ``applyInPandas``. Groups are tiny and independent, so the fits
@@ -52,15 +53,19 @@ def daily_long(daily: DataFrame, metrics=DAILY_METRICS) -> DataFrame:
 
 
 def _period_days(periods: DataFrame) -> DataFrame:
-    return periods.select("*", F.explode(F.sequence("start", "end")).alias("date"))
+    days = F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))
+    return periods.select("*", F.explode_outer(days).alias("date"))
 
 
 def period_metrics(daily: DataFrame, periods: DataFrame) -> DataFrame:
     """Per (campaign, period, metric): days with rows, mean daily value, and relative change
-    against the pre-campaign and the campaign period."""
-    days = _period_days(periods).join(daily_long(daily), "date")
+    against the pre-campaign and the campaign period. Periods without rows have zero days."""
+    metrics = F.explode(F.array(*[F.lit(m) for m in DAILY_METRICS])).alias("metric")
+    days = _period_days(periods).select("*", metrics).join(
+        daily_long(daily).withColumn("_seen", F.lit(1)), ["date", "metric"], "left"
+    )
     agg = days.groupBy("campaign_id", "period", "metric").agg(
-        F.count(F.lit(1)).alias("days"),
+        F.count("_seen").alias("days"),
         F.avg("value").alias("mean_value"),
     )
     base = agg.groupBy("campaign_id", "metric").agg(
@@ -155,7 +160,8 @@ def local_level_mle(y: np.ndarray) -> tuple[float, float, float, float]:
 def impact_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Counterfactual and effects for one (campaign, analysis, metric) daily series.
 
-    Input columns: ``campaign_id, analysis, metric, date, value, is_post``.
+    Input columns: ``campaign_id, analysis, metric, date, value, is_post, gap``; ``gap`` counts the days
+    between the two periods, over which the level goes on drifting.
     """
     pdf = pdf.sort_values("date")
     pre = pdf[~pdf["is_post"]]
@@ -164,6 +170,7 @@ def impact_group(pdf: pd.DataFrame) -> pd.DataFrame:
     k = np.arange(1, len(post) + 1, dtype=float)
     actual = post["value"].to_numpy(dtype=float)
     predicted = np.full(len(post), m)
+    p += float(pdf["gap"].iloc[0]) * var_w
     sd_point = np.sqrt(p + k * var_w + var_e)
     cum_actual = np.nancumsum(actual)
     cum_pred = k * m
@@ -208,9 +215,10 @@ def causal_impact(daily: DataFrame, windows: DataFrame, metrics=DAILY_METRICS) -
     )
     # Days between the two periods (none for adjacent periods) belong to neither.
     rows = rows.join(
-        windows.select("campaign_id", "analysis", "pre_end"), ["campaign_id", "analysis"]
+        windows.select("campaign_id", "analysis", "pre_end", (F.datediff("post_start", "pre_end") - 1).alias("gap")),
+        ["campaign_id", "analysis"],
     ).where(F.col("is_post") | (F.col("date") <= F.col("pre_end")))
-    return rows.select("campaign_id", "analysis", "metric", "date", "value", "is_post").groupBy(
+    return rows.select("campaign_id", "analysis", "metric", "date", "value", "is_post", "gap").groupBy(
         "campaign_id", "analysis", "metric"
     ).applyInPandas(impact_group, IMPACT_COLUMNS)
 

@@ -21,12 +21,6 @@ def lookback_start(as_of, lookback_days: int | None) -> dt.date | None:
     return None if lookback_days is None else as_date(as_of) - dt.timedelta(days=lookback_days)
 
 
-def active_days(feed: DataFrame, start=None, end=None) -> DataFrame:
-    """Distinct ``(user_id, day)`` with any feed row in ``[start, end]``."""
-    rows = feed.where(in_days(F.col("time"), start, end)) if (start or end) else feed
-    return rows.select("user_id", F.to_date("time").alias("day")).distinct()
-
-
 def assign_cohorts(feed: DataFrame, as_of, lookback_days: int | None = 30, by: str = "source") -> DataFrame:
     """First active day per (user, non-null ``by`` value) inside the lookback, with cohort size.
 
@@ -58,40 +52,47 @@ def cohort_retention(
     source or action. Cells with nobody retained are absent unless ``dense``, which adds zero
     cells for every day in ``days`` not after ``as_of``.
     """
+    if dense and not days:
+        raise ValueError("dense cells need a bounded days range")
     start = lookback_start(as_of, lookback_days)
-    cohorts = assign_cohorts(feed, as_of, lookback_days, by)
+    rows = feed.where(in_days(F.col("time"), start, as_of)) if lookback_days is not None else feed
+    # One row per user: first day by source, and all active days. Both lists are bounded by the days read.
+    users = (
+        rows.groupBy("user_id", by).agg(F.collect_set(F.to_date("time")).alias("active"))
+        .groupBy("user_id").agg(
+            F.collect_list(F.when(F.col(by).isNotNull(), F.struct(by, F.array_min("active").alias("start_dt")))).alias("starts"),
+            F.array_distinct(F.flatten(F.collect_list("active"))).alias("active"),
+        )
+    )
+    members = users.select("active", F.explode("starts").alias("s")).select("s.*", "active")
     if cohort_range is not None:
         lo, hi = (as_date(x) for x in cohort_range)
-        cohorts = cohorts.where(F.col("start_dt").between(F.lit(lo), F.lit(hi)))
-    activity = active_days(feed, start, as_of if lookback_days is not None else None)
-    offset = F.datediff(F.col("day"), F.col("start_dt"))
-    cond = offset >= (days[0] if days else 1)
-    if days:
-        cond = cond & (offset <= days[1])
-    cells = (
-        cohorts.join(activity, "user_id")
-        .where(cond)
-        .groupBy(by, "start_dt", "cohort_size", F.col("day").alias("action_dt"))
-        .agg(F.count(F.lit(1)).alias("retained_users"))
+        members = members.where(F.col("start_dt").between(F.lit(lo), F.lit(hi)))
+    counts = (
+        members.select(by, "start_dt", F.explode("active").alias("day"))
+        .groupBy(by, "start_dt", F.datediff("day", "start_dt").alias("days"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where("days >= 0")
+    )
+    # Every member is active on the first day, so that day's count is the cohort's size.
+    cohorts = counts.groupBy(by, "start_dt").agg(
+        F.max(F.when(F.col("days") == 0, F.col("n"))).alias("cohort_size"),
+        F.map_from_entries(F.collect_list(F.struct("days", "n"))).alias("retained"),
     )
     if dense:
-        if not days:
-            raise ValueError("dense cells need a bounded days range")
-        grid = (
-            cohorts.select(by, "start_dt", "cohort_size").distinct()
-            .withColumn("days", F.explode(F.sequence(F.lit(days[0]), F.lit(days[1]))))
-            .withColumn("action_dt", F.date_add("start_dt", F.col("days")))
-            .where(F.col("action_dt") <= F.lit(as_date(as_of)))
-        )
-        cells = grid.join(cells, [by, "start_dt", "cohort_size", "action_dt"], "left").withColumn(
-            "retained_users", F.coalesce(F.col("retained_users"), F.lit(0)).cast("long")
-        )
+        cells = cohorts.withColumn("days", F.explode(F.sequence(F.lit(days[0]), F.lit(days[1])))).withColumn(
+            "retained_users", F.coalesce(F.try_element_at("retained", F.col("days")), F.lit(0)).cast("long")
+        ).where(F.date_add("start_dt", F.col("days")) <= F.lit(as_date(as_of)))
+    else:
+        cells = cohorts.select(by, "start_dt", "cohort_size", F.explode("retained").alias("days", "retained_users"))
+        low, high = days or (1, None)
+        cells = cells.where(F.col("days") >= low) if high is None else cells.where(F.col("days").between(low, high))
     return cells.select(
         by,
         "start_dt",
         "cohort_size",
-        "action_dt",
-        F.datediff("action_dt", "start_dt").cast("int").alias("days"),
+        F.date_add("start_dt", F.col("days")).alias("action_dt"),
+        F.col("days").cast("int").alias("days"),
         "retained_users",
         ratio(F.col("retained_users"), F.col("cohort_size")).alias("retention_rate"),
     )

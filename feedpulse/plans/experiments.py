@@ -55,8 +55,10 @@ def user_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIM
 
 
 def experiment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, totals, pooled and mean unit ctr of both arms of every experiment."""
-    return ex.arm_totals(load_units(spark, data_dir)).select(
+    """Size, totals, pooled and mean unit ctr of both arms of every experiment, arms without units included."""
+    arms = ex.experiment_arms(read_experiments(spark, data_dir)).select(*ex.ARM_KEYS).distinct()
+    totals = arms.join(ex.arm_totals(load_units(spark, data_dir)), ex.ARM_KEYS, "left")
+    return totals.fillna(0, ["units", "units_with_views", "likes", "views"]).select(
         "experiment_id", "arm", "exp_group", "units", "units_with_views", "likes", "views", "pooled_ctr", "mean_ctr"
     )
 
@@ -92,6 +94,21 @@ def prob_superiority(spark: SparkSession, data_dir: str, experiment_id: int = AB
     return hy.prob_superiority(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
 
 
+def prob_superiority_linearized(
+    spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS
+) -> DataFrame:
+    """Exact share of (test, control) user pairs with more linearised test likes, per experiment."""
+    units = load_units(spark, data_dir, experiment_ids, materialize=True)
+    obs = ex.scaled_linearized_likes(units)
+    shares = hy.prob_superiority(obs, ["experiment_id"])
+    known = obs.groupBy("experiment_id").agg(F.bool_and("has_ratio").alias("_known"))
+    wanted = read_experiments(spark, data_dir).where(F.col("experiment_id").isin(list(experiment_ids)))
+    rows = wanted.select("experiment_id").distinct().join(shares.join(known, "experiment_id"), "experiment_id", "left")
+    return rows.fillna(0, ["n_test", "n_control"]).select(
+        "experiment_id", "n_test", "n_control", F.when(F.col("_known"), F.col("share")).alias("share")
+    )
+
+
 def arm_ctr_quantile(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Exact median and 90th percentile of user ctr per arm (index rule, no interpolation)."""
     units = load_units(spark, data_dir, [experiment_id])
@@ -109,7 +126,7 @@ def approx_arm_ctr_quantiles(spark: SparkSession, data_dir: str, experiment_id:
 
 def smoothed_ctr(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, alpha: float = 5.0) -> DataFrame:
     """Per-user ctr shrunk toward the user's own arm's pooled ctr."""
-    units = load_units(spark, data_dir, [experiment_id])
+    units = load_units(spark, data_dir, [experiment_id], materialize=True)
     return ex.smoothed_ctr(units, alpha).select("user_id", "exp_group", "likes", "views", "ctr", "smoothed_ctr")
 
 
@@ -127,7 +144,7 @@ def linearized_likes(
     spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] = LINEARIZATION_EXPERIMENTS
 ) -> DataFrame:
     """Per-user likes minus the control arm's pooled ctr times views, per experiment."""
-    units = load_units(spark, data_dir, experiment_ids)
+    units = load_units(spark, data_dir, experiment_ids, materialize=True)
     return ex.linearized_likes(units).select("experiment_id", "user_id", "exp_group", "likes", "views", "linearized")
 
 
@@ -360,11 +377,16 @@ FROM ({_units_sql('102')})
 """
 
 EXPERIMENT_ARM_SUMMARY_SQL = f"""
-SELECT experiment_id, arm, exp_group, count(*) AS units, count(*) FILTER (WHERE views > 0) AS units_with_views,
-       CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(views) AS BIGINT) AS views,
+WITH arms AS (
+    SELECT experiment_id, 'test' AS arm, test_group AS exp_group FROM experiments
+    UNION SELECT experiment_id, 'control', control_group FROM experiments
+)
+SELECT experiment_id, arm, exp_group, count(user_id) AS units, count(*) FILTER (WHERE views > 0) AS units_with_views,
+       CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes, CAST(coalesce(sum(views), 0) AS BIGINT) AS views,
        CASE WHEN sum(views) = 0 THEN NULL ELSE sum(likes) / sum(views) END AS pooled_ctr,
        avg(CASE WHEN views = 0 THEN NULL ELSE likes / views END) AS mean_ctr
-FROM ({_units_sql('SELECT experiment_id FROM experiments')}) GROUP BY ALL
+FROM arms LEFT JOIN ({_units_sql('SELECT experiment_id FROM experiments')}) USING (experiment_id, arm, exp_group)
+GROUP BY ALL
 """
 
 SMOOTHED_CTR_SQL = f"""
@@ -417,3 +439,20 @@ t AS (SELECT ctr FROM u WHERE arm = 'test'), c AS (SELECT ctr FROM u WHERE arm =
 SELECT CAST(102 AS BIGINT) AS experiment_id, (SELECT count(*) FROM t) AS n_test, (SELECT count(*) FROM c) AS n_control,
        (SELECT count(*) FROM t JOIN c ON t.ctr > c.ctr) / ((SELECT count(*) FROM t) * (SELECT count(*) FROM c)) AS share
 """
+
+PROB_SUPERIORITY_LINEARIZED_SQL = f"""
+WITH u AS ({_units_sql('102, 103')}), c AS (
+    SELECT experiment_id, sum(likes) AS l, sum(views) AS v FROM u WHERE arm = 'control' GROUP BY ALL
+), s AS (
+    SELECT experiment_id, arm, CAST(likes * v - l * views AS HUGEINT) AS value, count(*) AS n
+    FROM u JOIN c USING (experiment_id) GROUP BY ALL
+), n AS (
+    SELECT experiment_id, CAST(sum(n) FILTER (WHERE arm = 'test') AS BIGINT) AS n_test,
+           CAST(sum(n) FILTER (WHERE arm = 'control') AS BIGINT) AS n_control
+    FROM s GROUP BY ALL
+), wins AS (
+    SELECT t.experiment_id, sum(t.n * c.n) FILTER (WHERE t.value > c.value) AS wins
+    FROM s t JOIN s c ON t.experiment_id = c.experiment_id AND t.arm = 'test' AND c.arm = 'control' GROUP BY ALL
+)
+SELECT experiment_id, n_test, n_control, wins / (n_test * n_control) AS share FROM n JOIN wins USING (experiment_id)
+"""

@@ -7,26 +7,34 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import impact as im
 from feedpulse.operators.metrics import daily_metrics
+from feedpulse.session import materialize
 from feedpulse.sources.readers import read_campaigns, read_feed
 
 CAMPAIGN = 7
 
 
-def _inputs(spark: SparkSession, data_dir: str, campaign_id: int | None):
+def _inputs(spark: SparkSession, data_dir: str, campaign_id: int | None, pre_days: int, after_days: int):
+    """The campaigns, and the daily series over the days that their analyses read."""
     campaigns = read_campaigns(spark, data_dir)
     if campaign_id is not None:
         campaigns = campaigns.where(F.col("campaign_id") == campaign_id)
-    return campaigns, daily_metrics(read_feed(spark, data_dir)).cache()
+    first, last, running = campaigns.agg(
+        F.date_sub(F.min("start_date"), pre_days),
+        F.date_add(F.max("end_date"), after_days),
+        F.count_if(F.col("end_date").isNull()),
+    ).first()
+    daily = daily_metrics(read_feed(spark, data_dir), first, None if running else last)
+    return campaigns, materialize(daily, "impact")
 
 
 def campaign_period_metrics(spark: SparkSession, data_dir: str, pre_days: int = 21, after_days: int = 14) -> DataFrame:
     """Observed daily metrics before, during and after each ended campaign, with relative changes."""
-    campaigns, daily = _inputs(spark, data_dir, None)
+    campaigns, daily = _inputs(spark, data_dir, None, pre_days, after_days)
     return im.period_metrics(daily, im.campaign_periods(campaigns, pre_days, after_days))
 
 
 def _impact(spark, data_dir, campaign_id, analyses, pre_days=21, after_days=14, open_end=None):
-    campaigns, daily = _inputs(spark, data_dir, campaign_id)
+    campaigns, daily = _inputs(spark, data_dir, campaign_id, pre_days, after_days)
     if open_end is None:
         last_day = daily.agg(F.max("date")).first()[0]
         open_end = str(last_day) if last_day else None
@@ -82,11 +90,11 @@ WITH d AS (
     UNION ALL SELECT campaign_id, 'campaign', start_date, end_date FROM campaigns WHERE end_date IS NOT NULL
     UNION ALL SELECT campaign_id, 'after', end_date + 1, end_date + 14 FROM campaigns WHERE end_date IS NOT NULL
 ), days AS (
-    SELECT p.campaign_id, p.period, d.date FROM p JOIN d ON d.date BETWEEN p.s AND p.e
+    SELECT p.campaign_id, p.period, d.date FROM p LEFT JOIN d ON d.date BETWEEN p.s AND p.e
 ), metrics AS (
     SELECT DISTINCT metric FROM l
 ), a AS (
-    SELECT days.campaign_id, days.period, m.metric, count(*) AS days, avg(l.value) AS mean_value
+    SELECT days.campaign_id, days.period, m.metric, count(days.date) AS days, avg(l.value) AS mean_value
     FROM days CROSS JOIN metrics m
     LEFT JOIN l ON l.date = days.date AND l.metric = m.metric
     GROUP BY ALL

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedpulse.functions.draws import feistel_permute, poisson_inverse_cdf
+from feedpulse.functions.draws import feistel_permute, poisson_totals
 from feedpulse.operators import hypothesis as hy
 from feedpulse.operators.hypothesis import _exact_u_upper_tails
 
@@ -150,12 +151,14 @@ def test_feistel_is_a_permutation():
         assert sorted(out.tolist()) == list(range(size))
 
 
-def test_poisson_inverse_cdf_moments():
-    rng = np.random.default_rng(5)
-    for lam in [1.0, 3.0, 40.0, 400.0]:
-        k = poisson_inverse_cdf(rng.random(200000), np.full(200000, lam))
-        assert k.mean() == pytest.approx(lam, rel=0.02)
-        assert k.var() == pytest.approx(lam, rel=0.05)
+@pytest.mark.parametrize("mean", [10, 50, 300])
+def test_bootstrap_weights_follow_the_poisson_distribution(mean):
+    cells = pd.DataFrame({"experiment_id": 1, "arm": "test", "likes": [1], "views": [1], "m": mean, "key": -5})
+    (drawn,) = poisson_totals(iter([cells]), 200_000)
+    k = np.arange(mean * 3 + 30)
+    exact = np.cumsum(np.exp(k * math.log(mean) - mean - np.array([math.lgamma(i + 1) for i in k])))
+    seen = np.searchsorted(np.sort(drawn.likes), k, side="right") / len(drawn)
+    assert np.abs(seen - exact).max() < 0.005
 
 
 def test_p_values_are_null_for_undefined_inputs(spark):

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from feedpulse.operators import impact as im
@@ -35,3 +36,24 @@ def test_planted_doubling_is_found(spark):
     after = summary["after_vs_pre"]
     assert after.total_effect_lower < 0 < after.total_effect_upper
     assert summary["after_vs_campaign"].relative_effect == pytest.approx(-0.5, abs=0.1)
+
+
+def test_days_between_the_periods_widen_the_intervals():
+    rng = np.random.default_rng(5)
+    days = pd.date_range("2024-07-01", periods=35)
+    rows = pd.DataFrame({"campaign_id": 1, "analysis": "a", "metric": "views", "date": days,
+                         "value": 100 + np.cumsum(rng.normal(0, 5, 35)), "is_post": np.arange(35) >= 21, "gap": 0})
+    near, far = im.impact_group(rows), im.impact_group(rows.assign(gap=7))
+    var_w = near.sigma_level[0] ** 2
+    assert var_w > 0
+    steps = np.arange(1, 15)
+    assert (far.cum_sd**2 - near.cum_sd**2).to_numpy() == pytest.approx(7 * var_w * steps**2)
+    assert far.predicted.equals(near.predicted)
+
+
+def test_period_without_feed_rows_is_kept(spark):
+    start = dt.date(2024, 7, 1)
+    daily = spark.createDataFrame([(start, *[1.0] * 7)], "date date, " + ", ".join(f"{m} double" for m in im.DAILY_METRICS))
+    campaigns = spark.createDataFrame([(1, start, start)], "campaign_id long, start_date date, end_date date")
+    got = {(r.period, r.days, r.mean_value) for r in im.period_metrics(daily, im.campaign_periods(campaigns)).collect()}
+    assert got == {("pre", 0, None), ("campaign", 1, 1.0), ("after", 0, None)}
