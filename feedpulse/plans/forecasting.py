@@ -1,37 +1,35 @@
-"""Forecast jobs on the hourly feed series: preparation, splits, baselines, DLT fits, scores.
+"""Forecast jobs on the hourly feed series: preparation, splits, baselines, damped trends, scores.
 
-The series is built by Spark from the whole feed log (one row per hour, gap-free). Baselines
-are pure DataFrame joins on hour positions. Model fits fan out over ``(model, split)`` groups
-with ``applyInPandas``; each group holds one hourly series, bounded by the time span.
+The series is built from the whole feed log (one row per hour, gap-free). Baselines are joins on
+hour positions; damped-trend models are fitted from sums over the hours of each split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import dlt
+from feedpulse.operators import damped_trend as dt
 from feedpulse.operators import forecast as fc
 from feedpulse.operators.metrics import hourly_activity
-from feedpulse.session import materialize, ship_package
+from feedpulse.session import materialize
 from feedpulse.sources.readers import read_feed
 
 CUTOFF = "2024-08-12 00:00:00"
 MIN_TRAIN, STEP, HORIZON = 336, 24, 720
-ALL_MODELS = list(dlt.MODELS)
 
 
 def hourly_series(spark: SparkSession, data_dir: str, materialized: bool = True) -> DataFrame:
     """Gap-free hourly ``(hour_time, pos, actions, users)`` over the whole feed log.
 
-    The series (one row per hour) is written once to the checkpoint folder by default: every
-    split, model and score then starts from that short scan instead of re-planning the log
-    aggregation in each branch.
+    Hourly counts are written once to the checkpoint folder, so the log is read once for both the
+    first and last hour and the counts. By default the filled series is written too: every split,
+    model and score then starts from that short scan.
     """
-    series = fc.fill_hourly(hourly_activity(read_feed(spark, data_dir)), ["actions", "users"])
+    counts = materialize(hourly_activity(read_feed(spark, data_dir)), "forecast")
+    series = fc.fill_hourly(counts, ["actions", "users"])
     return materialize(series, "forecast") if materialized else series
 
 
@@ -100,140 +98,108 @@ def baseline_backtest_ranking(
     return fc.rank_models(scores).select("model", "splits", "smape", "rmsse", "rank")
 
 
-# -- DLT fits -----------------------------------------------------------------------------------
+# -- Damped local trend --------------------------------------------------------------------------
 
 
-def _fit_frames(
-    series: DataFrame, models: Sequence[str], splits: DataFrame, draws: int = 0, seed: int = 0
-) -> DataFrame:
-    """Fit every (model, split) group in parallel and return its forecast rows."""
-    ship_package(series.sparkSession)
-    rows = (
-        splits.select(
-            "split_id",
-            "train_hours",
-            F.explode(F.sequence(F.lit(0), F.col("train_hours") + F.col("test_hours") - 1)).alias("pos"),
-        )
-        .join(series, "pos")
-        .withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
-        .select(
-            "model",
-            "split_id",
-            "hour_time",
-            F.col("actions").cast("double").alias("y"),
-            F.col("users").cast("double").alias("x"),
-            (F.col("pos") < F.col("train_hours")).alias("is_train"),
-        )
-    )
-
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        return dlt.fit_group(pdf, 24, draws, seed)
-
-    return rows.groupBy("model", "split_id").applyInPandas(fit_one, dlt.FORECAST_COLUMNS)
+def _holdout(spark: SparkSession, data_dir: str, models: Sequence[str], cutoff: str) -> DataFrame:
+    series = hourly_series(spark, data_dir)
+    split = _cutoff_split(spark, series, cutoff)
+    return dt.forecast(series, split, dt.fit(series, split, models))
 
 
-def _holdout_fits(spark: SparkSession, data_dir: str, models: Sequence[str], cutoff: str, draws: int = 0,
-                  seed: int = 20240812) -> DataFrame:
-    series = hourly_series(spark, data_dir)
-    return _fit_frames(series, models, _cutoff_split(spark, series, cutoff), draws, seed)
+def _past_forecasts(spark: SparkSession, series: DataFrame, hours: int, horizon: int, model: str) -> DataFrame:
+    """Forecasts from every day of the first ``hours`` hours, as far as those hours reach."""
+    starts = range(MIN_TRAIN, hours, STEP)
+    splits = spark.createDataFrame(
+        [(i, start, min(horizon, hours - start)) for i, start in enumerate(starts)],
+        "split_id int, train_hours int, test_hours int",
+    )
+    return dt.forecast(series, splits, dt.fit(series, splits, [model]))
 
 
 def dlt_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """DLT with 24-hour seasonality fitted before the cutoff; predictions for the hours after it."""
-    return _holdout_fits(spark, data_dir, ["dlt"], cutoff).select("model", "hour_time", "y", "prediction")
+    """Damped local trend with 24-hour seasonality fitted before the cutoff; predictions for the hours after it."""
+    return _holdout(spark, data_dir, ["dlt"], cutoff).select("model", "hour_time", "y", "prediction")
 
 
 def dlt_regression(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """DLT with hourly users as regressor: plain, and sign-constrained with a N(0.6, 0.1) prior."""
-    return _holdout_fits(spark, data_dir, ["dlt_users", "dlt_users_prior"], cutoff).select(
+    """The same with hourly users as regressor: plain, and never negative with a N(0.6, 0.1) prior."""
+    return _holdout(spark, data_dir, ["dlt_users", "dlt_users_prior"], cutoff).select(
         "model", "hour_time", "y", "prediction", "beta"
     )
 
 
 def dlt_penalized(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """DLT regression on users with tuned ridge or lasso shrinkage of the coefficient."""
-    return _holdout_fits(spark, data_dir, ["dlt_users_ridge", "dlt_users_lasso"], cutoff).select(
+    """Regression on users with ridge or lasso shrinkage tuned to the data."""
+    return _holdout(spark, data_dir, ["dlt_users_ridge", "dlt_users_lasso"], cutoff).select(
         "model", "hour_time", "y", "prediction", "beta"
     )
 
 
 def activity_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """All five DLT variants fitted before the cutoff, with holdout predictions."""
-    return _holdout_fits(spark, data_dir, ALL_MODELS, cutoff).select(
+    """All five models fitted before the cutoff, with holdout predictions."""
+    return _holdout(spark, data_dir, dt.MODELS, cutoff).select(
         "model", "hour_time", "y", "prediction", "beta", "sigma"
     )
 
 
-def forecast_intervals(
-    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model: str = "dlt", draws: int = 1000, seed: int = 20240812
-) -> DataFrame:
-    """5th and 95th percentile bands per forecast hour from residual-bootstrap draws."""
-    return _holdout_fits(spark, data_dir, [model], cutoff, draws, seed).select(
+def forecast_intervals(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model: str = "dlt") -> DataFrame:
+    """5th and 95th percentile bands per forecast hour, from the errors of daily forecasts before the cutoff."""
+    series = hourly_series(spark, data_dir)
+    split = _cutoff_split(spark, series, cutoff)
+    train, test = split.select("train_hours", "test_hours").first()
+    predictions = dt.forecast(series, split, dt.fit(series, split, [model]))
+    return dt.with_bands(predictions, _past_forecasts(spark, series, train, test, model)).select(
         "model", "hour_time", "y", "prediction", "lower", "upper"
     )
 
 
 def model_bic(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Information criterion and fitted parameters of each of the five models."""
-    fits = _holdout_fits(spark, data_dir, ALL_MODELS, cutoff)
-    return fits.groupBy("model").agg(
-        F.first("bic").alias("bic"),
-        F.first("sigma").alias("sigma"),
-        F.first("beta").alias("beta"),
-        F.first("rho_level").alias("rho_level"),
-        F.first("rho_trend").alias("rho_trend"),
-        F.first("rho_season").alias("rho_season"),
-        F.first("theta").alias("theta"),
-    )
+    series = hourly_series(spark, data_dir)
+    return dt.fit(series, _cutoff_split(spark, series, cutoff)).select("model", "bic", "sigma", "beta", "slope")
 
 
 def forecast_backtest(
     spark: SparkSession,
     data_dir: str,
-    cutoff: str = CUTOFF,
     shortlist: int = 3,
     min_train: int = MIN_TRAIN,
     step: int = STEP,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Refit the ``shortlist`` models with the lowest BIC on every expanding split; pooled scores."""
-    bic = model_bic(spark, data_dir, cutoff).orderBy("bic").limit(shortlist)
-    chosen = [r.model for r in bic.collect()]
+    """Refit the ``shortlist`` models with the lowest BIC on every expanding split; pooled scores.
+
+    The models are chosen on the hours that train the first split, which no split tests.
+    """
     series = hourly_series(spark, data_dir)
     splits = fc.split_table(spark, fc.expanding_splits(_series_length(series), min_train, step, horizon))
-    fits = _fit_frames(series, chosen, splits)
-    preds = fits.select("model", "split_id", "y", F.col("prediction").alias("yhat"))
+    first = dt.fit(series, splits.where("split_id = 0"))
+    chosen = [r.model for r in first.orderBy("bic", "model").limit(shortlist).collect()]
+    preds = dt.forecast(series, splits, dt.fit(series, splits, chosen)).withColumnRenamed("prediction", "yhat")
     scores = fc.score_forecasts(preds, fc.train_stats(series, splits, "actions"))
     return fc.rank_models(scores).select("model", "splits", "n_test", "smape", "rmsse", "wmape", "mape", "mse", "mae", "rank")
 
 
-def activity_forecast_next_month(
-    spark: SparkSession, data_dir: str, model: str = "dlt", days: int = 30, draws: int = 1000, seed: int = 20240826
-) -> DataFrame:
+def activity_forecast_next_month(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Hourly actions for the ``days`` days after the log ends, with 5-95% bands.
 
-    Uses a model without the users regressor, since future users are unknown.
+    Uses the model without users, since future users are unknown.
     """
-    if dlt.MODELS[model].regression != "none":
-        raise ValueError("forecasting beyond the data needs a model without future regressors")
     series = hourly_series(spark, data_dir)
-    horizon = days * 24
-    last = series.agg(F.max("pos").alias("_n"), F.max("hour_time").alias("_last"))
-    future = last.select(
-        F.explode(F.sequence(F.col("_n") + 1, F.col("_n") + horizon)).alias("pos"),
-        "_n",
-        "_last",
-    ).select(
-        "pos",
-        (F.col("_last") + F.make_dt_interval(F.lit(0), F.col("pos") - F.col("_n"))).alias("hour_time"),
+    hours, horizon = _series_length(series), days * 24
+    last = series.agg(F.max("hour_time").alias("_last"))
+    future = last.select("_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead")).select(
+        (F.col("_last") + F.make_dt_interval(F.lit(0), F.col("_ahead"))).alias("hour_time"),
+        (F.col("_ahead") + (hours - 1)).alias("pos"),
         F.lit(None).cast("long").alias("actions"),
         F.lit(None).cast("long").alias("users"),
     )
-    extended = series.unionByName(future)
-    n = _series_length(series)
-    split = spark.createDataFrame([(0, n, horizon)], "split_id int, train_hours int, test_hours int")
-    fits = _fit_frames(extended, [model], split, draws, seed)
-    return fits.select("model", "hour_time", "prediction", "lower", "upper")
+    split = fc.split_table(spark, [(0, hours, horizon)])
+    predictions = dt.forecast(future, split, dt.fit(series, split, ["dlt"]))
+    return dt.with_bands(predictions, _past_forecasts(spark, series, hours, horizon, "dlt")).select(
+        "model", "hour_time", "prediction", "lower", "upper"
+    )
 
 
 # Reference SQL (DuckDB dialect) for the tests.
