@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -43,58 +42,82 @@ class PairRanks(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.single = np.array([ranks[bytes((byte,))] for byte in range(256)])
+        #: Ranks of all pairs of bytes, by ``256 * first + second``.
+        self.double = np.array([ranks.get(bytes(divmod(pair, 256)), -1) for pair in range(1 << 16)])
 
     def __missing__(self, pair: int) -> int:
         self[pair] = rank = self.ranks.get(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF], -1)
         return rank
 
 
+def index_pairs(text: np.ndarray, ends: np.ndarray, pairs: PairRanks) -> tuple[list[int], dict[int, list[int]]]:
+    """The merge rank of each byte with its successor in the word, and where each rank stands."""
+    merge = np.full(len(text), -1)
+    merge[:-1] = pairs.double[text[:-1] * 256 + text[1:]]
+    merge[ends - 1] = -1
+    places = np.flatnonzero(merge >= 0)
+    places = places[np.argsort(merge[places], kind="stable")]
+    found, starts = np.unique(merge[places], return_index=True)
+    groups = np.split(places, starts[1:])
+    return merge.tolist(), {rank: group.tolist() for rank, group in zip(found.tolist(), groups)}
+
+
 def replay_merges(words: Iterable[bytes], pairs: PairRanks) -> list[list[int]]:
     """Token ids of each word: all merges in rank order, left to right, over all words at once."""
     words = list(words)
-    single = [pairs.ranks[bytes((byte,))] for byte in range(256)]
-    ids = [single[byte] for word in words for byte in word]
-    after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-    starts, end = [], 0
-    for word in words:
-        starts.append(end)
-        end += len(word)
-        if word:
-            before[starts[-1]] = after[end - 1] = -1
-    index: dict[int, list[int]] = defaultdict(list)
-    for left, right in enumerate(after):
-        if right >= 0 and (rank := pairs[ids[left] << 32 | ids[right]]) >= 0:
-            index[rank].append(left)
+    text = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    if not len(text):
+        return [[] for _ in words]
+    lengths = np.array([len(word) for word in words])
+    ends = np.cumsum(lengths)
+    filled = lengths > 0
+    after, before = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1)
+    after[ends[filled] - 1] = before[(ends - lengths)[filled]] = -1
+    ids, after, before = pairs.single[text].tolist(), after.tolist(), before.tolist()
+    merge, index = index_pairs(text, ends[filled], pairs)
     waiting = list(index)
     heapify(waiting)
     while waiting:
         current = heappop(waiting)
         places = sorted(index.pop(current))
         for done, left in enumerate(places, 1):
-            right = after[left]
-            if right < 0 or ids[left] < 0 or pairs[ids[left] << 32 | ids[right]] != current:
+            if merge[left] != current:
                 continue
-            ids[left], ids[right] = current, -1
+            right, lowest = after[left], current
+            ids[left], merge[right] = current, -1
             after[left] = following = after[right]
-            previous, lowest = before[left], current
             if following >= 0:
                 before[following] = left
-            for first, second in ((previous, left), (left, following)):
-                if first >= 0 and second >= 0 and (rank := pairs[ids[first] << 32 | ids[second]]) >= 0:
+                merge[left] = rank = pairs[current << 32 | ids[following]]
+                if rank >= 0:
+                    if rank not in index:
+                        heappush(waiting, rank)
+                        index[rank] = []
+                    index[rank].append(left)
+                    lowest = min(lowest, rank)
+            else:
+                merge[left] = -1
+            previous = before[left]
+            if previous >= 0:
+                merge[previous] = rank = pairs[ids[previous] << 32 | current]
+                if rank >= 0:
                     if rank not in index:
                         heappush(waiting, rank)
-                    index[rank].append(first)
+                        index[rank] = []
+                    index[rank].append(previous)
                     lowest = min(lowest, rank)
             if lowest < current and places[done:]:
                 # An earlier merge has become possible: it goes first, the rest of this one waits.
                 if current not in index:
                     heappush(waiting, current)
+                    index[current] = []
                 index[current].extend(places[done:])
                 break
     encoded = []
-    for word, at in zip(words, starts):
+    for at, length in zip((ends - lengths).tolist(), lengths.tolist()):
         found = []
-        while word and at >= 0:
+        while length and at >= 0:
             found.append(ids[at])
             at = after[at]
         encoded.append(found)
