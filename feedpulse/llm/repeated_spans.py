@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,11 +209,17 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
         F.collect_list("start").alias("starts"), F.collect_list("words").alias("words")
     )
 
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda text: compress((text or "").encode()))
+
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+    def cut(packed: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
         rows = []
-        for text, begin, length in zip(texts, starts, lengths):
-            words = (text or "").encode().split()
+        for text, begin, length in zip(packed, starts, lengths):
+            words = unpack(text).split()
             kept = words
             if begin is not None:
                 change = np.zeros(len(words) + 1, np.int64)
@@ -222,8 +229,9 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    keyed = docs.select("doc_id", "text", F.struct("doc_id", text_hash()).alias("document"))
-    joined = keyed.join(spans, "document", "left").select("doc_id", cut("text", "starts", "words").alias("cut"))
+    # Texts meet their spans in a shuffle; packed, they take two thirds of the space there.
+    keyed = docs.select("doc_id", pack("text").alias("packed"), F.struct("doc_id", text_hash()).alias("document"))
+    joined = keyed.join(spans, "document", "left").select("doc_id", cut("packed", "starts", "words").alias("cut"))
     return joined.select("doc_id", "cut.*")
 
 
