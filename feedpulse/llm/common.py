@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.session import checkpoint_root, ship_package, table_path
+from feedpulse.session import checkpoint_root, delete_at_exit, ship_package, table_path
 
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,7 +28,6 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
-        self._folder(self.root)[0].deleteOnExit(self._folder(self.root)[1])
 
     def _folder(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -38,6 +37,7 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.parquet(path)
+        delete_at_exit(self.spark, self.root)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
