@@ -85,6 +85,27 @@ def score_history(series: DataFrame, a: float = 4.0, window: int = 3, keys: Sequ
     return scored.withColumn("is_alert", is_outside(F.col("value"), F.col("low"), F.col("up")))
 
 
+def alert_multipliers(series: DataFrame, a: float = 4.0, window: int = 3, keys: Sequence[str] = ("metric",)) -> DataFrame:
+    """Score every bucket and give the smallest band ``multiplier`` at which it raises no alert.
+
+    The multiplier is null where the quartiles are equal or missing. Differences of the size of
+    rounding errors count as none.
+    """
+
+    def above(x: Column, y: Column) -> Column:
+        return F.when(F.abs(x - y) <= F.greatest(F.abs(x), F.abs(y)) * 1e-12, 0.0).otherwise(x - y)
+
+    value, q25, q75 = F.col("value"), F.col("q25"), F.col("q75")
+    iqr = above(q75, q25)
+    excess = F.greatest(F.lit(0.0), above(q25, value), above(value, q75))
+    alert = (above(value, F.col("up")) > 0) | (above(F.col("low"), value) > 0)
+    return score_history(series, a, window, keys).select(
+        *keys, "ts", "value", "low", "up",
+        F.coalesce(alert, F.lit(False)).alias("is_alert"),
+        F.when(value.isNotNull() & (iqr > 0), excess / iqr).alias("multiplier"),
+    )
+
+
 def is_outside(value: Column, low: Column, up: Column) -> Column:
     """True when ``value`` is strictly outside ``[low, up]``; false when any of them is null."""
     return F.coalesce((value < low) | (value > up), F.lit(False))

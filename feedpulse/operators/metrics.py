@@ -224,14 +224,20 @@ def approx_daily_metrics(feed: DataFrame, lg_k: int = 16) -> DataFrame:
 
 
 def histogram(
-    values: DataFrame, value: str, by: Sequence[str], bins: int = 50, range_by: Sequence[str] = ()
+    values: DataFrame,
+    value: str,
+    by: Sequence[str],
+    bins: int = 50,
+    range_by: Sequence[str] = (),
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Counts in ``bins`` equal-width bins of ``value``, empty bins included.
 
     Bins are shared by all ``by`` groups with the same ``range_by`` key (all groups when
     ``range_by`` is empty). The bin of the maximum is capped at ``bins - 1``; when all values of
     a range are equal they fall in bin 0. Ranges come from one small aggregate (one row per
-    ``range_by`` key): scalar subqueries without keys, a broadcast join with them.
+    ``range_by`` key): scalar subqueries without keys, a broadcast join with them. ``groups`` lists
+    the ``by`` keys to return even if they have no values; it goes without ``range_by``.
     """
     vals = values.where(F.col(value).isNotNull())
     range_by = list(range_by)
@@ -253,6 +259,8 @@ def histogram(
         .agg(F.count(F.lit(1)).alias("users"))
     )
     grid = vals.select(*keys, *(["_lo", "_width"] if range_by else [])).distinct()
+    if groups is not None:
+        grid = groups.select(*keys).distinct()
     grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return grid.join(binned, [*keys, "bin"], "left").select(
         *keys,

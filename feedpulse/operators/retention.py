@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, in_days, ratio, week_start
@@ -98,6 +98,57 @@ def cohort_retention(
     )
 
 
+def _age_band(age: Column) -> Column:
+    bands = F.when(age < 18, "under 18").when(age < 25, "18-24").when(age < 35, "25-34").when(age < 45, "35-44")
+    return bands.when(age < 55, "45-54").when(age >= 55, "55+")
+
+
+def retention_by_segment(
+    feed: DataFrame, as_of, lookback_days: int, cohort_range: tuple, days: tuple[int, int] = (1, 7)
+) -> DataFrame:
+    """Retention cells ``(source, os, age_band, start_dt, days)``, those with nobody retained included.
+
+    Members, cohort days and retained users are those of ``cohort_retention``. A member's ``os`` and ``age`` are the
+    first ones logged for that source on the cohort day, the smallest of several at the same
+    time; users without one form a segment of their own.
+    """
+    rows = feed.where(in_days(F.col("time"), lookback_start(as_of, lookback_days), as_of))
+
+    def earliest(column: str) -> Column:
+        return F.min(F.when(F.col(column).isNotNull(), F.struct("time", column)))[column].alias(column)
+
+    by_day = rows.groupBy("user_id", "source", F.to_date("time").alias("day")).agg(earliest("os"), earliest("age"))
+    # One row per user; the lists are bounded by the days read and the number of sources.
+    users = (
+        by_day.groupBy("user_id", "source")
+        .agg(F.min(F.struct("day", "os", "age")).alias("start"), F.collect_list("day").alias("active"))
+        .groupBy("user_id")
+        .agg(
+            F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "start"))).alias("members"),
+            F.array_distinct(F.flatten(F.collect_list("active"))).alias("active"),
+        )
+    )
+    members = users.select("active", F.explode("members").alias("m")).select("active", "m.source", "m.start.*")
+    lo, hi = (F.lit(as_date(x)) for x in cohort_range)
+    span = range(days[0], days[1] + 1)
+    cohorts = (
+        members.where(F.col("day").between(lo, hi))
+        .groupBy("source", "os", _age_band(F.col("age")).alias("age_band"), F.col("day").alias("start_dt"))
+        .agg(
+            F.count(F.lit(1)).alias("cohort_size"),
+            F.array(*[
+                F.struct(F.lit(n).alias("days"), F.count_if(F.array_contains("active", F.date_add("day", n))).alias("retained_users"))
+                for n in span
+            ]).alias("cells"),
+        )
+    )
+    cells = cohorts.select("source", "os", "age_band", "start_dt", "cohort_size", F.inline("cells"))
+    return cells.where(F.date_add("start_dt", F.col("days")) <= F.lit(as_date(as_of))).select(
+        "source", "os", "age_band", "start_dt", "days", "cohort_size", "retained_users",
+        ratio(F.col("retained_users"), F.col("cohort_size")).alias("retention_rate"),
+    )
+
+
 def weighted_retention(cells: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:
     """Cell rates averaged with cohort-size weights, as a whole percent rounded half to even."""
     return cells.groupBy(*by).agg(

@@ -75,16 +75,22 @@ def anomaly_history(spark: SparkSession, data_dir: str, a: float = 4.0, window:
     return an.score_history(series, a, window).select("metric", "ts", "value", "low", "up", "is_alert")
 
 
+def anomaly_history_hourly(spark: SparkSession, data_dir: str, a: float = 4.0, window: int = 3) -> DataFrame:
+    """Score every hour of the whole log, with the band multiplier at which each alert would stop."""
+    hourly = an.interval_metrics(read_feed(spark, data_dir), read_messages(spark, data_dir), width="1 hour")
+    return an.alert_multipliers(an.to_long(hourly), a, window)
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
-def _interval_sql(where: str) -> str:
+def _interval_sql(where: str, width: str = "15 MINUTE") -> str:
     return f"""
 WITH f AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS feed_users,
+    SELECT time_bucket(INTERVAL {width}, time) AS ts, count(DISTINCT user_id) AS feed_users,
            count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
     FROM feed_actions WHERE {where} GROUP BY 1
 ), m AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS message_users,
+    SELECT time_bucket(INTERVAL {width}, time) AS ts, count(DISTINCT user_id) AS message_users,
            count(*) AS messages
     FROM message_actions WHERE {where} GROUP BY 1
 )
@@ -100,9 +106,9 @@ _SLICE_WHERE = "time >= TIMESTAMP '2024-07-22 00:00:00' AND time < TIMESTAMP '20
 INTERVAL_METRICS_SQL = _interval_sql(_SLICE_WHERE)
 
 
-def _long_sql(where: str) -> str:
+def _long_sql(where: str, width: str = "15 MINUTE") -> str:
     return f"""
-WITH i AS ({_interval_sql(where)})
+WITH i AS ({_interval_sql(where, width)})
 SELECT 'feed_users' AS metric, ts, CAST(feed_users AS DOUBLE) AS value FROM i
 UNION ALL SELECT 'views', ts, CAST(views AS DOUBLE) FROM i
 UNION ALL SELECT 'likes', ts, CAST(likes AS DOUBLE) FROM i
@@ -151,3 +157,19 @@ SELECT metric, ts, value, previous_value, q25, q75, low, up, is_alert,
        CASE WHEN previous_value = 0 THEN NULL ELSE abs(1 - value / previous_value) END AS deviation
 FROM ({_history_sql(_SLICE_WHERE)}) WHERE rn = 1
 """
+
+ANOMALY_HISTORY_HOURLY_SQL = f"""
+WITH s AS ({_long_sql('TRUE', '1 HOUR')}), q AS (
+    SELECT *, quantile_cont(value, 0.25) OVER w AS q25, quantile_cont(value, 0.75) OVER w AS q75
+    FROM s WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+), d AS (
+    SELECT *, CASE WHEN q75 - q25 > 1e-12 * q75 THEN q75 - q25 ELSE 0 END AS iqr,
+           CASE WHEN abs(value - q25) > 1e-12 * greatest(value, q25) THEN q25 - value ELSE 0 END AS under,
+           CASE WHEN abs(value - q75) > 1e-12 * greatest(value, q75) THEN value - q75 ELSE 0 END AS over_
+    FROM q
+)
+SELECT metric, ts, value, q25 - 4 * (q75 - q25) AS low, q75 + 4 * (q75 - q25) AS up,
+       coalesce(greatest(under, over_) - 4 * iqr > 1e-12 * value, FALSE) AS is_alert,
+       CASE WHEN iqr > 0 AND value IS NOT NULL THEN greatest(0, under, over_) / iqr END AS multiplier
+FROM d
+"""

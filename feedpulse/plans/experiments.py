@@ -67,31 +67,43 @@ def _ctr_obs(spark: SparkSession, data_dir: str, experiment_id: int) -> DataFram
     return ex.observations(load_units(spark, data_dir, [experiment_id]), "ctr")
 
 
+def _with_empty(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int], tests: DataFrame) -> DataFrame:
+    """Test results of the given experiments, with a row of zero counts for one without any units."""
+    wanted = read_experiments(spark, data_dir).where(F.col("experiment_id").isin(list(experiment_ids)))
+    rows = wanted.select("experiment_id").distinct().join(F.broadcast(tests), "experiment_id", "left")
+    return rows.fillna(0, ["n_test", "n_control"])
+
+
 def welch_ttest(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Welch t-test of per-user ctr, test minus control."""
-    return hy.welch_ttest(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    tests = hy.welch_ttest(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    return _with_empty(spark, data_dir, [experiment_id], tests)
 
 
 def student_ttest(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Pooled-variance t-test of per-user ctr."""
-    return hy.student_ttest(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"]).select(
+    tests = hy.student_ttest(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    return _with_empty(spark, data_dir, [experiment_id], tests).select(
         "experiment_id", "n_test", "n_control", "statistic", "df", "p_value"
     )
 
 
 def levene_test(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Brown-Forsythe test of equal ctr variance between arms."""
-    return hy.levene_test(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    tests = hy.levene_test(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    return _with_empty(spark, data_dir, [experiment_id], tests)
 
 
 def mann_whitney(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Mann-Whitney U of per-user ctr with a two-sided p-value."""
-    return hy.mann_whitney(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    tests = hy.mann_whitney(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    return _with_empty(spark, data_dir, [experiment_id], tests)
 
 
 def prob_superiority(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
     """Exact share of (test, control) user pairs with higher test ctr."""
-    return hy.prob_superiority(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    tests = hy.prob_superiority(_ctr_obs(spark, data_dir, experiment_id), ["experiment_id"])
+    return _with_empty(spark, data_dir, [experiment_id], tests)
 
 
 def prob_superiority_linearized(
@@ -102,9 +114,7 @@ def prob_superiority_linearized(
     obs = ex.scaled_linearized_likes(units)
     shares = hy.prob_superiority(obs, ["experiment_id"])
     known = obs.groupBy("experiment_id").agg(F.bool_and("has_ratio").alias("_known"))
-    wanted = read_experiments(spark, data_dir).where(F.col("experiment_id").isin(list(experiment_ids)))
-    rows = wanted.select("experiment_id").distinct().join(shares.join(known, "experiment_id"), "experiment_id", "left")
-    return rows.fillna(0, ["n_test", "n_control"]).select(
+    return _with_empty(spark, data_dir, experiment_ids, shares.join(known, "experiment_id")).select(
         "experiment_id", "n_test", "n_control", F.when(F.col("_known"), F.col("share")).alias("share")
     )
 
@@ -322,7 +332,8 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_histogram(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, bins: int = 50) -> DataFrame:
     """Per-user ctr of both arms on equal-width bins shared by the arms."""
     units = load_units(spark, data_dir, [experiment_id], materialize=True)
-    return histogram(units.select("exp_group", "ctr"), "ctr", ["exp_group"], bins)
+    arms = ex.experiment_arms(read_experiments(spark, data_dir).where(F.col("experiment_id") == experiment_id))
+    return histogram(units.select("exp_group", "ctr"), "ctr", ["exp_group"], bins, groups=arms)
 
 
 def linearized_likes_histogram(

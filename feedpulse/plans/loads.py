@@ -73,14 +73,14 @@ def log_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = None
     """
     root = target_dir or job_folder(spark, "landed_logs", data_dir)
     counts = []
-    for log, name, reader, schema in (
-        ("feed", "feed_actions", read_feed, FEED_SCHEMA),
-        ("messages", "message_actions", read_messages, MESSAGE_SCHEMA),
+    for log, name, source, schema in (
+        ("feed", "feed_actions", read_feed(spark, data_dir), FEED_SCHEMA),
+        ("messages", "message_actions", read_messages(spark, data_dir), MESSAGE_SCHEMA),
     ):
         path = f"{root}/{name}"
         landed_schema = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
         ensure_table(spark, path, landed_schema, ["event_date"])
-        rows = reader(spark, data_dir).withColumn("event_date", F.to_date("time"))
+        rows = source.withColumn("event_date", F.to_date("time"))
         # The writer sorts each task's rows by date, so no shuffle is needed to land them.
         overwrite_partitions(rows, path, ["event_date"])
         touched = rows.select("event_date").distinct()

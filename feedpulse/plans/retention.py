@@ -44,6 +44,13 @@ def retention_ads_vs_organic(
     return r.weighted_retention(cells)
 
 
+def retention_by_segment(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF, cohorts: tuple = COHORTS, lookback_days: int = 30
+) -> DataFrame:
+    """Day 1 to 7 retention cells by acquisition source, operating system and age band."""
+    return r.retention_by_segment(read_feed(spark, data_dir), as_of, lookback_days, cohorts)
+
+
 def weekly_lifecycle(spark: SparkSession, data_dir: str, as_of: str = LIFECYCLE_AS_OF) -> DataFrame:
     """Weekly new, retained and (negative) gone users."""
     return r.weekly_lifecycle(read_feed(spark, data_dir), as_of)
@@ -163,3 +170,25 @@ SELECT user_id, list(week_dt ORDER BY week_dt) AS weeks, min(week_dt) AS first_w
        CAST(count(*) AS INTEGER) AS n_weeks, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_weeks
 FROM g GROUP BY user_id
 """
+
+RETENTION_BY_SEGMENT_SQL = f"""
+WITH c AS ({_COHORTS_SQL}), first_day AS (
+    SELECT c.user_id, c.source, start_dt,
+           (SELECT os FROM feed_actions f WHERE f.user_id = c.user_id AND f.source = c.source
+            AND CAST(time AS DATE) = start_dt AND os IS NOT NULL ORDER BY time, os LIMIT 1) AS os,
+           (SELECT age FROM feed_actions f WHERE f.user_id = c.user_id AND f.source = c.source
+            AND CAST(time AS DATE) = start_dt AND age IS NOT NULL ORDER BY time, age LIMIT 1) AS age
+    FROM c WHERE start_dt BETWEEN DATE '2024-07-08' AND DATE '2024-07-14'
+), a AS (
+    SELECT DISTINCT user_id, CAST(time AS DATE) AS day FROM feed_actions
+), m AS (
+    SELECT f.*, CAST(d AS INTEGER) AS days, a.user_id IS NOT NULL AS kept,
+           CASE WHEN age < 18 THEN 'under 18' WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34'
+                WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54' WHEN age >= 55 THEN '55+' END AS age_band
+    FROM first_day f CROSS JOIN range(1, 8) t(d)
+    LEFT JOIN a ON a.user_id = f.user_id AND a.day = f.start_dt + CAST(d AS INTEGER)
+)
+SELECT source, os, age_band, start_dt, days, count(*) AS cohort_size, count_if(kept) AS retained_users,
+       count_if(kept) / count(*) AS retention_rate
+FROM m GROUP BY source, os, age_band, start_dt, days
+"""

@@ -53,16 +53,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have ``path``, a folder that this application has just written, removed when it ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage the way ``checkpoint`` does, computing the frame only once: later steps plan
     from a short scan, and a lost executor re-reads the written files instead of recomputing
-    from the raw logs. Each call writes a new folder.
+    from the raw logs. Each call writes a new folder, which is removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/feedpulse-{job}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -7,7 +7,12 @@ readers return lazy DataFrames, so filters and column selections reach the scan.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.session import table_path
@@ -35,9 +40,42 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
         )
 
 
+def file_schemas(files: DataFrame) -> DataFrame:
+    """Distinct schemas, as JSON, of the Parquet files behind ``files``, each with one file that has it.
+
+    Tasks read the footers; no column of the data is read.
+    """
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs, parquet
+        from pyspark.sql.pandas.types import from_arrow_schema
+
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            found = []
+            for path in paths:
+                store, name = fs.FileSystem.from_uri(path)
+                schema = parquet.read_schema(name, filesystem=store)
+                found.append(from_arrow_schema(schema, prefer_timestamp_ntz=True).json())
+            yield pa.record_batch([pa.array(paths, pa.string()), pa.array(found, pa.string())], ["path", "schema"])
+
+    paths = files.select(F.col("_metadata.file_path").alias("path")).distinct()
+    return paths.mapInArrow(footers, "path string, schema string").groupBy("schema").agg(F.min("path").alias("path"))
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return bool(status) and len(status) == 1 and status[0].isFile()
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` under ``schema`` after checking the file footer agrees with it."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    """Read Parquet at ``path`` under ``schema`` after checking that every file's footer agrees with it."""
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, path)
+    if not _is_file(spark, path):
+        for row in file_schemas(found).collect():  # one row per distinct schema
+            check_schema(T.StructType.fromJson(json.loads(row["schema"])), schema, row["path"])
     return spark.read.schema(schema).parquet(path)
 
 

@@ -207,9 +207,9 @@ def stream_daily_load(
     """Keep the dimension table current from both logs read as streams.
 
     Each micro-batch lands its raw rows (partitioned by date and batch id, replaced on replay),
-    then recomputes every date it touched from its own rows and the rows earlier batches landed
-    for that date, and replaces those date partitions of the dimension table. Distinct partner counts are not additive across
-    batches, hence the recompute of whole dates rather than an incremental merge.
+    then recomputes every date it touched from all rows landed for that date, and replaces those date
+    partitions of the dimension table. Distinct partner counts are not additive across batches, hence
+    the recompute of whole dates rather than an incremental merge.
     """
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
     checkpoint, out = stream_paths(spark, "stream_daily_load", feed_src, msg_src)
@@ -234,22 +234,20 @@ def stream_daily_load(
         batch = batch.withColumn("event_date", F.to_date("time")).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        touched = batch.select("event_date").distinct()
-        current = {}
+        landed = []
         for log, path, cols, schema in (
             ("feed", landed_feed, feed_cols, feed_landed_schema),
             ("messages", landed_msgs, msg_cols, msg_landed_schema),
         ):
             part = batch.where(F.col("log") == log).select(*cols, "event_date", "batch_id")
             overwrite_partitions(part, path, ["event_date", "batch_id"])
-            # Rows of the touched dates: this batch's own plus those earlier batches landed.
-            earlier = (
-                read_table(spark, path, schema)
-                .where(F.col("batch_id") < batch_id)
-                .join(F.broadcast(touched), "event_date", "left_semi")
-            )
-            current[log] = part.select(*cols).unionByName(earlier.select(*cols))
-        overwrite_partitions(dimension_rows(current["feed"], current["messages"]), table, ["event_date"])
+            landed.append(read_table(spark, path, schema).where(F.col("batch_id") <= batch_id))
+        # All else reads what has landed. Dates are few: the table is partitioned by them.
+        own = [rows.where(F.col("batch_id") == batch_id).select("event_date") for rows in landed]
+        touched = F.broadcast(own[0].union(own[1]).distinct())
+        feed, messages = (rows.join(touched, "event_date", "left_semi") for rows in landed)
+        rows = dimension_rows(feed.select(*feed_cols), messages.select(*msg_cols))
+        overwrite_partitions(rows, table, ["event_date"])
 
     run_until_caught_up(both.writeStream.foreachBatch(batch_writer(handle)), f"{checkpoint}/load")
     return read_table(spark, table, DIMENSION_SCHEMA).select(*DIMENSION_COLUMNS)

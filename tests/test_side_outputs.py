@@ -86,6 +86,19 @@ def test_readers_reject_changed_files(spark):
         read_feed(spark, folder)
 
 
+def test_one_deviating_file_in_a_folder_is_refused(spark, sample_dir):
+    folder = tempfile.mkdtemp(prefix="mixedlog-")
+    log = f"{folder}/feed_actions.parquet"
+    feed = read_feed(spark, sample_dir)
+    feed.limit(50).repartition(2).write.parquet(log)
+    assert read_feed(spark, folder).count() == 50
+    feed.drop("source").limit(50).write.mode("append").parquet(log)
+    target = f"{folder}/landed"
+    with pytest.raises(SchemaMismatchError, match="missing=\\['source'\\]"):
+        loads.log_ingest(spark, folder, target)
+    assert not os.path.exists(target)
+
+
 def test_tsv_exports_read_under_declared_schema(spark):
     from feedpulse.sources.readers import read_tsv
     from feedpulse.sources.schemas import MESSAGE_SCHEMA
