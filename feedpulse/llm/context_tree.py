@@ -3,7 +3,8 @@
 A text is its lower-case words, joined by single spaces, and an end. A byte is eight binary decisions.
 Each is estimated after every context of 0 to ``DEPTH`` preceding bytes by the Krichevsky-Trofimov rule,
 and a node of the tree weighs its own estimate against the joint one of its longer contexts by how
-well each codes the whole training corpus.
+well each codes the whole training corpus. Every context that occurs has its nodes; they are rows of a
+table, which grows with the corpus, and are weighted level by level.
 
 The scores stand beside those of a plain word-frequency model. For these, words are counted per block
 of documents, so that a word reaches its counter once per block however often it occurs; the counter adds
@@ -12,7 +13,10 @@ the blocks up and sends the total back to the blocks that hold the word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,8 @@ from pyspark.sql import functions as F
 from feedpulse.llm.common import Scratch, read_table, text_slices
 
 DEPTH = 5
-#: A context gets nodes of its own if at least one in this many bytes of the corpus stands after it.
-#: So no level of the tree has more contexts than this, whatever the size of the corpus.
-LEVEL_CONTEXTS = 1 << 18
-#: Bytes of text per block of documents, and per piece whose bytes are scored together.
+#: Bytes of text per block of documents, and per piece whose bytes are scored together. A block asks
+#: for the score of each distinct gram once.
 BLOCK_BYTES, PIECE_BYTES = 1 << 23, 1 << 21
 #: A text ends with this byte; no word can hold it.
 END = b"\n"
@@ -48,122 +50,89 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], text[inside]
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: Column) -> Column:
     """Stirling's series, after moving small arguments up by eight."""
-    shift = np.log(np.prod([x + i for i in range(8)], axis=0))
+    shift = F.log(reduce(mul, [x + i for i in range(8)]))
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-def log_estimate(counts: np.ndarray) -> np.ndarray:
-    """Log probability that the Krichevsky-Trofimov rule gives to ``counts`` (nodes, 2) of zeros and ones."""
-    return log_gamma(counts + 0.5).sum(axis=1) - log_gamma(counts.sum(axis=1) + 1.0) - np.log(np.pi)
-
-
-def bit_nodes(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each gram the node that decides a bit of its last byte (context and higher bits), and the bit."""
-    byte = grams & np.uint64(0xFF)
-    node = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
-    return (grams & ~np.uint64(0xFF)) | node, (byte >> np.uint64(7 - bit)) & np.uint64(1)
-
-
-class ContextTree:
-    """``levels[d]`` holds the nodes with contexts of ``d`` bytes and their weighted chance of a one."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels = levels
-
-    @classmethod
-    def fit(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From the grams of each level and their counts."""
-        tree = []
-        for grams, counts in levels:
-            parts = [bit_nodes(grams, bit) for bit in range(8)]
-            keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            ones = np.concatenate([p[1] for p in parts]).astype(bool)
-            weights = np.tile(counts.astype(np.float64), 8)
-            tree.append((keys, np.stack([np.bincount(place, weights * ~ones, len(keys)), np.bincount(place, weights * ones, len(keys))], axis=1)))
-        parents, below = [], None
-        shares: list[np.ndarray] = [np.zeros(0)] * len(tree)
-        for depth in range(len(tree) - 1, -1, -1):
-            keys, counts = tree[depth]
-            own = log_estimate(counts)
-            if below is None:
-                weighted, shares[depth] = own, np.ones(len(keys))
-            else:
-                parent, child_counts, child_weighted = below
-                # Contexts too rare for a node of their own count together as one more.
-                rest = counts - np.stack([np.bincount(parent, child_counts[:, b], len(keys)) for b in (0, 1)], axis=1)
-                longer = np.bincount(parent, child_weighted, len(keys)) + log_estimate(np.maximum(rest, 0))
-                weighted = np.logaddexp(own, longer) - np.log(2)
-                shares[depth] = np.exp(own - np.log(2) - weighted)
-            if depth:
-                mask = np.uint64((1 << (8 * depth)) - 1)
-                parent = np.searchsorted(tree[depth - 1][0], keys & mask)
-                parents.append(parent)
-                below = parent, counts, weighted
-        parents.reverse()
-        mixed, open_share, chances = np.zeros(0), np.zeros(0), []
-        for depth, (keys, counts) in enumerate(tree):
-            own = (counts[:, 1] + 0.5) / (counts.sum(axis=1) + 1)
-            before, left = (mixed[parents[depth - 1]], open_share[parents[depth - 1]]) if depth else (0.0, 1.0)
-            chances.append((keys, (before + left * own).astype(np.float32)))
-            mixed, open_share = before + left * shares[depth] * own, left * (1 - shares[depth])
-        return cls(chances)
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each gram after its longest known context."""
-        grams, place = np.unique(grams, return_inverse=True)
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            node, ones = bit_nodes(grams, bit)
-            chance, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
-            for depth in range(len(self.levels) - 1, -1, -1):
-                keys, values = self.levels[depth]
-                wanted = node[open_] & np.uint64((1 << (8 * (depth + 1))) - 1)
-                at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-                known = keys[at] == wanted if len(keys) else np.zeros(len(open_), bool)
-                chance[open_[known]] = values[at[known]]
-                open_ = open_[~known]
-            chance = np.clip(chance, 1e-9, 1 - 1e-9)
-            total += np.log10(np.where(ones == 1, chance, 1 - chance))
-        return total[place]
-
-    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability of each text, and the bytes that it codes."""
-        grams, text = text_grams(texts)
-        return np.bincount(text, self.log10(grams), len(texts)), np.bincount(text, minlength=len(texts))
-
-
-def fit_context_tree(docs: DataFrame, scratch: Scratch) -> ContextTree:
-    """Count every byte of ``docs (text)`` after every context, and weigh the tree.
-
-    Tasks add up equal grams before they send them on. The trainer gets the counts of contexts that are
-    common enough for a node, a number that does not grow with the corpus; rarer ones still count in
-    their shorter contexts.
-    """
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
+
+
+def log_estimate(zeros: Column, ones: Column) -> Column:
+    """Log probability that the Krichevsky-Trofimov rule gives to so many zeros and ones."""
+    some = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    return F.when(zeros + ones > 0, some).otherwise(0.0)
+
+
+def decisions(grams: DataFrame) -> DataFrame:
+    """The eight decisions of each gram's last byte: the node (context and higher bits) and the bit."""
+    return grams.withColumn("bit", F.explode(F.array(*map(F.lit, range(8))))).withColumns({
+        "node": F.expr("(gram & ~255L) | shiftleft(1L, bit) | shiftright(gram & 255L, 8 - bit)"),
+        "one": F.expr("shiftright(gram & 255L, 7 - bit) & 1L"),
+    })
+
+
+def shorter(node: str, depth: int) -> Column:
+    """The node of the same decision after only the last ``depth`` bytes of the context."""
+    return F.col(node).bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1))
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in (piece for whole in rows for piece in text_slices(whole, 0, PIECE_BYTES)):
-            more, times = np.unique(text_grams(batch.column(0).to_pylist())[0], return_counts=True)
-            grams, place = np.unique(np.concatenate((grams, more)), return_inverse=True)
-            counts = np.bincount(place, np.concatenate((counts, times)), len(grams)).astype(np.int64)
-        for at in range(0, len(grams), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            yield pa.record_batch([pa.array(grams[part].view(np.int64)), pa.array(counts[part])], ["gram", "n"])
-
-    grams = docs.select("text").mapInArrow(batches, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = scratch.save(grams, "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
+
+def score_grams(grams: DataFrame, scratch: Scratch) -> DataFrame:
+    """Weigh the tree of distinct ``grams (gram, n)`` and return ``gram, score``.
+
+    ``n`` is how often training holds the gram. ``score`` is the log10 probability of its last byte. Grams with an ``n`` of 0
+    do not change the tree; each of their decisions has the chance after the longest context known for it.
+    """
+    steps = decisions(grams)
+    nodes = steps.groupBy("node").agg(
+        F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"), F.lit(0.0).alias("longer")
+    )
     levels = []
-    for depth in range(DEPTH + 1):
-        short = F.col("gram").bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1))
-        level = grams.groupBy(short.alias("gram")).agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
-        common = level.groupBy("context").agg(F.sum("n").alias("seen")).where(F.col("seen") * LEVEL_CONTEXTS >= total)
-        rows = level.join(common, "context", "left_semi").select("gram", "n").toArrow()
-        levels.append((np.asarray(rows["gram"]).astype(np.uint64), np.asarray(rows["n"]).astype(np.int64)))
-    return ContextTree.fit(levels)
+    for depth in range(DEPTH, -1, -1):
+        nodes = nodes.withColumn("own", log_estimate(F.col("zeros"), F.col("ones")))
+        own, longer = F.col("own") - math.log(2), F.col("longer") - math.log(2)
+        both = F.greatest(own, longer) + F.log1p(F.exp(-F.abs(own - longer)))
+        nodes = nodes.withColumn("weighted", F.col("own") if depth == DEPTH else both)
+        nodes = nodes.withColumn("share", F.lit(1.0) if depth == DEPTH else F.exp(own - F.col("weighted")))
+        nodes = scratch.save(nodes.select("node", "zeros", "ones", "weighted", "share"), f"level-{depth}")
+        levels.append(nodes)
+        nodes = nodes.groupBy(shorter("node", depth - 1).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer")
+        )
+    # From the root on, a node's chance mixes the estimates after all its shorter contexts and its own.
+    above = None
+    for depth, level in enumerate(reversed(levels)):
+        if above is None:
+            level = level.withColumns({"mixed": F.lit(0.0), "open": F.lit(1.0), "before": F.lit(0.5)})
+        else:
+            above = above.select(F.col("node").alias("up"), "mixed", "open", F.col("chance").alias("before"))
+            level = level.withColumn("up", shorter("node", depth - 1)).join(above, "up")
+        seen = F.col("zeros") + F.col("ones")
+        own = F.col("open") * (F.col("ones") + 0.5) / (seen + 1)
+        above = level.select(
+            "node", F.when(seen > 0, F.col("mixed") + own).otherwise(F.col("before")).alias("chance"),
+            (F.col("mixed") + F.col("share") * own).alias("mixed"), (F.col("open") * (1 - F.col("share"))).alias("open"),
+        )
+    chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("chance")))
+    scored = steps.join(above.select("node", chance.alias("chance")), "node")
+    return scored.groupBy("gram").agg(F.sum(F.log10(F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance")))).alias("score"))
+
+
+def coded_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of some texts, the number of each byte's gram among them, and the text it is in."""
+    grams, text = text_grams(texts.to_pylist())
+    coded = pa.array(grams.view(np.int64)).dictionary_encode()
+    return np.asarray(coded.dictionary), np.asarray(coded.indices), text
+
+
+def count_grams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams of a block in order, and how often its training texts hold each."""
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for piece in (p for batch in block.to_batches() for p in text_slices(batch, 1, PIECE_BYTES)):
+        more, codes, text = coded_grams(piece.column(1))
+        times = np.bincount(codes, ~np.asarray(piece.column(2))[text], len(more))
+        grams, place = np.unique(np.concatenate((grams, more)), return_inverse=True)
+        counts = np.bincount(place, np.concatenate((counts, times)), len(grams)).astype(np.int64)
+    return grams, counts
 
 
 def block_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -180,14 +149,22 @@ def block_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarra
     return words, codes, text
 
 
-def count_words(block: pa.Table) -> pa.Table:
-    """How often the training texts of a block hold each word of any of its texts."""
+def count_block(block: pa.Table) -> pa.Table:
+    """How often the training texts of a block hold each word and each gram of any of its texts."""
     words, codes, text = block_words(block["text"])
     learned = ~np.asarray(block["held_out"])
     counts = np.bincount(codes, learned[text], len(words)).astype(np.int64)
-    numbers = pa.array(np.arange(len(words), dtype=np.int32))
-    return pa.table([block["block"][:1].take(pa.array(np.zeros(len(words), np.int64))), numbers, words.cast(pa.string()), pa.array(counts)],
-                    ["block", "code", "word", "n"])
+    grams, times = count_grams(block)
+    size = len(words) + len(grams)
+    numbers = pa.array(np.arange(size, dtype=np.int32), mask=np.arange(size) >= len(words))
+    return pa.table(
+        [
+            block["block"][:1].take(pa.array(np.zeros(size, np.int64))), numbers,
+            pa.chunked_array([words.cast(pa.string()), pa.nulls(len(grams), pa.string())]),
+            pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(grams)]), pa.array(np.concatenate((counts, times))),
+        ],
+        ["block", "code", "word", "gram", "n"],
+    )
 
 
 def total_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,18 +191,25 @@ def score_texts(docs: DataFrame, held_out: Column, scratch: Scratch) -> DataFram
     each; other columns are ignored; an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    tree = docs.sparkSession.sparkContext.broadcast(fit_context_tree(docs.where("not held_out"), scratch).levels)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)))
-    words = blocked.groupBy("block").applyInArrow(count_words, "block long, code int, word string, n long")
+    counts = blocked.groupBy("block").applyInArrow(count_block, "block long, code int, word string, gram long, n long")
+    counts = scratch.save(counts, "counts")
+    words = counts.where("word is not null").select("block", "code", "word", "n")
     totals = words.repartition("word").mapInArrow(total_words, "block long, code int, seen long, new boolean")
-
-    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
-        model, scores, sizes = ContextTree(tree.value), [], []
+    asked = counts.where("gram is not null").select("block", "gram", "n")
+    grams = scratch.save(asked.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    known = asked.select("block", "gram").join(scratch.save(score_grams(grams, scratch), "gram-scores"), "gram")
+    answers = totals.unionByName(known, allowMissingColumns=True)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        totals, known = answers.filter(pc.is_valid(answers["code"])), answers.filter(pc.is_valid(answers["gram"]))
+        known, scores, sizes = known.select(["gram", "score"]).sort_by("gram"), [], []
+        grams, logs = np.asarray(known["gram"]), np.asarray(known["score"])
         for piece in (p for batch in block.to_batches() for p in text_slices(batch, 1, PIECE_BYTES)):
-            some, lengths = model.score(piece.column(1).to_pylist())
-            scores.append(some)
-            sizes.append(lengths)
+            some, codes, text = coded_grams(piece.column(1))
+            scores.append(np.bincount(text, logs[np.searchsorted(grams, some)][codes], len(piece)))
+            sizes.append(np.bincount(text, minlength=len(piece)))
         words, codes, text = block_words(block["text"])
         seen = np.zeros(len(words), np.int64)
         seen[np.asarray(totals["code"])] = np.asarray(totals["seen"])
@@ -240,7 +224,7 @@ def score_texts(docs: DataFrame, held_out: Column, scratch: Scratch) -> DataFram
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, words long, known long, logs double, score double, bytes long, new long"
-    scored = scratch.save(blocked.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, schema), "scores")
+    scored = scratch.save(blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema), "scores")
     ends, tokens, distinct = scored.agg(
         F.count_if(~F.col("held_out")), F.sum(F.when(~F.col("held_out"), F.col("words") + 1)), F.sum("new")
     ).first()

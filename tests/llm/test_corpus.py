@@ -1,8 +1,10 @@
 """Corpus operators against brute force on small made-up texts, with nulls, blanks, ties and repeats."""
 
+import math
 import os
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -153,12 +155,71 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert score[9000] >= 0.5 > score[9001] == score[9002]
 
 
+def tree_chances(texts):
+    """Chance of a one at a node by context-tree weighting over every context, straight from its definition."""
+    grams, counts, size = Counter(), Counter(), context_tree.DEPTH
+    for text in texts:
+        data = bytes(size) + " ".join(text.lower().split()).encode() + b"\n"
+        grams.update(data[at - size : at + 1] for at in range(size, len(data)))
+    for gram, n in grams.items():
+        bits = f"{gram[-1]:08b}"
+        for d in range(size + 1):
+            for i in range(8):
+                counts[gram[size - d : -1], bits[:i], bits[i]] += n
+    below = {}
+    for context, path, _ in counts:
+        if context:
+            below.setdefault((context[1:], path), set()).add(context)
+
+    def own(context, path):
+        a, b = counts[context, path, "0"], counts[context, path, "1"]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi), (b + 0.5) / (a + b + 1)
+
+    @cache
+    def weighted(context, path):
+        if len(context) == context_tree.DEPTH:
+            return own(context, path)[0]
+        pair = own(context, path)[0], sum(weighted(c, path) for c in below[context, path])
+        return max(pair) + math.log1p(math.exp(-abs(pair[0] - pair[1]))) - math.log(2)
+
+    def chance(context, path):
+        mixed, left, found = 0.0, 1.0, 0.5
+        for d in range(context_tree.DEPTH + 1):
+            node = context[len(context) - d :], path
+            if not counts[(*node, "0")] + counts[(*node, "1")]:
+                break
+            log, one = own(*node)
+            found = mixed + left * one
+            share = math.exp(log - math.log(2) - weighted(*node)) if d < context_tree.DEPTH else 1
+            mixed, left = mixed + left * share * one, left * (1 - share)
+        return found
+
+    return chance
+
+
+def test_context_tree_keeps_every_context(spark):
+    # Made-up texts: "qzxj" stands once among 300,000 bytes and must still predict what follows it.
+    texts = ["the of and " * 9000, "qzxjk", "a b c " * 35000, "qzxjk", "qzxjv the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    chance = tree_chances(texts[:3])
+    for row in context_tree.score_texts(docs, docs["doc_id"] > 2, Scratch(spark, "t")).where("held_out").collect():
+        data, expected = bytes(context_tree.DEPTH) + texts[row.doc_id].encode() + b"\n", 0.0
+        for at in range(context_tree.DEPTH, len(data)):
+            bits = f"{data[at]:08b}"
+            for i in range(8):
+                one = chance(data[at - context_tree.DEPTH : at], bits[:i])
+                expected += math.log10(one if bits[i] == "1" else 1 - one)
+        assert row.score == pytest.approx(expected, abs=1e-4)
+
+
 def test_context_tree_is_a_distribution_and_beats_no_model(spark, sample):
     docs, rows = sample
-    tree = context_tree.fit_context_tree(docs, Scratch(spark, "t"))
-    after = context_tree.text_grams(["the of"])[0][3:4]
-    every = (after & ~context_tree.np.uint64(0xFF)) | context_tree.np.arange(256, dtype=context_tree.np.uint64)
-    assert (10 ** tree.log10(every)).sum() == pytest.approx(1)
+    grams = Counter(context_tree.text_grams([r[1] for r in rows])[0].tolist())
+    after = context_tree.text_grams(["the of"])[0].tolist()[3]
+    every = [after & ~0xFF | byte for byte in range(256)]
+    asked = spark.createDataFrame([(g, grams[g]) for g in {*grams, *every}], "gram long, n long")
+    scores = dict(context_tree.score_grams(asked, Scratch(spark, "t")).collect())
+    assert sum(10 ** scores[g] for g in every) == pytest.approx(1)
     found = context_tree.score_texts(docs, docs["doc_id"] % 7 == 2, Scratch(spark, "t")).collect()
     tokens = {r[0]: (r[1] or "").lower().split() + ["\n"] for r in rows}
     training = Counter(w for r in rows if r[0] % 7 != 2 for w in tokens[r[0]])
