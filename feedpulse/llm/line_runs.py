@@ -3,9 +3,10 @@
 Every line is a suffix of its document's sequence of line ids. Prefix doubling names what the first
 1, 2, 4, ... lines of a suffix are: the name of twice the length is the pair of the names of its two
 halves, and suffixes whose name occurs once drop out. Suffixes that share a name form an interval of
-common prefix. From each line on, the prefix that matters is the shortest one with enough words to
-count as a passage; intervals of at least that depth are repeated runs. Their first copy stays, and
-overlapping later copies join to the maximal run that goes.
+common prefix. The prefixes that matter are the shortest ones with enough words to count as a passage,
+both from each line on and up to each line: every line of a longer repeated run is in one of these
+that lies within the run. Their first copy stays, and overlapping later copies join to the maximal
+run that goes.
 """
 
 from __future__ import annotations
@@ -27,33 +28,39 @@ DOC = ["doc_id", "text_hash"]
 
 def corpus_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """One row per line that is not blank: its place among those, its id, and the lines it takes from
-    there to reach ``min_words`` words (null if the text ends before)."""
+    there to reach ``min_words`` words (null if the text ends before).
+
+    Passages of ``depth`` to ``longest`` lines start there: the shortest one, and those that are the shortest
+    up to their last line.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in rows for piece in text_slices(whole, 2)):
-            columns: list[list] = [[], [], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], [], []]
             for row, text in enumerate(batch.column(2).to_pylist()):
                 lines = [(n, line.split()) for n, line in enumerate((text or "").split("\n"))]
                 lines = [(n, words) for n, words in lines if words]
                 up_to = np.cumsum([0] + [len(words) for _, words in lines])
                 ends = np.searchsorted(up_to, up_to[:-1] + min_words)
+                stops = np.maximum(ends, np.append(ends[1:], len(up_to)) - 1)
                 joined = [" ".join(words).encode() for _, words in lines]
                 for column, values in zip(columns, (
                     [row] * len(lines), range(len(lines)), [n for n, _ in lines],
                     [int(e) - i if e < len(up_to) else None for i, e in enumerate(ends)],
+                    [int(e) - i if e < len(up_to) else None for i, e in enumerate(stops)],
                     [xxhash.xxh64_intdigest(line, 1) - (1 << 63) for line in joined],
                     [xxhash.xxh64_intdigest(line, 2) - (1 << 63) for line in joined],
                 )):
                     column.extend(values)
             document = batch.select([0, 1]).take(pa.array(columns[0], pa.int64()))
-            kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+            kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
             yield pa.record_batch(
                 [*document.columns, *(pa.array(c, k) for c, k in zip(columns[1:], kinds))],
-                ["doc_id", "text_hash", "place", "line", "depth", "name", "proof"],
+                ["doc_id", "text_hash", "place", "line", "depth", "longest", "name", "proof"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_hash long, place int, line int, depth int, name long, proof long"
+    schema = f"doc_id {kind}, text_hash long, place int, line int, depth int, longest int, name long, proof long"
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(batches, schema)
 
 
@@ -85,7 +92,9 @@ def repeated_runs(docs: DataFrame, scratch: Scratch, min_words: int = 10) -> Dat
     named = scratch.save(repeated(named.drop("line"), ["name", "proof"]).distinct(), "names-1")
     while True:
         # Prefixes between this length and its double are covered by two overlapping names.
-        due = named.where((F.col("depth") >= length) & (F.col("depth") < 2 * length))
+        due = named.where((F.col("longest") >= length) & (F.col("depth") < 2 * length)).withColumn(
+            "depth", F.explode(F.sequence(F.greatest("depth", F.lit(length)), F.least("longest", F.lit(2 * length - 1))))
+        )
         due = due if length == 1 else extended(due, named, f"depth - {length}")
         passages = due if passages is None else passages.union(due)
         if 2 * length > min_words:

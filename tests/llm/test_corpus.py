@@ -86,16 +86,12 @@ def kept_lines(rows, min_words):
         lines = [(n, line.split()) for n, line in enumerate(text.split("\n")) if line.split()]
         gone = set()
         for start in range(len(lines)):
-            words, end = 0, start
-            while end < len(lines) and words < min_words:
-                words += len(lines[end][1])
-                end += 1
-            if words < min_words:
-                break
-            run = tuple(" ".join(w) for _, w in lines[start:end])
-            if run in seen:
-                gone |= {n for n, _ in lines[start:end]}
-            seen[run] = True
+            for end in range(start + 1, len(lines) + 1):
+                if sum(len(w) for _, w in lines[start:end]) >= min_words:
+                    run = tuple(" ".join(w) for _, w in lines[start:end])
+                    if run in seen:
+                        gone |= {n for n, _ in lines[start:end]}
+                    seen[run] = True
         left = "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone)
         if not gone or left.split():
             out[doc_id] = left
@@ -110,6 +106,13 @@ def test_repeated_line_runs_equal_brute_force(spark, sample, min_words):
     assert {r.doc_id: r.text or "" for r in found.collect()} == kept_lines(rows, min_words)
 
 
+def test_short_lines_at_the_end_of_a_repeated_run_go_with_it(spark):
+    run = "one two three four five six seven eight nine ten eleven twelve\nand three more"
+    docs = spark.createDataFrame([(1, run), (2, run), (3, f"before\n{run}\nafter"), (4, "and three more")], "doc_id long, text string")
+    found = line_runs.drop_repeated_lines(docs, Scratch(spark, "t")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: run, 3: "before\nafter", 4: "and three more"}
+
+
 def test_repeated_spans_equal_brute_force(spark, sample):
     docs, rows = sample
     seen, expected = set(), {}
