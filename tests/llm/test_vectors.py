@@ -60,3 +60,16 @@ def test_audit_finds_exactly_the_damage(spark):
     assert found == {5: "altered", 17: "missing"} | {i: "missing" for i in range(200, 221)}
     empty = index.where("false")
     assert fixity.audit_replicas(empty, empty, Scratch(spark, "t")).collect() == []
+
+
+def test_audit_of_damaged_records_reports_no_moved_ones(spark):
+    rows = [(i, f"http://example.org/{i}", "x" * (i * 37 % 9000)) for i in [*range(400), 7, 7, 8]] + [(None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = pages.select("page_id", fixity.warc_record(pages["page_id"], pages["url"], pages["html"]).alias("record"))
+    # Deliberately corrupted: one record altered, one cut short, one lost, one added; all later ones move.
+    replica = records.where("page_id is null or page_id <> 2").selectExpr(
+        "page_id", "case page_id when 5 then concat('w', substring(record, 2)) when 3 then left(record, 50) else record end as record"
+    ).union(spark.createDataFrame([(1000, "new")], "page_id long, record string"))
+    sides = [fixity.archive_index(side, 3) for side in (records, replica)]
+    found = fixity.audit_replicas(*sides, Scratch(spark, "t")).collect()
+    assert sorted((r.page_id, r.status) for r in found) == [(2, "missing"), (3, "altered"), (5, "altered"), (1000, "added")]
