@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def free_names(df: DataFrame, many: int) -> list[str]:
+    """Column names that ``df`` does not have, whatever the case."""
+    taken = {name.lower() for name in df.columns}
+    return list(islice((name for name in map("work_{}".format, count()) if name not in taken), many))
+
+
 def text_slices(batch: pa.RecordBatch, column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a piece hold about ``size`` bytes."""
     sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
