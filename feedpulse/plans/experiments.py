@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.operators import adjustment as ad
 from feedpulse.operators import experiments as ex
 from feedpulse.operators import hypothesis as hy
 from feedpulse.operators.metrics import histogram
@@ -367,6 +368,19 @@ def experiment_mde(
     )
 
 
+def cuped_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's linearised likes, tested as they are and adjusted for each user's week before it."""
+    experiments = read_experiments(spark, data_dir)
+    feed = ad.within(read_feed(spark, data_dir), ad.span_with_days_before(experiments))
+    return ad.adjusted_test(load_units(spark, data_dir, materialize=True), ad.earlier_activity(feed, experiments), experiments)
+
+
+def split_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every experiment's split can be trusted: arm sizes, users in both arms, and CTR the week before."""
+    experiments = read_experiments(spark, data_dir)
+    return ad.split_health(ad.within(read_feed(spark, data_dir), ad.span_with_days_before(experiments)), experiments)
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 def _units_sql(ids: str) -> str:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.columns import in_days
 from feedpulse.operators import impact as im
+from feedpulse.operators.audience import audience_origin, campaign_days
 from feedpulse.operators.metrics import daily_metrics
+from feedpulse.plans.loads import first_day_load
 from feedpulse.session import materialize
 from feedpulse.sources.readers import read_campaigns, read_feed
 
@@ -68,8 +71,27 @@ def all_campaigns_impact(spark: SparkSession, data_dir: str, pre_days: int = 21,
     return im.impact_summary(impact)
 
 
+def campaign_audience_origin(spark: SparkSession, data_dir: str, before: int = 21, after: int = 14) -> DataFrame:
+    """Daily feed users around every ended campaign, by whether they first came before, during or after it."""
+    days = campaign_days(read_campaigns(spark, data_dir), before, after)
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    feed = read_feed(spark, data_dir)
+    feed = feed.limit(0) if first is None else feed.where(in_days(F.col("time"), first, last))
+    return audience_origin(feed, first_day_load(spark, data_dir), days)
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
+CAMPAIGN_AUDIENCE_ORIGIN_SQL = """
+WITH f AS (SELECT user_id, min(CAST(time AS DATE)) AS first_day FROM feed_actions GROUP BY ALL),
+a AS (SELECT user_id, CAST(time AS DATE) AS date, count(*) AS n FROM feed_actions GROUP BY ALL)
+SELECT campaign_id, date,
+       CASE WHEN first_day < start_date THEN 'before' WHEN first_day <= end_date THEN 'campaign' ELSE 'after' END AS origin,
+       count(*) AS users, count(*) FILTER (WHERE first_day = date) AS new_users, CAST(sum(n) AS BIGINT) AS actions
+FROM campaigns JOIN a ON date BETWEEN start_date - 21 AND end_date + 14 JOIN f USING (user_id)
+GROUP BY ALL
+"""
+
 CAMPAIGN_PERIOD_METRICS_SQL = """
 WITH d AS (
     SELECT CAST(time AS DATE) AS date,

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.columns import in_days
 from feedpulse.operators import metrics as m
+from feedpulse.operators.audience import first_days
 from feedpulse.session import job_folder
 from feedpulse.sources.readers import read_feed, read_messages
 from feedpulse.sources.schemas import DIMENSION_COUNTERS, DIMENSION_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
@@ -91,6 +93,30 @@ def log_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = None
     return counts[0].unionByName(counts[1])
 
 
+FIRST_DAY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("event_date", T.DateType())])
+
+
+def first_day_load(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Bring the table of users' first days up to date for the dates in ``[start, end]``; all when open.
+
+    A date's partition holds the users who were active on it and not known from earlier dates, so a nightly run
+    reads one day of the log. Dates may be loaded in any order and again: a user's first day is the earliest
+    one that they stand under. Returns ``(user_id, first_day)`` of all users known so far.
+    """
+    path = table_path or job_folder(spark, "user_first_days", data_dir)
+    ensure_table(spark, path, FIRST_DAY_SCHEMA, ["event_date"])
+    table = read_table(spark, path, FIRST_DAY_SCHEMA)
+    found = first_days(read_feed(spark, data_dir).where(in_days(F.col("time"), start, end)))
+    if start is not None:
+        found = found.join(table.where(F.col("event_date") < F.lit(start).cast("date")), "user_id", "left_anti")
+    # Sorted by date, a task writes few partitions, however many dates there are.
+    dated = found.select("user_id", F.col("first_day").alias("event_date")).repartitionByRange("event_date", "user_id")
+    overwrite_partitions(dated, path, ["event_date"])
+    return read_table(spark, path, FIRST_DAY_SCHEMA).groupBy("user_id").agg(F.min("event_date").alias("first_day"))
+
+
 def _dimension_sql(day_filter: str) -> str:
     """Reference SQL (DuckDB dialect) of the dimension rows for the dates passing ``day_filter``."""
     return f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date
 from feedpulse.operators import metrics as m
+from feedpulse.operators.audience import app_audience
 from feedpulse.operators.quality import log_quality
 from feedpulse.session import job_folder, materialize
 from feedpulse.sources.readers import read_feed, read_messages
@@ -88,6 +89,11 @@ def daily_kpi_report(
     return report
 
 
+def app_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users of feed, messenger or both, weekly and monthly audience, and how often monthly users come."""
+    return app_audience(read_feed(spark, data_dir), read_messages(spark, data_dir))
+
+
 def kpi_metric_series(
     spark: SparkSession, data_dir: str, start: str = "2024-07-22", end: str = "2024-07-28"
 ) -> DataFrame:
@@ -273,3 +279,22 @@ SELECT 'messages', CAST(time AS DATE), count(*),
        count(*) FILTER (WHERE age < 10 OR age > 100)
 FROM g GROUP BY 2
 """
+
+APP_AUDIENCE_REPORT_SQL = """
+WITH a AS (
+    SELECT DISTINCT user_id, CAST(time AS DATE) AS date, 'feed' AS log FROM feed_actions
+    UNION SELECT user_id, CAST(time AS DATE), 'messenger' FROM message_actions
+), u AS (
+    SELECT user_id, date, bool_or(log = 'feed') AS f, bool_or(log = 'messenger') AS m FROM a GROUP BY ALL
+), d AS (
+    SELECT date, count(*) FILTER (WHERE f AND NOT m) AS feed_only, count(*) FILTER (WHERE m AND NOT f) AS messenger_only,
+           count(*) FILTER (WHERE f AND m) AS feed_and_messenger, count(*) AS dau
+    FROM u GROUP BY ALL
+), r AS (
+    SELECT d.date, count(DISTINCT user_id) FILTER (WHERE u.date > d.date - 7) AS wau, count(DISTINCT user_id) AS mau
+    FROM d JOIN u ON u.date BETWEEN d.date - 27 AND d.date GROUP BY ALL
+), e AS (SELECT min(date) AS first FROM d)
+SELECT date, feed_only, messenger_only, feed_and_messenger, dau, CASE WHEN date - first >= 6 THEN wau END AS wau,
+       CASE WHEN date - first >= 27 THEN mau END AS mau, CASE WHEN date - first >= 27 THEN dau / mau END AS stickiness
+FROM d JOIN r USING (date) CROSS JOIN e
+"""

@@ -16,6 +16,7 @@ PLAN_MODULES = [
     "feedpulse.plans.alerts",
     "feedpulse.plans.forecasting",
     "feedpulse.plans.impact",
+    "feedpulse.streaming.lifecycle",
 ]
 
 
