@@ -5,7 +5,9 @@ maximum likelihood on the pre-period: ``y_t = level_t + e_t``, ``level_t = level
 It predicts a flat path at the last filtered level ``m`` with variance ``P + h var_w + var_e``
 ``h`` days after the pre-period. When ``g`` days lie between the two periods, the running total over
 ``k`` days has variance ``k^2 (P + g var_w) + var_w k (k + 1) (2k + 1) / 6 + k var_e``, since all days
-share the level's walk.
+share the level's walk. Days without a value are stepped over: the level drifts on, and they add to neither
+total. Over the days ``s`` that have one, the total's variance is
+``n^2 (P + g var_w) + var_w sum(min(i, j) for i, j in s) + n var_e``, which is the same when none is missing.
 
 Daily series are reduced by Spark (one row per day and metric); each (campaign, analysis,
 metric) series is fitted in ``applyInPandas``. Groups are tiny and independent, so the fits
@@ -25,7 +27,7 @@ DAILY_METRICS = ["likes", "views", "dau", "ctr", "actions_per_user", "viewed_pos
 
 IMPACT_COLUMNS = (
     "campaign_id long, analysis string, metric string, date date, day int, actual double, predicted double, "
-    "lower double, upper double, point_effect double, cum_actual double, cum_predicted double, "
+    "lower double, upper double, point_effect double, observed int, cum_actual double, cum_predicted double, "
     "cum_effect double, cum_lower double, cum_upper double, cum_sd double, sigma_level double, sigma_obs double"
 )
 
@@ -110,14 +112,15 @@ def local_level_mle(y: np.ndarray) -> tuple[float, float, float, float]:
     """Fit the local level model; returns (final level m, its variance P, var_w, var_e).
 
     The likelihood is concentrated over ``var_e``; the signal ratio ``q = var_w / var_e`` is
-    searched on a log grid and refined by golden-section search.
+    searched on a log grid and refined by golden-section search. ``y`` has one entry per day; on a day
+    without a value (NaN) the level drifts but nothing is learned about it.
     """
     y = np.asarray(y, dtype=float)
-    y = y[~np.isnan(y)]
-    n = len(y)
-    if n == 0:
+    known = np.flatnonzero(~np.isnan(y))
+    if len(known) == 0:
         return math.nan, math.nan, math.nan, math.nan
-    if n == 1:
+    y, n = y[known[0] :], len(y) - known[0]
+    if len(known) == 1:
         return float(y[0]), 0.0, 0.0, 0.0
 
     def filt(q: float):
@@ -126,6 +129,9 @@ def local_level_mle(y: np.ndarray) -> tuple[float, float, float, float]:
         v_sum, f_log, count = 0.0, 0.0, 0
         for t in range(1, n):
             p_pred = p + q
+            if math.isnan(y[t]):
+                p = p_pred
+                continue
             f = p_pred + 1.0
             v = y[t] - m
             v_sum += v * v / f
@@ -160,8 +166,9 @@ def local_level_mle(y: np.ndarray) -> tuple[float, float, float, float]:
 def impact_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Counterfactual and effects for one (campaign, analysis, metric) daily series.
 
-    Input columns: ``campaign_id, analysis, metric, date, value, is_post, gap``; ``gap`` counts the days
-    between the two periods, over which the level goes on drifting.
+    Input columns: ``campaign_id, analysis, metric, date, value, is_post, gap``, one row for every day of the
+    two periods, null where the day has no value; ``gap`` counts the days between them, over which the level
+    goes on drifting. ``observed`` counts the days with a value, which are those that the totals cover.
     """
     pdf = pdf.sort_values("date")
     pre = pdf[~pdf["is_post"]]
@@ -172,9 +179,12 @@ def impact_group(pdf: pd.DataFrame) -> pd.DataFrame:
     predicted = np.full(len(post), m)
     p += float(pdf["gap"].iloc[0]) * var_w
     sd_point = np.sqrt(p + k * var_w + var_e)
+    has_value = ~np.isnan(actual)
+    observed, steps = np.cumsum(has_value), np.where(has_value, k, 0.0)
     cum_actual = np.nancumsum(actual)
-    cum_pred = k * m
-    cum_sd = np.sqrt(k * k * p + var_w * k * (k + 1) * (2 * k + 1) / 6 + k * var_e)
+    cum_pred = observed * m
+    shared = np.cumsum(steps * has_value + 2 * has_value * (np.cumsum(steps) - steps))
+    cum_sd = np.sqrt(observed**2 * p + var_w * shared + observed * var_e)
     cum_effect = cum_actual - cum_pred
     return pd.DataFrame(
         {
@@ -188,6 +198,7 @@ def impact_group(pdf: pd.DataFrame) -> pd.DataFrame:
             "lower": predicted - Z95 * sd_point,
             "upper": predicted + Z95 * sd_point,
             "point_effect": actual - predicted,
+            "observed": observed,
             "cum_actual": cum_actual,
             "cum_predicted": cum_pred,
             "cum_effect": cum_effect,
@@ -205,31 +216,29 @@ def causal_impact(daily: DataFrame, windows: DataFrame, metrics=DAILY_METRICS) -
     from feedpulse.session import ship_package
 
     ship_package(daily.sparkSession)
-    rows = (
-        windows.select(
-            "campaign_id", "analysis", "pre_start", "post_start",
-            F.explode(F.sequence("pre_start", "post_end")).alias("date"),
-        )
-        .join(daily_long(daily, metrics), "date")
-        .withColumn("is_post", F.col("date") >= F.col("post_start"))
-    )
+    # A calendar of every window and metric, so that days missing from the log keep their place.
+    metric = F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric")
+    calendar = windows.select("*", F.explode(F.sequence("pre_start", "post_end")).alias("date")).select("*", metric)
+    is_post = F.col("date") >= F.col("post_start")
     # Days between the two periods (none for adjacent periods) belong to neither.
-    rows = rows.join(
-        windows.select("campaign_id", "analysis", "pre_end", (F.datediff("post_start", "pre_end") - 1).alias("gap")),
-        ["campaign_id", "analysis"],
-    ).where(F.col("is_post") | (F.col("date") <= F.col("pre_end")))
-    return rows.select("campaign_id", "analysis", "metric", "date", "value", "is_post", "gap").groupBy(
+    days = calendar.where(is_post | (F.col("date") <= F.col("pre_end"))).select(
+        "campaign_id", "analysis", "metric", "date", is_post.alias("is_post"), (F.datediff("post_start", "pre_end") - 1).alias("gap")
+    )
+    return days.join(daily_long(daily, metrics), ["date", "metric"], "left").groupBy(
         "campaign_id", "analysis", "metric"
     ).applyInPandas(impact_group, IMPACT_COLUMNS)
 
 
 def impact_summary(impact: DataFrame) -> DataFrame:
     """Per (campaign, analysis, metric): average and total actual vs predicted, absolute and
-    relative effect with 95% intervals, and the one-sided tail probability of the total effect."""
+    relative effect with 95% intervals, and the one-sided tail probability of the total effect.
+
+    ``days`` counts the days with a value; all else is null without any."""
+    totals = ["cum_actual", "cum_predicted", "cum_effect", "cum_sd"]
     last = impact.groupBy("campaign_id", "analysis", "metric").agg(
-        F.max_by(F.struct("day", "cum_actual", "cum_predicted", "cum_effect", "cum_sd"), "day").alias("s")
-    ).select("campaign_id", "analysis", "metric", "s.*")
-    n = F.col("day").cast("double")
+        F.max_by(F.struct("observed", *totals), "day").alias("s")
+    ).select("campaign_id", "analysis", "metric", "s.observed", *[F.when(F.col("s.observed") > 0, F.col(f"s.{c}")).alias(c) for c in totals])
+    n = F.col("observed").cast("double")
     z = F.when(F.col("cum_sd") > 0, F.abs(F.col("cum_effect")) / F.col("cum_sd"))
     tail = F.when(z.isNotNull(), F.lit(0.5) * F.try_reflect(
         F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), z / F.lit(math.sqrt(2))
@@ -238,7 +247,7 @@ def impact_summary(impact: DataFrame) -> DataFrame:
     rel_sd = F.when(F.col("cum_predicted") != 0, F.col("cum_sd") / F.abs(F.col("cum_predicted")))
     return last.select(
         "campaign_id", "analysis", "metric",
-        F.col("day").alias("days"),
+        F.col("observed").alias("days"),
         (F.col("cum_actual") / n).alias("avg_actual"),
         (F.col("cum_predicted") / n).alias("avg_predicted"),
         (F.col("cum_effect") / n).alias("avg_effect"),
