@@ -68,11 +68,28 @@ def _ctr_obs(spark: SparkSession, data_dir: str, experiment_id: int) -> DataFram
     return ex.observations(load_units(spark, data_dir, [experiment_id]), "ctr")
 
 
+def _wanted(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int] | None = None) -> DataFrame:
+    """The given experiments (all when ``None``) that the experiments table lists."""
+    experiments = read_experiments(spark, data_dir).select("experiment_id").distinct()
+    return experiments if experiment_ids is None else experiments.where(F.col("experiment_id").isin(list(experiment_ids)))
+
+
+def _every(rows: DataFrame, **values: Sequence[str]) -> DataFrame:
+    """``rows`` for every combination of the given values."""
+    for name, options in values.items():
+        rows = rows.withColumn(name, F.explode(F.array(*[F.lit(option) for option in options])))
+    return rows
+
+
+def _filled(wanted: DataFrame, tests: DataFrame) -> DataFrame:
+    """Test results for every wanted key, with zero counts where there was nothing to test."""
+    rows = wanted.join(F.broadcast(tests), wanted.columns, "left")
+    return rows.fillna(0, [c for c in ("n_test", "n_control") if c in rows.columns])
+
+
 def _with_empty(spark: SparkSession, data_dir: str, experiment_ids: Sequence[int], tests: DataFrame) -> DataFrame:
     """Test results of the given experiments, with a row of zero counts for one without any units."""
-    wanted = read_experiments(spark, data_dir).where(F.col("experiment_id").isin(list(experiment_ids)))
-    rows = wanted.select("experiment_id").distinct().join(F.broadcast(tests), "experiment_id", "left")
-    return rows.fillna(0, ["n_test", "n_control"])
+    return _filled(_wanted(spark, data_dir, experiment_ids), tests)
 
 
 def welch_ttest(spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT) -> DataFrame:
@@ -146,7 +163,8 @@ def smoothed_ctr_ttest(
 ) -> DataFrame:
     """Welch t-test of smoothed per-user ctr."""
     units = ex.smoothed_ctr(load_units(spark, data_dir, [experiment_id]), alpha)
-    return hy.welch_ttest(ex.observations(units, "smoothed_ctr"), ["experiment_id"]).select(
+    tests = hy.welch_ttest(ex.observations(units, "smoothed_ctr"), ["experiment_id"])
+    return _with_empty(spark, data_dir, [experiment_id], tests).select(
         "experiment_id", "n_test", "n_control", "statistic", "df", "p_value"
     )
 
@@ -179,7 +197,8 @@ def linearization_report(
     obs = _metric_obs(units, {"ctr": "ctr", "linearized_likes": "linearized"})
     tests = _materialized(hy.welch_ttest(obs, ["experiment_id", "metric"]))
     ctr_p = tests.where(F.col("metric") == "ctr").select("experiment_id", F.col("p_value").alias("_ctr_p"))
-    return tests.join(ctr_p, "experiment_id", "left").select(
+    wanted = _every(_wanted(spark, data_dir, experiment_ids), metric=["ctr", "linearized_likes"])
+    return _filled(wanted, tests).join(ctr_p, "experiment_id", "left").select(
         "experiment_id",
         "metric",
         "n_test",
@@ -212,14 +231,16 @@ def bucket_ctr_tests(spark: SparkSession, data_dir: str, experiment_id: int = AB
     mw = hy.mann_whitney(obs, ["metric"]).select(
         "metric", F.lit("mann_whitney").alias("test"), "n_test", "n_control", "statistic", "p_value"
     )
-    return welch.unionByName(mw)
+    wanted = _every(spark.range(1), metric=["bucket_ctr", "ctr9"], test=["welch", "mann_whitney"]).drop("id")
+    return _filled(wanted, welch.unionByName(mw))
 
 
 def poisson_bootstrap(
     spark: SparkSession, data_dir: str, experiment_id: int = AB_EXPERIMENT, replicates: int = 2000, seed: int = 20240701
 ) -> DataFrame:
     """Poisson bootstrap interval of the pooled-ctr difference."""
-    return ex.poisson_bootstrap(load_units(spark, data_dir, [experiment_id]), replicates, seed)
+    found = ex.poisson_bootstrap(load_units(spark, data_dir, [experiment_id]), replicates, seed)
+    return _with_empty(spark, data_dir, [experiment_id], found).fillna(0, ["replicates"])
 
 
 def _aa_pvalues(spark: SparkSession, data_dir: str, experiment_id: int, replicates: int, size: int, seed: int) -> DataFrame:
@@ -235,12 +256,17 @@ def aa_test(
     alpha: float = 0.05,
     seed: int = 20240624,
 ) -> DataFrame:
-    """Share of A/A subsample Welch tests with p <= alpha, and their mean p."""
+    """Share of A/A subsample Welch tests with p <= alpha, and their mean p.
+
+    Arms too small to draw from give samples of size 0, none of which is significant."""
     p = _aa_pvalues(spark, data_dir, experiment_id, replicates, size, seed)
-    return p.groupBy("experiment_id", "sample_size").agg(
+    found = p.groupBy("experiment_id", "sample_size").agg(
         F.count(F.lit(1)).alias("replicates"),
         F.avg(F.when(F.col("p_value") <= alpha, 1.0).otherwise(0.0)).alias("share_significant"),
         F.avg("p_value").alias("mean_p"),
+    )
+    return _with_empty(spark, data_dir, [experiment_id], found).fillna(
+        {"replicates": replicates, "sample_size": 0, "share_significant": 0.0}
     ).select("experiment_id", "replicates", "sample_size", "share_significant", "mean_p")
 
 
@@ -284,7 +310,8 @@ def ab_test_report(spark: SparkSession, data_dir: str, experiment_id: int = AB_E
     units = ex.smoothed_ctr(load_units(spark, data_dir, [experiment_id], materialize=True), 5.0)
     user_obs = _metric_obs(units, {"ctr": "ctr", "smoothed_ctr": "smoothed_ctr"})
     obs = _materialized(user_obs.unionByName(_bucket_obs(units, buckets)))
-    return _three_tests(obs, ["metric"]).select(
+    metrics, tests = ["ctr", "smoothed_ctr", "bucket_ctr", "ctr9"], ["welch", "mann_whitney", "levene"]
+    return _filled(_every(spark.range(1), metric=metrics, test=tests).drop("id"), _three_tests(obs, ["metric"])).select(
         "metric", "test", "n_test", "n_control", "statistic", "p_value",
         F.coalesce(F.col("direction"), F.lit("none")).alias("direction"),
     )
@@ -318,11 +345,12 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     lev_rows = lev.select(*by, F.lit("levene").alias("test"), none, "statistic", "p_value")
     mw_rows = hy.mann_whitney_from(stats, by).select(*by, F.lit("mann_whitney").alias("test"), none, "statistic", "p_value")
     direction = mom.select(*by, hy.direction(F.col("m_t"), F.col("m_c")).alias("direction"))
-    rows = lev_rows.unionByName(t_rows).unionByName(mw_rows)
+    wanted = _every(_wanted(spark, data_dir), metric=["ctr", "linearized_likes"], test=["levene", "t_test", "mann_whitney"])
+    rows = _filled(wanted, lev_rows.unionByName(t_rows).unionByName(mw_rows))
     return rows.join(direction, by, "left").select(
         *by,
         "test",
-        "t_variant",
+        F.when(F.col("test") == "t_test", F.coalesce("t_variant", F.lit("welch"))).alias("t_variant"),
         "statistic",
         "p_value",
         F.coalesce(F.col("p_value") < 0.05, F.lit(False)).alias("significant"),
