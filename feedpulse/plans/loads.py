@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from feedpulse.functions.columns import in_days
 from feedpulse.operators import metrics as m
 from feedpulse.operators.audience import first_days
-from feedpulse.session import job_folder
+from feedpulse.session import job_folder, materialize
+from feedpulse.sources.batches import date_files, merge_batches
 from feedpulse.sources.readers import read_feed, read_messages
 from feedpulse.sources.schemas import DIMENSION_COUNTERS, DIMENSION_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.sinks import ensure_table, overwrite_partitions, read_table
@@ -93,6 +94,21 @@ def log_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = None
     return counts[0].unionByName(counts[1])
 
 
+def log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the small files of both logs, landed by batches as ``folder/feed`` and ``folder/messages``.
+
+    Returns, per log and date, its rows and the files that readers open for it before and after.
+    """
+    reports = []
+    for log, schema in (("feed", FEED_SCHEMA), ("messages", MESSAGE_SCHEMA)):
+        path = f"{folder}/{log}"
+        before = materialize(date_files(spark, path, schema).select("event_date", F.col("files").alias("files_before")), "compaction")
+        merge_batches(spark, path, schema)
+        after = date_files(spark, path, schema).select(F.lit(log).alias("log"), "event_date", "rows", F.col("files").alias("files_after"))
+        reports.append(after.join(F.broadcast(before), "event_date").select("log", "event_date", "rows", "files_before", "files_after"))
+    return reports[0].union(reports[1])
+
+
 FIRST_DAY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("event_date", T.DateType())])
 
 

@@ -23,6 +23,7 @@ from feedpulse.functions.columns import count_likes, count_views, floor_minutes,
 from feedpulse.operators.anomaly import score_history, to_long
 from feedpulse.plans.loads import DIMENSION_COLUMNS, dimension_rows
 from feedpulse.session import table_path
+from feedpulse.sources.batches import append_batch, batch_dates, merge_batches, read_batches
 from feedpulse.sources.readers import stream_feed, stream_messages
 from feedpulse.sources.schemas import DIMENSION_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.sinks import ensure_table, overwrite_partitions, read_table
@@ -206,50 +207,37 @@ def stream_daily_load(
 ) -> DataFrame:
     """Keep the dimension table current from both logs read as streams.
 
-    Each micro-batch lands its raw rows (partitioned by date and batch id, replaced on replay),
-    then recomputes every date it touched from all rows landed for that date, and replaces those date
-    partitions of the dimension table. Distinct partner counts are not additive across batches, hence
-    the recompute of whole dates rather than an incremental merge.
+    Each micro-batch lands its raw rows (replaced on replay), then recomputes every date it touched from all rows
+    landed for that date, and replaces those date partitions of the dimension table. Distinct partner counts are
+    not additive across batches, hence the recompute of whole dates rather than an incremental merge. Once the
+    stream has caught up, the files of its batches are merged, so that a date never has more than one run's
+    small files to read again.
     """
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
     checkpoint, out = stream_paths(spark, "stream_daily_load", feed_src, msg_src)
-    landed_feed, landed_msgs, table = f"{out}/landed_feed", f"{out}/landed_messages", f"{out}/dimension_metrics"
-    feed_landed_schema = T.StructType(
-        [*FEED_SCHEMA.fields, T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())]
-    )
-    msg_landed_schema = T.StructType(
-        [*MESSAGE_SCHEMA.fields, T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())]
-    )
-    for path, schema in ((landed_feed, feed_landed_schema), (landed_msgs, msg_landed_schema)):
-        ensure_table(spark, path, schema, ["event_date", "batch_id"])
+    table = f"{out}/dimension_metrics"
+    logs = {"feed": (f"{out}/landed_feed", FEED_SCHEMA), "messages": (f"{out}/landed_messages", MESSAGE_SCHEMA)}
     ensure_table(spark, table, DIMENSION_SCHEMA, ["event_date"])
 
-    feed_cols = [f.name for f in FEED_SCHEMA.fields]
-    msg_cols = [f.name for f in MESSAGE_SCHEMA.fields]
     feed_s = stream_feed(spark, feed_src, max_files_per_trigger).withColumn("log", F.lit("feed"))
     msg_s = stream_messages(spark, msg_src, max_files_per_trigger).withColumn("log", F.lit("messages"))
     both = feed_s.unionByName(msg_s, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("event_date", F.to_date("time")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
-        landed = []
-        for log, path, cols, schema in (
-            ("feed", landed_feed, feed_cols, feed_landed_schema),
-            ("messages", landed_msgs, msg_cols, msg_landed_schema),
-        ):
-            part = batch.where(F.col("log") == log).select(*cols, "event_date", "batch_id")
-            overwrite_partitions(part, path, ["event_date", "batch_id"])
-            landed.append(read_table(spark, path, schema).where(F.col("batch_id") <= batch_id))
-        # All else reads what has landed. Dates are few: the table is partitioned by them.
-        own = [rows.where(F.col("batch_id") == batch_id).select("event_date") for rows in landed]
+        batch = batch.withColumn("event_date", F.to_date("time"))
+        for log, (path, schema) in logs.items():
+            append_batch(batch.where(F.col("log") == log).select(*schema.names, "event_date"), path, batch_id)
+        # All else reads what has landed. Dates are few: the tables are partitioned by them.
+        own = [batch_dates(spark, path, batch_id) for path, _ in logs.values()]
         touched = F.broadcast(own[0].union(own[1]).distinct())
-        feed, messages = (rows.join(touched, "event_date", "left_semi") for rows in landed)
-        rows = dimension_rows(feed.select(*feed_cols), messages.select(*msg_cols))
-        overwrite_partitions(rows, table, ["event_date"])
+        feed, messages = (
+            read_batches(spark, path, schema).join(touched, "event_date", "left_semi").select(*schema.names) for path, schema in logs.values()
+        )
+        overwrite_partitions(dimension_rows(feed, messages), table, ["event_date"])
 
     run_until_caught_up(both.writeStream.foreachBatch(batch_writer(handle)), f"{checkpoint}/load")
+    for path, schema in logs.values():
+        merge_batches(spark, path, schema)
     return read_table(spark, table, DIMENSION_SCHEMA).select(*DIMENSION_COLUMNS)
 
 
