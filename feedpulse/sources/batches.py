@@ -24,13 +24,20 @@ DATE, BATCH, VERSION = T.StructField("event_date", T.DateType()), T.StructField(
 STATE_SCHEMA = T.StructType([DATE, VERSION, BATCH])
 
 
+def _existing(spark: SparkSession, pattern: str) -> list:
+    """Status of the files and folders that match a pattern; none of them is opened or listed."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or [])
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add ``rows``, with their ``event_date``, as a batch; a batch that is written again replaces itself.
 
     Batch numbers rise. A batch up to the latest merged one must not be written again with other rows.
     """
     numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    ensure_table(rows.sparkSession, f"{path}/batches", numbered.schema, ["event_date", "batch_id"])
+    if not _existing(rows.sparkSession, f"{path}/batches"):
+        ensure_table(rows.sparkSession, f"{path}/batches", numbered.schema, ["event_date", "batch_id"])
     overwrite_partitions(numbered, f"{path}/batches", ["event_date", "batch_id"])
 
 
@@ -42,8 +49,7 @@ def batch_dates(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 
 def latest_version(spark: SparkSession, path: str) -> tuple[int, list]:
     """Number of the latest finished version (0 if none) and its rows, one per merged date."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/versions/*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    found = _existing(spark, f"{path}/versions/*/_SUCCESS")
     number = max((int(status.getPath().getParent().getName()) for status in found), default=0)
     return number, spark.read.schema(STATE_SCHEMA).parquet(f"{path}/versions/{number}").collect() if number else []
 
