@@ -1,7 +1,7 @@
 """Byte-level BPE: encode texts to token ids by a table of merge ranks, and decode them again.
 
 Texts are split into words by the vocabulary's split pattern, and each distinct word is encoded
-once for all its occurrences in a task. The words of a task are encoded together: an index from
+once for all its occurrences in a task; texts are then put together from numbered words by array operations. The words of a task are encoded together: an index from
 token pair to the positions where it stands gives, rank by rank, every place that a merge applies
 to, and a merge touches only its two neighbours. Nothing is shuffled.
 """
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+import re
+from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -25,10 +27,15 @@ from feedpulse.llm.common import read_table, text_slices
 #: Splits a text into the words that are encoded one by one; it covers every character.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of words that share one pair index, and words remembered between batches of a task.
-INDEX_BYTES = 1 << 19
+#: Bytes of text that are encoded together; their new words share one pair index.
+SLICE = 1 << 23
+
+#: Words and segments remembered between slices of a task.
 MEMORY_WORDS = 1 << 19
 
+#: Rank of pairs that do not merge.
+NEVER = (1 << 31) - 1
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token bytes to rank, from a file with one ``base64(token) rank`` per line."""
@@ -36,126 +43,157 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class PairRanks(dict):
-    """Rank of the merge of two tokens, keyed by both ids in one integer; -1 if they do not merge."""
+class Merges:
+    """Which pairs of tokens merge, and in which rank: every way to cut a token in two tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
-        self.single = np.array([ranks[bytes((byte,))] for byte in range(256)])
-        #: Ranks of all pairs of bytes, by ``256 * first + second``.
-        self.double = np.array([ranks.get(bytes(divmod(pair, 256)), -1) for pair in range(1 << 16)])
-
-    def __missing__(self, pair: int) -> int:
-        self[pair] = rank = self.ranks.get(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF], -1)
-        return rank
-
-
-def index_pairs(text: np.ndarray, ends: np.ndarray, pairs: PairRanks) -> tuple[list[int], dict[int, list[int]]]:
-    """The merge rank of each byte with its successor in the word, and where each rank stands."""
-    merge = np.full(len(text), -1)
-    merge[:-1] = pairs.double[text[:-1] * 256 + text[1:]]
-    merge[ends - 1] = -1
-    places = np.flatnonzero(merge >= 0)
-    places = places[np.argsort(merge[places], kind="stable")]
-    found, starts = np.unique(merge[places], return_index=True)
-    groups = np.split(places, starts[1:])
-    return merge.tolist(), {rank: group.tolist() for rank, group in zip(found.tolist(), groups)}
-
-
-def replay_merges(words: Iterable[bytes], pairs: PairRanks) -> list[list[int]]:
-    """Token ids of each word: all merges in rank order, left to right, over all words at once."""
-    words = list(words)
-    text = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
-    if not len(text):
-        return [[] for _ in words]
-    lengths = np.array([len(word) for word in words])
-    ends = np.cumsum(lengths)
-    filled = lengths > 0
-    after, before = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1)
-    after[ends[filled] - 1] = before[(ends - lengths)[filled]] = -1
-    ids, after, before = pairs.single[text].tolist(), after.tolist(), before.tolist()
-    merge, index = index_pairs(text, ends[filled], pairs)
+        found = [
+            (left << 32 | right, rank)
+            for token, rank in ranks.items() for cut in range(1, len(token))
+            if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
+        ]
+        table = np.array(sorted([*found, (np.iinfo(np.int64).max, NEVER)]), np.int64)
+        self.ranks, self.pairs, self.merged = ranks, table[:, 0].copy(), table[:, 1].copy()
+        self.bytes = np.array([ranks[bytes((byte,))] for byte in range(256)])
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, ``NEVER`` if it has none."""
+        pair = left << 32 | right
+        place = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[place] == pair, self.merged[place], NEVER)
+
+
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one word, by the first of the lowest merges again and again."""
+    parts = [word[i : i + 1] for i in range(len(word))]
+    while len(parts) > 1:
+        rank, at = min((ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == NEVER:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[part] for part in parts]
+
+
+def _by_rank(rank: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(rank, kind="stable")
+    rank, places = rank[order], places[order]
+    cuts = np.flatnonzero(rank[1:] != rank[:-1]) + 1
+    return zip(rank[np.concatenate(([0], cuts))].tolist(), np.split(places, cuts))
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
+    """Token ids of each word, as 32-bit numbers: all merges in rank order, over all words at once.
+
+    An index tells where each merge applies. Applying one touches only the tokens beside the merged pairs, and
+    the merges that these make possible go into the index.
+    """
+    if not words:
+        return []
+    # Words stand between separators, which merge with nothing.
+    text = np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8)
+    length = np.array([len(word) for word in words])
+    start = np.cumsum(length + 1) - length
+    between = np.append(0, start + length)
+    ids = merges.bytes[text]
+    ids[between] = NEVER
+    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    both = merges.of(*(np.repeat(merges.bytes, 256), np.tile(merges.bytes, 256)))
+    rank = np.append(both[text[:-1] * np.int64(256) + text[1:]], NEVER)
+    rank[between] = rank[between[1:] - 1] = NEVER
+    open_pairs, index, odd = np.flatnonzero(rank < NEVER), {}, [np.zeros(0, np.int64)]
+    if len(open_pairs):
+        index = {merge: [places] for merge, places in _by_rank(rank[open_pairs], open_pairs)}
     waiting = list(index)
     heapify(waiting)
     while waiting:
         current = heappop(waiting)
-        places = sorted(index.pop(current))
-        for done, left in enumerate(places, 1):
-            if merge[left] != current:
-                continue
-            right, lowest = after[left], current
-            ids[left], merge[right] = current, -1
-            after[left] = following = after[right]
-            if following >= 0:
-                before[following] = left
-                merge[left] = rank = pairs[current << 32 | ids[following]]
-                if rank >= 0:
-                    if rank not in index:
-                        heappush(waiting, rank)
-                        index[rank] = []
-                    index[rank].append(left)
-                    lowest = min(lowest, rank)
-            else:
-                merge[left] = -1
-            previous = before[left]
-            if previous >= 0:
-                merge[previous] = rank = pairs[ids[previous] << 32 | current]
-                if rank >= 0:
-                    if rank not in index:
-                        heappush(waiting, rank)
-                        index[rank] = []
-                    index[rank].append(previous)
-                    lowest = min(lowest, rank)
-            if lowest < current and places[done:]:
-                # An earlier merge has become possible: it goes first, the rest of this one waits.
-                if current not in index:
-                    heappush(waiting, current)
-                    index[current] = []
-                index[current].extend(places[done:])
-                break
-    encoded = []
-    for at, length in zip((ends - lengths).tolist(), lengths.tolist()):
-        found = []
-        while length and at >= 0:
-            found.append(ids[at])
-            at = after[at]
-        encoded.append(found)
-    return encoded
-
-
-class WordEncoder:
-    """Encodes texts of one task, remembering the ids of words it has met."""
+        left = np.concatenate(index.pop(current))
+        left = np.sort(left[rank[left] == current])
+        chained = after[left[:-1]] == left[1:]
+        if chained.any():  # one token several times in a row: every second pair merges
+            number = np.arange(len(left))
+            left = left[(number - np.maximum.accumulate(np.where(np.append(False, chained), 0, number))) % 2 == 0]
+        if not len(left):
+            continue
+        right = after[left]
+        following = after[right]
+        ids[left], ids[right], rank[right] = current, -1, NEVER
+        after[left], before[following] = following, left
+        previous = before[left]
+        rank[left] = merges.of(ids[left], ids[following])
+        rank[previous] = merges.of(ids[previous], ids[left])
+        # The pair between two places that merge now is reached from both; it counts once.
+        changed = np.concatenate((left, previous[np.append(True, previous[1:] != left[:-1])]))
+        changed = changed[rank[changed] < NEVER]
+        if len(changed):
+            for merge, places in _by_rank(rank[changed], changed):
+                if merge < current:
+                    odd.append(places)
+                elif merge in index:
+                    index[merge].append(places)
+                else:
+                    index[merge] = [places]
+                    heappush(waiting, merge)
+    ids[between] = -1
+    ends = np.cumsum(ids >= 0)[start + length - 1].tolist()
+    held, found = ids[ids >= 0].astype(np.int32).tobytes(), []
+    for first, end in zip([0, *ends], ends):
+        found.append(held[4 * first : 4 * end])
+    # Where a merge makes an earlier one possible, the order within the word matters: such words go one by one.
+    for word in set((np.searchsorted(start, np.concatenate(odd), "right") - 1).tolist()):
+        found[word] = array("i", merge_word(words[word], merges.ranks)).tobytes()
+    return found
+
+
+SPACED = re.compile(r"\s ")
+SEGMENT = re.compile(r"\s*\S+|\s+")
+
+
+def segments(text: str) -> list[str]:
+    """Cut a text before the white space that follows a word.
+
+    No word of ``SPLIT_PATTERN`` reaches over such a place, so equal segments are encoded alike wherever they stand.
+    """
+    if "\0" in text or SPACED.search(text):
+        return SEGMENT.findall(text)
+    return text.replace(" ", "\0 ").split("\0")
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pairs, self.known = ranks, PairRanks(ranks), {}
+
+class TextEncoder:
+    """Encodes texts of one task, remembering the ids of words and segments it has met as 32-bit numbers."""
+
+    def __init__(self, merges: Merges):
+        self.merges, self.known = merges, {}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def learn(self, words: Iterable[str]) -> None:
-        group, held = [], 0
-        for word in words:
-            raw = word.encode("utf-8")
-            if raw in self.ranks:
-                self.known[word] = (self.ranks[raw],)
-                continue
-            group.append((word, raw))
-            held += len(raw)
-            if held >= INDEX_BYTES:
-                self._replay(group)
-                group, held = [], 0
-        self._replay(group)
-
-    def _replay(self, group: list[tuple[str, bytes]]) -> None:
-        for (word, _), ids in zip(group, replay_merges([raw for _, raw in group], self.pairs)):
-            self.known[word] = tuple(ids)
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+    def words(self, segment: str) -> list[str]:
+        # Most segments are one word of letters, with or without a space before it.
+        return [segment] if segment.removeprefix(" ").isalpha() else self.split(segment)
+
+    def learn(self, distinct: list[str]) -> None:
+        """Encode the segments that are not known yet, with one index for all their words."""
         if len(self.known) > MEMORY_WORDS:
             self.known.clear()
-        split = [self.split(text) for text in texts]
-        self.learn({word for words in split for word in words if word not in self.known})
-        for words in split:
-            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+        new = {segment: self.words(segment) for segment in distinct if segment not in self.known}
+        words = list({word for found in new.values() for word in found if word not in self.known})
+        self.known.update(zip(words, replay_merges([word.encode("utf-8") for word in words], self.merges)))
+        for segment, found in new.items():
+            if len(found) != 1:
+                self.known[segment] = b"".join([self.known[word] for word in found])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of every text. Each distinct segment is looked up once; the rest is array work."""
+        parts = [segments(text) for text in texts]
+        coded = pa.array(list(chain.from_iterable(parts)), pa.large_string()).dictionary_encode()
+        distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
+        self.learn(distinct)
+        held = [self.known[segment] for segment in distinct]
+        ids, many = np.frombuffer(b"".join(held), np.int32), np.array([len(h) // 4 for h in held], np.int64)
+        first, length = (np.cumsum(many) - many)[code], many[code]
+        ends = np.concatenate(([0], np.cumsum(length)))
+        place = np.repeat(first - ends[:-1], length) + np.arange(ends[-1])
+        offsets = ends[np.concatenate(([0], np.cumsum([len(p) for p in parts])))]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids[place]))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -164,15 +202,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Special tokens are ordinary text. A null or empty text has no ids; repeated rows are encoded
     like any other, other columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Merges(ranks))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
-        for batch in chain.from_iterable(text_slices(b, 1) for b in rows):
-            ids = list(encoder.encode([t or "" for t in batch.column(1).to_pylist()]))
-            offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-            yield pa.record_batch([batch.column(0), lists], ["doc_id", "ids"])
+        encoder = TextEncoder(shared.value)
+        for batch in chain.from_iterable(text_slices(b, 1, SLICE) for b in rows):
+            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            yield pa.record_batch([batch.column(0), ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {kind}, ids array<int>")
