@@ -22,16 +22,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.common import read_table, text_slices
+from feedpulse.llm.common import list_slices, read_table, text_slices
 
 #: Splits a text into the words that are encoded one by one; it covers every character.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text that are encoded together; their new words share one pair index.
-SLICE = 1 << 23
+SLICE = 1 << 22
 
 #: Words and segments remembered between slices of a task.
-MEMORY_WORDS = 1 << 19
+MEMORY_WORDS = 1 << 18
 
 #: Rank of pairs that do not merge.
 NEVER = (1 << 31) - 1
@@ -53,14 +53,14 @@ class Merges:
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         ]
         table = np.array(sorted([*found, (np.iinfo(np.int64).max, NEVER)]), np.int64)
-        self.ranks, self.pairs, self.merged = ranks, table[:, 0].copy(), table[:, 1].copy()
-        self.bytes = np.array([ranks[bytes((byte,))] for byte in range(256)])
+        self.ranks, self.pairs, self.merged = ranks, table[:, 0].copy(), table[:, 1].astype(np.int32)
+        self.bytes = np.array([ranks[bytes((byte,))] for byte in range(256)], np.int32)
 
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge, ``NEVER`` if it has none."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         place = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[place] == pair, self.merged[place], NEVER)
+        return np.where(self.pairs[place] == pair, self.merged[place], np.int32(NEVER))
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -96,9 +96,9 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
     between = np.append(0, start + length)
     ids = merges.bytes[text]
     ids[between] = NEVER
-    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+    after, before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
     both = merges.of(*(np.repeat(merges.bytes, 256), np.tile(merges.bytes, 256)))
-    rank = np.append(both[text[:-1] * np.int64(256) + text[1:]], NEVER)
+    rank = np.append(both[text[:-1] * np.int32(256) + text[1:]], np.int32(NEVER))
     rank[between] = rank[between[1:] - 1] = NEVER
     open_pairs, index, odd = np.flatnonzero(rank < NEVER), {}, [np.zeros(0, np.int64)]
     if len(open_pairs):
@@ -136,7 +136,7 @@ def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
                     heappush(waiting, merge)
     ids[between] = -1
     ends = np.cumsum(ids >= 0)[start + length - 1].tolist()
-    held, found = ids[ids >= 0].astype(np.int32).tobytes(), []
+    held, found = ids[ids >= 0].tobytes(), []
     for first, end in zip([0, *ends], ends):
         found.append(held[4 * first : 4 * end])
     # Where a merge makes an earlier one possible, the order within the word matters: such words go one by one.
@@ -170,30 +170,34 @@ class TextEncoder:
         # Most segments are one word of letters, with or without a space before it.
         return [segment] if segment.removeprefix(" ").isalpha() else self.split(segment)
 
-    def learn(self, distinct: list[str]) -> None:
-        """Encode the segments that are not known yet, with one index for all their words."""
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
+    def look_up(self, distinct: list[str]) -> list[bytes]:
+        """The ids of each segment; those not known yet are encoded with one index for all their words."""
         new = {segment: self.words(segment) for segment in distinct if segment not in self.known}
         words = list({word for found in new.values() for word in found if word not in self.known})
-        self.known.update(zip(words, replay_merges([word.encode("utf-8") for word in words], self.merges)))
+        learned = dict(zip(words, replay_merges([word.encode("utf-8") for word in words], self.merges)))
         for segment, found in new.items():
             if len(found) != 1:
-                self.known[segment] = b"".join([self.known[word] for word in found])
+                learned[segment] = b"".join([learned.get(word) or self.known[word] for word in found])
+        return [learned.get(segment) or self.known.get(segment, b"") for segment in distinct]
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text. Each distinct segment is looked up once; the rest is array work."""
         parts = [segments(text) for text in texts]
+        offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
         coded = pa.array(list(chain.from_iterable(parts)), pa.large_string()).dictionary_encode()
+        del parts
         distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-        self.learn(distinct)
-        held = [self.known[segment] for segment in distinct]
+        held = self.look_up(distinct)
+        # What has come twice is likely to come again; the rest would only take up memory.
+        if len(self.known) > MEMORY_WORDS:
+            self.known.clear()
+        for often in np.flatnonzero(np.bincount(code, minlength=len(distinct)) > 1).tolist():
+            self.known[distinct[often]] = held[often]
         ids, many = np.frombuffer(b"".join(held), np.int32), np.array([len(h) // 4 for h in held], np.int64)
         first, length = (np.cumsum(many) - many)[code], many[code]
         ends = np.concatenate(([0], np.cumsum(length)))
         place = np.repeat(first - ends[:-1], length) + np.arange(ends[-1])
-        offsets = ends[np.concatenate(([0], np.cumsum([len(p) for p in parts])))]
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids[place]))
+        return pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), pa.array(ids[place]))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -220,7 +224,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in rows:
+        for batch in chain.from_iterable(list_slices(b, 1, SLICE // 4) for b in rows):
             texts = [b"".join(map(token, ids.values.tolist() if ids.is_valid else [])) for ids in batch.column(1)]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 

@@ -57,16 +57,24 @@ def free_names(df: DataFrame, many: int) -> list[str]:
     return list(islice((name for name in map("work_{}".format, count()) if name not in taken), many))
 
 
-def text_slices(batch: pa.RecordBatch, column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts of a piece hold about ``size`` bytes."""
-    sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
-    piece = np.cumsum(sizes) // size
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    piece = np.cumsum(np.asarray(sizes.fill_null(0), dtype=np.int64)) // size
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(piece)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
 
 
+def text_slices(batch: pa.RecordBatch, column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of a piece hold about ``size`` bytes."""
+    return _slices(batch, pc.binary_length(batch.column(column)), size)
+
+
+def list_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the lists of a piece hold about ``size`` values."""
+    return _slices(batch, pc.list_value_length(batch.column(column)), size)
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Components of an undirected graph given as edges ``(a, b)`` of comparable ids.
 
