@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +164,7 @@ class TextEncoder:
     """Encodes texts of one task, remembering the ids of words and segments it has met as 32-bit numbers."""
 
     def __init__(self, merges: Merges):
-        self.merges, self.known = merges, {}
+        self.merges, self.known, self.recent = merges, {}, {}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def words(self, segment: str) -> list[str]:
@@ -172,13 +173,14 @@ class TextEncoder:
 
     def look_up(self, distinct: list[str]) -> list[bytes]:
         """The ids of each segment; those not known yet are encoded with one index for all their words."""
-        new = {segment: self.words(segment) for segment in distinct if segment not in self.known}
-        words = list({word for found in new.values() for word in found if word not in self.known})
-        learned = dict(zip(words, replay_merges([word.encode("utf-8") for word in words], self.merges)))
+        known, recent = self.known, self.recent
+        new = {segment: self.words(segment) for segment in distinct if segment not in known and segment not in recent}
+        words = list({word for found in new.values() for word in found if word not in known and word not in recent})
+        recent.update(zip(words, replay_merges([word.encode("utf-8") for word in words], self.merges)))
         for segment, found in new.items():
             if len(found) != 1:
-                learned[segment] = b"".join([learned.get(word) or self.known[word] for word in found])
-        return [learned.get(segment) or self.known.get(segment, b"") for segment in distinct]
+                recent[segment] = b"".join([recent.get(word) or known[word] for word in found])
+        return [recent.get(segment) or known.get(segment, b"") for segment in distinct]
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text. Each distinct segment is looked up once; the rest is array work."""
@@ -188,11 +190,13 @@ class TextEncoder:
         del parts
         distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
         held = self.look_up(distinct)
-        # What has come twice is likely to come again; the rest would only take up memory.
+        # What has come twice is likely to come again; the rest is soon forgotten.
         if len(self.known) > MEMORY_WORDS:
             self.known.clear()
-        for often in np.flatnonzero(np.bincount(code, minlength=len(distinct)) > 1).tolist():
-            self.known[distinct[often]] = held[often]
+        if len(self.recent) > MEMORY_WORDS:
+            for often in np.flatnonzero(np.bincount(code, minlength=len(distinct)) > 1).tolist():
+                self.known[distinct[often]] = held[often]
+            self.recent.clear()
         ids, many = np.frombuffer(b"".join(held), np.int32), np.array([len(h) // 4 for h in held], np.int64)
         first, length = (np.cumsum(many) - many)[code], many[code]
         ends = np.concatenate(([0], np.cumsum(length)))
@@ -220,13 +224,21 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add the UTF-8 bytes ``decoded`` of the ``ids`` to ``encoded (doc_id, ids)``; null ids are none."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    by_rank = sorted((rank, token) for token, rank in ranks.items())
+    shared = encoded.sparkSession.sparkContext.broadcast(by_rank)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        numbers = np.array([rank for rank, _ in shared.value], np.int32)
+        tokens = pa.array([token for _, token in shared.value], pa.binary())
         for batch in chain.from_iterable(list_slices(b, 1, SLICE // 4) for b in rows):
-            texts = [b"".join(map(token, ids.values.tolist() if ids.is_valid else [])) for ids in batch.column(1)]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            ids = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+            found = tokens.take(pa.array(np.searchsorted(numbers, ids)))
+            # The tokens' bytes lie end to end, so a text begins where its first token does.
+            at = np.frombuffer(found.buffers()[1], np.int32) if len(found) else np.zeros(1, np.int32)
+            many = np.asarray(pc.list_value_length(batch.column(1)).fill_null(0), np.int64)
+            ends = at[np.concatenate(([0], np.cumsum(many)))]
+            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), found.buffers()[2]])
+            yield pa.record_batch([*batch.columns, texts], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, ids array<int>, decoded binary"
