@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.common import read_table
+from feedpulse.session import materialize
 
 ROWS = 1 << 20
 GRAMS = (3, 4, 5)
@@ -60,19 +61,13 @@ class SoftmaxModel:
         return float(1 / (1 + np.exp(-np.clip(total + self.bias, -500, 500))))
 
 
-def telling_rows(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+def telling_rows(holding: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Rows whose share of texts differs between the labels by more than chance.
 
-    A likelihood-ratio test, at a level that not one of all ``ROWS`` rows should pass by luck.
+    ``holding`` counts the texts of either label that hold a row, ``texts`` all of them. A likelihood-ratio test, at
+    a level that not one of all ``ROWS`` rows should pass by luck.
     """
-    if not features:
-        return np.empty(0, np.int64)
-    texts = np.maximum(np.bincount(labels, minlength=2), 1)[:, None]
-    holding = np.stack(
-        [np.bincount(np.concatenate([f[0] for f in features]), np.repeat(labels == y, [len(f[0]) for f in features]), ROWS)
-         for y in (0, 1)]
-    )
-    ratio = np.zeros(ROWS)
+    texts, ratio = np.maximum(texts, 1)[:, None], np.zeros(ROWS)
     for seen in (holding, texts - holding):
         expected = texts * seen.sum(axis=0) / texts.sum()
         ratio += 2 * np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9)), 0).sum(axis=0)
@@ -80,19 +75,15 @@ def telling_rows(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarr
 
 
 def train(
-    features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int = 8, epochs: int = 30, seed: int = 5
+    features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, kept: np.ndarray, size: int = 8, epochs: int = 30, seed: int = 5
 ) -> SoftmaxModel:
     """Fit embeddings and softmax together with Adam on small batches; classes weigh the same.
 
-    Only rows that tell the labels apart get an embedding; all others stay at zero, so that a text
-    of unknown words scores like one without words.
+    Only the ``kept`` rows, which tell the labels apart, get an embedding; features name them by their place
+    there. All others stay at zero, so that a text of unknown words scores like one without words.
     """
     random = np.random.default_rng(seed)
     labels = np.asarray(labels, np.int64)
-    kept = telling_rows(features, labels)
-    place = np.full(ROWS, -1)
-    place[kept] = np.arange(len(kept))
-    features = [(place[rows][place[rows] >= 0], shares[place[rows] >= 0]) for rows, shares in features]
     table = random.normal(0, 0.1, (len(kept), size))
     softmax, bias = random.normal(0, 0.5, (size, 2)), np.zeros(2)
     weight = len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1))
@@ -134,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> S
     """Train on at most ``per_label`` texts of each label, chosen by a hash of their ids.
 
     Takes ``labels (doc_id, toxic)`` outside the held-out fold. Texts become feature arrays of
-    bounded length on the executors; only those of the sample reach the trainer.
+    bounded length on the executors, which also count how many texts hold each row. Of the sample's features
+    only the rows that tell the labels apart reach the trainer.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for y in (0, 1)]
@@ -149,11 +141,40 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> S
                 ["rows", "shares", "doc_id", "toxic"],
             )
 
-    table = sample.mapInArrow(batches, "rows binary, shares binary, doc_id string, toxic int").toArrow()
+    columns = "rows binary, shares binary, doc_id string, toxic int"
+    features = materialize(sample.mapInArrow(batches, columns), "toxicity")
+
+    def held(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros((2, ROWS + 1), np.int64)
+        for batch in rows:
+            for found, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                count[label, np.frombuffer(found, np.int32)] += 1  # a text holds a row once
+                count[label, ROWS] += 1
+        label, row = np.nonzero(count)
+        yield pa.record_batch([pa.array(a) for a in (label, row, count[label, row])], ["toxic", "row", "texts"])
+
+    counts = features.select("rows", "toxic").mapInArrow(held, "toxic long, row long, texts long")
+    found = counts.groupBy("toxic", "row").agg(F.sum("texts").alias("texts")).toArrow()  # two numbers a row at most
+    holding = np.zeros((2, ROWS + 1), np.int64)
+    holding[np.asarray(found["toxic"]), np.asarray(found["row"])] = np.asarray(found["texts"])
+    kept = telling_rows(holding[:, :ROWS], holding[:, ROWS])
+
+    def telling(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(ROWS, -1, np.int32)
+        place[kept] = np.arange(len(kept))
+        for batch in rows:
+            columns = [[], []]
+            for found, shares in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                at = place[np.frombuffer(found, np.int32)]
+                columns[0].append(at[at >= 0].tobytes())
+                columns[1].append(np.frombuffer(shares, np.float32)[at >= 0].tobytes())
+            yield pa.record_batch([*(pa.array(c, pa.binary()) for c in columns), *batch.columns[2:]], batch.schema.names)
+
+    table = features.mapInArrow(telling, columns).toArrow()
     order = np.argsort(np.asarray(table["doc_id"].to_pylist(), dtype=object), kind="stable")
     rows, shares = table["rows"].to_pylist(), table["shares"].to_pylist()
-    features = [(np.frombuffer(rows[i], np.int32), np.frombuffer(shares[i], np.float32)) for i in order]
-    return train(features, np.asarray(table["toxic"])[order])
+    examples = [(np.frombuffer(rows[i], np.int32), np.frombuffer(shares[i], np.float32)) for i in order]
+    return train(examples, np.asarray(table["toxic"])[order], kept)
 
 
 def score_toxicity(docs: DataFrame, model: SoftmaxModel) -> DataFrame:
