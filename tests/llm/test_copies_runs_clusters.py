@@ -99,12 +99,13 @@ def test_periodic_runs_equal_brute_force(least, times):
 
 def test_run_digests_of_odd_rows(spark):
     long = "w " * 50000 + "end"
-    rows = [(1, None, 1), (2, "", 1), (3, "a b c d " * 5, 1), (4, "z " + "x y " * 4 + "x", 1), (4, "z " + "x y " * 4 + "x", 1), (5, long, 1), (None, "a a a", 1)]
+    rows = [(1, None, 1), (2, "", 1), (3, "a b\u00a0c\u2003d " * 5, 1), (4, "z " + "x y " * 4 + "x", 1), (4, "z " + "x y " * 4 + "x", 1), (5, long, 1), (None, "a a a", 1)]
     found = periodic_runs.run_digests(spark.createDataFrame(rows, "doc_id long, text string, runs int"))
     by_id = {r.doc_id: r for r in found.collect()}
     none, digest = hashlib.sha256(b"").hexdigest(), lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert by_id[1][1:] == by_id[2][1:] == (0, None, None, None, None, none, none)
-    assert by_id[3][1:] == (1, 0, 20, 4, 5000, digest("0,20,4\n"), digest("a b c d"))
+    # Only ASCII white space ends a word.
+    assert by_id[3][1:] == (1, 0, 10, 2, 5000, digest("0,10,2\n"), digest("a b\u00a0c\u2003d"))
     assert by_id[4][1:] == (1, 1, 9, 2, 4500, digest("1,9,2\n"), digest("z x y"))
     assert by_id[5][1:] == (1, 0, 50000, 1, 50000000, digest("0,50000,1\n"), digest("w end"))
     assert by_id[None].n_runs == 0 and found.count() == len(rows)
