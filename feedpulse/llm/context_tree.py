@@ -3,8 +3,8 @@
 A text is its lower-case words, joined by single spaces, and an end. A byte is eight binary decisions.
 Each is estimated after every context of 0 to ``DEPTH`` preceding bytes by the Krichevsky-Trofimov rule,
 and a node of the tree weighs its own estimate against the joint one of its longer contexts by how
-well each codes the whole training corpus. Every context that occurs has its nodes; they are rows of a
-table, which grows with the corpus, and are weighted level by level.
+well each codes the whole training corpus. Every context that occurs has its nodes. Contexts are dealt to
+tasks by their last bytes, so that a task holds whole subtrees; the few levels above are rows of a table.
 
 The scores stand beside those of a plain word-frequency model. For these, words are counted per block
 of documents, so that a word reaches its counter once per block however often it occurs; the counter adds
@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from feedpulse.llm.common import Scratch, read_table, text_slices
 
 DEPTH = 5
-#: Bytes of text per block of documents, and per piece whose bytes are scored together. A block asks
-#: for the score of each distinct gram once.
-BLOCK_BYTES, PIECE_BYTES = 1 << 23, 1 << 21
+#: Contexts that end with the same ``SPLIT`` bytes are weighed in one task, about ``SUBTREE_ROWS`` grams at once.
+SPLIT, SUBTREE_ROWS = 3, 1 << 17
+#: Bytes of text per block of documents, and per piece that is split into words and bytes at once. A block
+#: asks for each distinct word and gram once, so larger blocks ask for less in all and need more memory.
+BLOCK_BYTES, PIECE_BYTES = 1 << 25, 1 << 21
 #: A text ends with this byte; no word can hold it.
 END = b"\n"
 
@@ -50,30 +52,86 @@ def text_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], text[inside]
 
 
-def log_gamma(x: Column) -> Column:
-    """Stirling's series, after moving small arguments up by eight."""
-    shift = F.log(reduce(mul, [x + i for i in range(8)]))
+def log_gamma(x, log):
+    """Stirling's series, after moving small arguments up by eight; for columns and for arrays."""
+    shift = log(reduce(mul, [x + i for i in range(8)]))
     y = x + 8
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
+    return (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
 
 
-def log_estimate(zeros: Column, ones: Column) -> Column:
+def log_estimate(zeros, ones, log):
     """Log probability that the Krichevsky-Trofimov rule gives to so many zeros and ones."""
-    some = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-    return F.when(zeros + ones > 0, some).otherwise(0.0)
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
 
 
-def decisions(grams: DataFrame) -> DataFrame:
-    """The eight decisions of each gram's last byte: the node (context and higher bits) and the bit."""
-    return grams.withColumn("bit", F.explode(F.array(*map(F.lit, range(8))))).withColumns({
-        "node": F.expr("(gram & ~255L) | shiftleft(1L, bit) | shiftright(gram & 255L, 8 - bit)"),
-        "one": F.expr("shiftright(gram & 255L, 7 - bit) & 1L"),
-    })
+def context_mask(depth: int) -> int:
+    """What a node keeps after only the last ``depth`` bytes of the context."""
+    return (1 << (8 * (depth + 1))) - 1
 
 
-def shorter(node: str, depth: int) -> Column:
-    """The node of the same decision after only the last ``depth`` bytes of the context."""
-    return F.col(node).bitwiseAND(F.lit((1 << (8 * (depth + 1))) - 1))
+def subtree(gram: Column) -> Column:
+    """The last ``SPLIT`` bytes of a gram's or node's context."""
+    return F.shiftright(gram, 8).bitwiseAND(F.lit(context_mask(SPLIT - 1)))
+
+
+def whole_subtrees(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Pieces of rows in order of their subtree, cut where a subtree ends."""
+    held, size = [], 0
+    for batch in rows:
+        held.append(batch)
+        size += len(batch)
+        if size >= SUBTREE_ROWS and len(batch):
+            keys = np.asarray(batch["gram"]) >> 8 & context_mask(SPLIT - 1)
+            if cut := int(np.searchsorted(keys, keys[-1])):
+                yield pa.Table.from_batches([*held[:-1], batch[:cut]])
+                held, size = [batch[cut:]], len(batch) - cut
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def weigh_subtrees(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, tuple]:
+    """Weigh the nodes of distinct grams whose context is longer than ``SPLIT`` bytes.
+
+    Returns the deepest node and the bit of each gram's eight decisions; for each level, deepest first, its
+    zeros, ones, share of the own estimate and next shorter nodes; and ``node, zeros, ones, longer`` of level ``SPLIT``.
+    """
+    bit, last = np.arange(8), grams[:, None] & 255
+    one = (last >> (7 - bit) & 1).ravel()
+    nodes, steps = np.unique(grams[:, None] & ~255 | 1 << bit | last >> (8 - bit), return_inverse=True)
+    steps, times = steps.ravel(), np.repeat(n, 8)
+    zeros, ones = (np.bincount(steps, times * (one == value), len(nodes)) for value in (0, 1))
+    levels, longer = [], None
+    for depth in range(DEPTH, SPLIT, -1):
+        own = np.where(zeros + ones > 0, log_estimate(zeros, ones, np.log), 0.0)
+        weighted = own if longer is None else np.logaddexp(own, longer) - math.log(2)
+        share = np.ones(len(own)) if longer is None else np.exp(own - math.log(2) - weighted)
+        nodes, up = np.unique(nodes & context_mask(depth - 1), return_inverse=True)
+        levels.append((zeros, ones, share, up))
+        zeros, ones, longer = (np.bincount(up, values, len(nodes)) for values in (zeros, ones, weighted))
+    return steps, one, levels, (nodes, zeros.astype(np.int64), ones.astype(np.int64), longer)
+
+
+def subtree_roots(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes after ``SPLIT`` bytes, with all that follows from longer contexts."""
+    for grams in whole_subtrees(rows):
+        *_, roots = weigh_subtrees(np.asarray(grams["gram"]), np.asarray(grams["n"]))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, roots)], ["node", "zeros", "ones", "longer"])
+
+
+def score_subtrees(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the chances after ``SPLIT`` bytes on to the longest contexts and add up each gram's decisions."""
+    for table in whole_subtrees(rows):
+        grams, roots = table.filter(pc.is_valid(table["n"])), table.filter(pc.is_null(table["n"])).sort_by("gram")
+        gram = np.asarray(grams["gram"])
+        steps, one, levels, _ = weigh_subtrees(gram, np.asarray(grams["n"]))
+        chance, mixed, free = (np.asarray(roots[name]) for name in ("chance", "mixed", "open"))
+        for zeros, ones, share, up in reversed(levels):
+            own = free[up] * (ones + 0.5) / (zeros + ones + 1)
+            chance = np.where(zeros + ones > 0, mixed[up] + own, chance[up])
+            mixed, free = mixed[up] + share * own, free[up] * (1 - share)
+        chance = np.clip(chance, 1e-9, 1 - 1e-9)[steps]
+        score = np.log10(np.where(one == 1, chance, 1 - chance)).reshape(-1, 8).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(score)], ["gram", "score"])
 
 
 def score_grams(grams: DataFrame, scratch: Scratch) -> DataFrame:
@@ -81,21 +139,21 @@ def score_grams(grams: DataFrame, scratch: Scratch) -> DataFrame:
 
     ``n`` is how often training holds the gram. ``score`` is the log10 probability of its last byte. Grams with an ``n`` of 0
     do not change the tree; each of their decisions has the chance after the longest context known for it.
+
+    All grams that share the last ``SPLIT`` bytes of their context meet in one task, which weighs the levels
+    below; there are at most 256 to the power of ``DEPTH - SPLIT + 1`` of them. Spark joins the levels above.
     """
-    steps = decisions(grams)
-    nodes = steps.groupBy("node").agg(
-        F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"), F.lit(0.0).alias("longer")
-    )
+    dealt = grams.select("gram", "n").repartition(subtree(F.col("gram"))).sortWithinPartitions(subtree(F.col("gram")))
+    nodes = dealt.mapInArrow(subtree_roots, "node long, zeros long, ones long, longer double")
     levels = []
-    for depth in range(DEPTH, -1, -1):
-        nodes = nodes.withColumn("own", log_estimate(F.col("zeros"), F.col("ones")))
+    for depth in range(SPLIT, -1, -1):
+        nodes = scratch.save(nodes, f"level-{depth}")
+        seen = F.col("zeros") + F.col("ones") > 0
+        nodes = nodes.withColumn("own", F.when(seen, log_estimate(F.col("zeros"), F.col("ones"), F.log)).otherwise(0.0))
         own, longer = F.col("own") - math.log(2), F.col("longer") - math.log(2)
-        both = F.greatest(own, longer) + F.log1p(F.exp(-F.abs(own - longer)))
-        nodes = nodes.withColumn("weighted", F.col("own") if depth == DEPTH else both)
-        nodes = nodes.withColumn("share", F.lit(1.0) if depth == DEPTH else F.exp(own - F.col("weighted")))
-        nodes = scratch.save(nodes.select("node", "zeros", "ones", "weighted", "share"), f"level-{depth}")
-        levels.append(nodes)
-        nodes = nodes.groupBy(shorter("node", depth - 1).alias("node")).agg(
+        nodes = nodes.withColumn("weighted", F.greatest(own, longer) + F.log1p(F.exp(-F.abs(own - longer))))
+        levels.append(nodes.select("node", "zeros", "ones", F.exp(own - F.col("weighted")).alias("share")))
+        nodes = nodes.groupBy(F.col("node").bitwiseAND(F.lit(context_mask(depth - 1))).alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer")
         )
     # From the root on, a node's chance mixes the estimates after all its shorter contexts and its own.
@@ -105,16 +163,23 @@ def score_grams(grams: DataFrame, scratch: Scratch) -> DataFrame:
             level = level.withColumns({"mixed": F.lit(0.0), "open": F.lit(1.0), "before": F.lit(0.5)})
         else:
             above = above.select(F.col("node").alias("up"), "mixed", "open", F.col("chance").alias("before"))
-            level = level.withColumn("up", shorter("node", depth - 1)).join(above, "up")
+            level = level.withColumn("up", F.col("node").bitwiseAND(F.lit(context_mask(depth - 1)))).join(above, "up")
         seen = F.col("zeros") + F.col("ones")
         own = F.col("open") * (F.col("ones") + 0.5) / (seen + 1)
         above = level.select(
             "node", F.when(seen > 0, F.col("mixed") + own).otherwise(F.col("before")).alias("chance"),
             (F.col("mixed") + F.col("share") * own).alias("mixed"), (F.col("open") * (1 - F.col("share"))).alias("open"),
         )
-    chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("chance")))
-    scored = steps.join(above.select("node", chance.alias("chance")), "node")
-    return scored.groupBy("gram").agg(F.sum(F.log10(F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance")))).alias("score"))
+    both = grams.select("gram", "n").unionByName(above.withColumnRenamed("node", "gram"), allowMissingColumns=True)
+    both = both.repartition(subtree(F.col("gram"))).sortWithinPartitions(subtree(F.col("gram")))
+    scores = scratch.save(both.mapInArrow(score_subtrees, "gram long, score double"), "gram-scores")
+    for depth in range(SPLIT + 1):
+        scratch.drop(f"level-{depth}")
+    return scores
+
+
+def pieces(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    return (piece for batch in block.to_batches() for piece in text_slices(batch, 1, PIECE_BYTES))
 
 
 def coded_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +192,7 @@ def coded_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def count_grams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct grams of a block in order, and how often its training texts hold each."""
     grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for piece in (p for batch in block.to_batches() for p in text_slices(batch, 1, PIECE_BYTES)):
+    for piece in pieces(block):
         more, codes, text = coded_grams(piece.column(1))
         times = np.bincount(codes, ~np.asarray(piece.column(2))[text], len(more))
         grams, place = np.unique(np.concatenate((grams, more)), return_inverse=True)
@@ -135,25 +200,31 @@ def count_grams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return grams, counts
 
 
-def block_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct lower-case words of a block in byte order, the number of each word in its texts, and the text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("").combine_chunks()))
-    text = np.repeat(np.arange(len(texts)), np.asarray(pc.list_value_length(split)))
-    coded = split.flatten().dictionary_encode()
-    order = pc.sort_indices(coded.dictionary)
-    words, number = coded.dictionary.take(order), np.empty(len(order), np.int64)
-    number[np.asarray(order)] = np.arange(len(order))
-    codes = number[np.asarray(coded.indices)] if len(order) else np.zeros(0, np.int64)
-    if len(words) and not words[0].as_py():  # what stands before leading blanks
-        words, text, codes = words[1:], text[codes > 0], codes[codes > 0] - 1
-    return words, codes, text
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct lower-case words of some texts, the number of each word among them, and the text it is in."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.asarray(pc.list_value_length(split)))
+    words = split.flatten()
+    some = pc.not_equal(words, "")  # an empty word stands before leading blanks
+    coded = words.filter(some).dictionary_encode()
+    return coded.dictionary, np.asarray(coded.indices), text[np.asarray(some)]
+
+
+def block_words(block: pa.Table) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """Distinct words of a block in byte order and, for each of its pieces, the place of each word and its text."""
+    found = [coded_words(piece.column(1)) for piece in pieces(block)]
+    words = pa.concat_arrays([words for words, _, _ in found]).unique()
+    words = words.take(pc.sort_indices(words))
+    places = [np.asarray(pc.index_in(some, value_set=words)) for some, _, _ in found]
+    return words, [(place[codes], text) for place, (_, codes, text) in zip(places, found)]
 
 
 def count_block(block: pa.Table) -> pa.Table:
     """How often the training texts of a block hold each word and each gram of any of its texts."""
-    words, codes, text = block_words(block["text"])
-    learned = ~np.asarray(block["held_out"])
-    counts = np.bincount(codes, learned[text], len(words)).astype(np.int64)
+    words, found = block_words(block)
+    counts = np.zeros(len(words), np.int64)
+    for piece, (codes, text) in zip(pieces(block), found):
+        counts += np.bincount(codes[~np.asarray(piece.column(2))[text]], minlength=len(words))
     grams, times = count_grams(block)
     size = len(words) + len(grams)
     numbers = pa.array(np.arange(size, dtype=np.int32), mask=np.arange(size) >= len(words))
@@ -199,26 +270,28 @@ def score_texts(docs: DataFrame, held_out: Column, scratch: Scratch) -> DataFram
     totals = words.repartition("word").mapInArrow(total_words, "block long, code int, seen long, new boolean")
     asked = counts.where("gram is not null").select("block", "gram", "n")
     grams = scratch.save(asked.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    known = asked.select("block", "gram").join(scratch.save(score_grams(grams, scratch), "gram-scores"), "gram")
+    known = asked.select("block", "gram").join(score_grams(grams, scratch), "gram")
     answers = totals.unionByName(known, allowMissingColumns=True)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         totals, known = answers.filter(pc.is_valid(answers["code"])), answers.filter(pc.is_valid(answers["gram"]))
         known, scores, sizes = known.select(["gram", "score"]).sort_by("gram"), [], []
         grams, logs = np.asarray(known["gram"]), np.asarray(known["score"])
-        for piece in (p for batch in block.to_batches() for p in text_slices(batch, 1, PIECE_BYTES)):
+        for piece in pieces(block):
             some, codes, text = coded_grams(piece.column(1))
             scores.append(np.bincount(text, logs[np.searchsorted(grams, some)][codes], len(piece)))
             sizes.append(np.bincount(text, minlength=len(piece)))
-        words, codes, text = block_words(block["text"])
+        words, found = block_words(block)
         seen = np.zeros(len(words), np.int64)
         seen[np.asarray(totals["code"])] = np.asarray(totals["seen"])
         new = np.zeros(len(block), np.int64)
         new[:1] = np.asarray(totals["new"]).sum()
-        columns = [
-            np.bincount(text, minlength=len(block)), np.bincount(text, seen[codes] > 0, len(block)).astype(np.int64),
-            np.bincount(text, np.log10(seen[codes] + 1), len(block)), np.concatenate(scores), np.concatenate(sizes), new,
+        tallies = [
+            (np.bincount(text, minlength=len(size)), np.bincount(text[seen[codes] > 0], minlength=len(size)),
+             np.bincount(text, np.log10(seen[codes] + 1), len(size)))
+            for (codes, text), size in zip(found, sizes)
         ]
+        columns = [*map(np.concatenate, zip(*tallies)), np.concatenate(scores), np.concatenate(sizes), new]
         names = ["words", "known", "logs", "score", "bytes", "new"]
         return pa.table([block["doc_id"], block["held_out"], *map(pa.array, columns)], ["doc_id", "held_out", *names])
 

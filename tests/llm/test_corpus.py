@@ -230,6 +230,8 @@ def test_context_tree_is_a_distribution_and_beats_no_model(spark, sample):
     for row in found:
         assert row.n_tokens == len(tokens[row.doc_id]) and row.train_tokens == training.total()
         assert row.n_known == sum(w in training for w in tokens[row.doc_id])
+        base = sum(math.log10((training[w] + 1) / (training.total() + len(training) + 1)) for w in tokens[row.doc_id])
+        assert row.base_score == pytest.approx(base)
     assert sum(r.score for r in found) > sum(r.base_score for r in found) * 2
 
 
