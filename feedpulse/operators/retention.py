@@ -98,7 +98,7 @@ def cohort_retention(
     )
 
 
-def _age_band(age: Column) -> Column:
+def age_band(age: Column) -> Column:
     bands = F.when(age < 18, "under 18").when(age < 25, "18-24").when(age < 35, "25-34").when(age < 45, "35-44")
     return bands.when(age < 55, "45-54").when(age >= 55, "55+")
 
@@ -133,7 +133,7 @@ def retention_by_segment(
     span = range(days[0], days[1] + 1)
     cohorts = (
         members.where(F.col("day").between(lo, hi))
-        .groupBy("source", "os", _age_band(F.col("age")).alias("age_band"), F.col("day").alias("start_dt"))
+        .groupBy("source", "os", age_band(F.col("age")).alias("age_band"), F.col("day").alias("start_dt"))
         .agg(
             F.count(F.lit(1)).alias("cohort_size"),
             F.array(*[

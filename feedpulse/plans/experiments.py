@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import adjustment as ad
+from feedpulse.operators import breakdown
 from feedpulse.operators import experiments as ex
 from feedpulse.operators import hypothesis as hy
 from feedpulse.operators.metrics import histogram
 from feedpulse.session import materialize
-from feedpulse.sources.readers import read_experiments, read_feed
+from feedpulse.sources.readers import read_experiments, read_feed, read_messages
 
 AB_EXPERIMENT = 102
 AA_EXPERIMENT = 101
@@ -409,6 +410,18 @@ def split_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad.split_health(ad.within(read_feed(spark, data_dir), ad.span_with_days_before(experiments)), experiments)
 
 
+def experiment_effect_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an experiment's CTR effect comes from certain users: its test by os, gender, age band and source."""
+    experiments = read_experiments(spark, data_dir)
+    span = ad.span_with_days_before(experiments, 0)
+    return breakdown.effect_by_segment(ad.within(read_feed(spark, data_dir), span), experiments)
+
+
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each experiment did beyond CTR: feed use, messages sent and users coming back, between its arms."""
+    return breakdown.guardrails(read_feed(spark, data_dir), read_messages(spark, data_dir), read_experiments(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the tests.
 
 def _units_sql(ids: str) -> str:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_date
 from feedpulse.operators import metrics as m
 from feedpulse.operators.audience import app_audience
+from feedpulse.operators import stretches
 from feedpulse.operators.quality import log_quality
 from feedpulse.session import job_folder, materialize
-from feedpulse.sources.readers import read_feed, read_messages
+from feedpulse.sources.readers import read_experiments, read_feed, read_messages
 from feedpulse.sources.sinks import write_outbox
 
 DEFAULT_LOAD_DAY = "2024-07-14"
@@ -94,6 +95,12 @@ def app_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_audience(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts active around the clock for a week or more, their weight in the feed and the experiments they distort."""
+    logs = read_feed(spark, data_dir), read_messages(spark, data_dir)
+    return stretches.automated_accounts(*logs, read_experiments(spark, data_dir))
+
+
 def kpi_metric_series(
     spark: SparkSession, data_dir: str, start: str = "2024-07-22", end: str = "2024-07-28"
 ) -> DataFrame:
@@ -298,3 +305,24 @@ SELECT date, feed_only, messenger_only, feed_and_messenger, dau, CASE WHEN date
        CASE WHEN date - first >= 27 THEN mau END AS mau, CASE WHEN date - first >= 27 THEN dau / mau END AS stickiness
 FROM d JOIN r USING (date) CROSS JOIN e
 """
+
+AUTOMATED_ACCOUNTS_SQL = """
+WITH actions AS (
+    SELECT user_id, time FROM feed_actions UNION ALL SELECT user_id, time FROM message_actions
+), marked AS (
+    SELECT *, CASE WHEN lag(time) OVER w + INTERVAL 4 HOUR < time THEN 1 ELSE 0 END AS starts
+    FROM actions WINDOW w AS (PARTITION BY user_id ORDER BY time)
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS run FROM marked
+), runs AS (
+    SELECT user_id, min(time) AS a, max(time) AS b FROM numbered GROUP BY user_id, run HAVING max(time) >= min(time) + INTERVAL 168 HOUR
+), longest AS (
+    SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY date_diff('microsecond', a, b) DESC, a) = 1
+)
+SELECT user_id, a AS stretch_start, b AS stretch_end, count(f.user_id) AS feed_rows,
+       count(f.user_id) / (SELECT count(*) FROM feed_actions) AS feed_share,
+       (SELECT coalesce(list(DISTINCT experiment_id ORDER BY experiment_id), []) FROM experiments e JOIN feed_actions g
+          ON g.exp_group IN (e.test_group, e.control_group) AND CAST(g.time AS DATE) BETWEEN e.start_date AND e.end_date
+        WHERE g.user_id = l.user_id) AS experiment_ids
+FROM longest l LEFT JOIN feed_actions f USING (user_id) GROUP BY ALL
+"""

@@ -19,7 +19,8 @@ from feedpulse.sources.readers import read_experiments
 def folder(request, spark, data_root, tmp_path_factory):
     """A sample log with its experiments and two more: one before the log begins, and one whose control arm has no users."""
     source, folder = os.path.join(data_root, request.param), tmp_path_factory.mktemp("experiments")
-    shutil.copy(f"{source}/feed_actions.parquet", folder)
+    for name in ("feed_actions", "message_actions"):
+        shutil.copy(f"{source}/{name}.parquet", folder)
     table = read_experiments(spark, source)
     day = F.lit(dt.date(2020, 1, 1))
     quiet = table.limit(1).withColumns({"experiment_id": F.lit(1).cast("long"), "start_date": day, "end_date": day})
