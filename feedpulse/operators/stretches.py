@@ -1,4 +1,4 @@
-"""Stretches of uninterrupted use over both logs, and accounts that no person could be behind."""
+"""Stretches of uninterrupted use over both logs: daily sessions, and accounts that no person could be behind."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import floor_minutes
 from feedpulse.operators.breakdown import arm_rows
+from feedpulse.operators.ranks import order_statistics, running_counts
 
 
 def activity_stretches(feed: DataFrame, messages: DataFrame, pause: int) -> DataFrame:
-    """``(user_id, first, last, feed_rows)``: runs of a user's actions without a pause of more than ``pause`` minutes.
+    """``(user_id, first, last, actions, feed_rows)``: runs of a user's actions without a pause of more than ``pause`` minutes.
 
     Actions are feed rows and messages sent. They are first reduced to the earliest and latest of each
     ``pause``-minute slot, within which no run can end, so even the busiest account comes to the window with at most one row
@@ -18,16 +19,49 @@ def activity_stretches(feed: DataFrame, messages: DataFrame, pause: int) -> Data
     """
     actions = feed.select("user_id", "time", F.lit(1).alias("feed")).union(messages.select("user_id", "time", F.lit(0)))
     slots = actions.groupBy("user_id", floor_minutes(F.col("time"), pause).alias("slot")).agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.sum("feed").alias("feed_rows")
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("actions"), F.sum("feed").alias("feed_rows")
     )
     ordered = Window.partitionBy("user_id").orderBy("slot")
     ends = F.col("first") > F.lag("last").over(ordered) + F.make_dt_interval(mins=F.lit(pause))
     runs = slots.withColumn("ends", F.coalesce(ends, F.lit(False)).cast("int")).withColumn("run", F.sum("ends").over(ordered))
     return runs.groupBy("user_id", "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("feed_rows").alias("feed_rows")
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("actions").alias("actions"), F.sum("feed_rows").alias("feed_rows")
     ).drop("run")
 
 
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Daily figures of ``sessions (user_id, first, last, actions)``; a session counts on the date it begins.
+
+    ``peak_sessions`` is the most sessions open at one moment of the date, whenever they began, and ``peak_at`` the
+    earliest such moment. A session adds one when it opens, or at midnight when it began earlier, and takes one away right after
+    its last action; running sums over ranges of the day find the peak without one task for a whole date.
+    """
+    begun = sessions.withColumns({"date": F.to_date("first"), "length": F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last"))})
+    daily = begun.groupBy("date").agg(
+        F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"), F.sum("actions").alias("actions"),
+        F.count_if(F.col("length") == 0).alias("single"),
+    )
+    middle = {"low": F.floor((F.col("group_n") - 1) / 2), "high": F.floor(F.col("group_n") / 2)}
+    lengths = order_statistics(begun.where("length > 0"), ["date"], "length", middle)
+    median = lengths.select("date", ((F.col("low") + F.col("high")) / 2 / 60_000_000).alias("median_minutes"))
+
+    covered = sessions.withColumn("date", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
+    midnight = F.col("date").cast("timestamp_ntz")
+    opens = F.greatest(F.lit(0), F.timestamp_diff("MICROSECOND", midnight, F.col("first")))
+    closes = F.timestamp_diff("MICROSECOND", midnight, F.col("last")) + 1
+    moves = F.array(F.struct(opens.alias("at"), F.lit(1).alias("change")), F.struct(closes.alias("at"), F.lit(-1).alias("change")))
+    changes = covered.select("date", F.inline(moves)).where(F.col("at") < 86_400_000_000)
+    changes = changes.groupBy("date", "at").agg(F.sum("change").alias("change"))
+    level = running_counts(changes, ["date"], "at", ["change"])
+    top = F.max(F.struct((F.col("change_before") + F.col("change")).alias("open"), (-F.col("at")).alias("before")))
+    peaks = level.groupBy("date").agg(top.alias("top"))
+    moment = F.timestamp_add("MICROSECOND", -F.col("top.before"), midnight).cast("timestamp_ntz")
+    return peaks.join(daily, "date", "left").join(median, "date", "left").fillna(0, ["sessions", "users", "actions", "single"]).select(
+        "date", "sessions", "users", "actions", "single", "median_minutes",
+        F.col("top.open").alias("peak_sessions"), moment.alias("peak_at"),
+    )
+
+
 def automated_accounts(feed: DataFrame, messages: DataFrame, experiments: DataFrame, pause: int = 240, hours: int = 168) -> DataFrame:
     """Accounts active for at least ``hours`` without a pause of more than ``pause`` minutes.
 

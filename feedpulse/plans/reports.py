@@ -95,6 +95,12 @@ def app_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_audience(read_feed(spark, data_dir), read_messages(spark, data_dir))
 
 
+def session_report(spark: SparkSession, data_dir: str, pause: int = 30) -> DataFrame:
+    """Daily sessions over feed and messenger, their length, and the most open at once, which the servers must carry."""
+    sessions = stretches.activity_stretches(read_feed(spark, data_dir), read_messages(spark, data_dir), pause)
+    return stretches.session_days(materialize(sessions, "sessions"))
+
+
 def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts active around the clock for a week or more, their weight in the feed and the experiments they distort."""
     logs = read_feed(spark, data_dir), read_messages(spark, data_dir)
@@ -313,7 +319,7 @@ WITH actions AS (
     SELECT *, CASE WHEN lag(time) OVER w + INTERVAL 4 HOUR < time THEN 1 ELSE 0 END AS starts
     FROM actions WINDOW w AS (PARTITION BY user_id ORDER BY time)
 ), numbered AS (
-    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS run FROM marked
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time RANGE UNBOUNDED PRECEDING) AS run FROM marked
 ), runs AS (
     SELECT user_id, min(time) AS a, max(time) AS b FROM numbered GROUP BY user_id, run HAVING max(time) >= min(time) + INTERVAL 168 HOUR
 ), longest AS (
@@ -326,3 +332,32 @@ SELECT user_id, a AS stretch_start, b AS stretch_end, count(f.user_id) AS feed_r
         WHERE g.user_id = l.user_id) AS experiment_ids
 FROM longest l LEFT JOIN feed_actions f USING (user_id) GROUP BY ALL
 """
+
+SESSION_REPORT_SQL = """
+WITH actions AS (
+    SELECT user_id, time FROM feed_actions UNION ALL SELECT user_id, time FROM message_actions
+), marked AS (
+    SELECT *, CASE WHEN lag(time) OVER w + INTERVAL 30 MINUTE < time THEN 1 ELSE 0 END AS starts
+    FROM actions WINDOW w AS (PARTITION BY user_id ORDER BY time)
+), numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY time RANGE UNBOUNDED PRECEDING) AS run FROM marked
+), sessions AS (
+    SELECT user_id, min(time) AS a, max(time) AS b, count(*) AS n FROM numbered GROUP BY user_id, run
+), daily AS (
+    SELECT CAST(a AS DATE) AS date, count(*) AS sessions, count(DISTINCT user_id) AS users, CAST(sum(n) AS BIGINT) AS actions,
+           count(*) FILTER (WHERE a = b) AS single, median(date_diff('microsecond', a, b)) FILTER (WHERE b > a) / 6e7 AS median_minutes
+    FROM sessions GROUP BY 1
+), covered AS (
+    SELECT a, b, unnest(generate_series(date_trunc('day', a), date_trunc('day', b), INTERVAL 1 DAY)) AS midnight FROM sessions
+), changes AS (
+    SELECT midnight, greatest(a, midnight) AS moment, 1 AS change FROM covered
+    UNION ALL SELECT midnight, b + INTERVAL 1 MICROSECOND, -1 FROM covered WHERE b + INTERVAL 1 MICROSECOND < midnight + INTERVAL 1 DAY
+), levels AS (
+    SELECT midnight, moment, sum(sum(change)) OVER (PARTITION BY midnight ORDER BY moment) AS open FROM changes GROUP BY midnight, moment
+), peaks AS (
+    SELECT * FROM levels QUALIFY row_number() OVER (PARTITION BY midnight ORDER BY open DESC, moment) = 1
+)
+SELECT CAST(midnight AS DATE) AS date, coalesce(sessions, 0) AS sessions, coalesce(users, 0) AS users, coalesce(actions, 0) AS actions,
+       coalesce(single, 0) AS single, median_minutes, CAST(open AS BIGINT) AS peak_sessions, moment AS peak_at
+FROM peaks LEFT JOIN daily ON daily.date = CAST(midnight AS DATE)
+"""
