@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: event-time columns, log unions and query running."""
+"""Shared pieces of the streaming jobs: event-time columns, job folders and query running."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedpulse.functions.columns import is_like, is_view
 from feedpulse.session import dataset_tag, warehouse_root
 
 
@@ -23,27 +22,6 @@ def utc_instant(t: Column) -> Column:
     )
 
 
-def log_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Both logs as one stream of ``(log, user_id, time, views, likes, messages)`` rows."""
-    f = feed.select(
-        F.lit("feed").alias("log"),
-        "user_id",
-        "time",
-        F.coalesce(is_view(), F.lit(False)).cast("long").alias("views"),
-        F.coalesce(is_like(), F.lit(False)).cast("long").alias("likes"),
-        F.lit(0).cast("long").alias("messages"),
-    )
-    m = messages.select(
-        F.lit("messages").alias("log"),
-        "user_id",
-        "time",
-        F.lit(0).cast("long").alias("views"),
-        F.lit(0).cast("long").alias("likes"),
-        F.lit(1).cast("long").alias("messages"),
-    )
-    return f.unionByName(m)
-
-
 def stream_paths(
     spark: SparkSession, job: str, *inputs: str, settings: Sequence[str] = ()
 ) -> tuple[str, str]:

@@ -1,7 +1,7 @@
 """Streaming jobs over the feed and message logs read as file streams.
 
 * ``stream_interval_metrics`` -- 15-minute metrics of both logs, each bucket appended once it
-  closes (event-time watermark with a lateness allowance).
+  closes (a lateness allowance after its end in event time).
 * ``stream_alerts`` -- scores the closed buckets of that stream against the buckets before them
   and writes alerts once per micro-batch.
 * ``stream_daily_load`` -- keeps the per-dimension daily table current by recomputing whole
@@ -15,19 +15,21 @@ or with a processing-time trigger. Restarts resume from the checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.columns import count_likes, count_views, floor_minutes, ntz, ratio, width_minutes
-from feedpulse.operators.anomaly import score_history, to_long
+from feedpulse.operators.anomaly import interval_metrics, score_history, to_long
 from feedpulse.plans.loads import DIMENSION_COLUMNS, dimension_rows
 from feedpulse.session import table_path
 from feedpulse.sources.batches import append_batch, batch_dates, merge_batches, read_batches
 from feedpulse.sources.readers import stream_feed, stream_messages
 from feedpulse.sources.schemas import DIMENSION_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.sinks import ensure_table, overwrite_partitions, read_table
-from feedpulse.streaming.common import batch_writer, log_events, run_until_caught_up, stream_paths, utc_instant
+from feedpulse.streaming.common import batch_writer, run_until_caught_up, stream_paths
 
 BUCKET_SCHEMA = T.StructType(
     [
@@ -41,6 +43,19 @@ BUCKET_SCHEMA = T.StructType(
     ]
 )
 
+CLOSED_SCHEMA = T.StructType([*BUCKET_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("log", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("time", T.TimestampNTZType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("metric", T.StringType()),
@@ -78,55 +93,54 @@ def _sources(data_dir: str, feed_path: str | None, messages_path: str | None) ->
 # -- 15-minute buckets ---------------------------------------------------------------------------
 
 
-def closed_buckets(events: DataFrame, width: str = "15 minutes", lateness: str = "4 days") -> DataFrame:
-    """Streaming 15-minute metrics of ``log_events`` rows, emitted once a bucket closes.
-
-    Exact distinct users in a stream take two chained aggregations: per (bucket, log, user),
-    then per bucket. Both are keyed by an event-time window, so the watermark bounds their state.
-    """
-    ev = events.withColumn("event_ts", utc_instant(F.col("time"))).withWatermark("event_ts", lateness)
-    per_user = ev.groupBy(
-        F.window("event_ts", width).alias("w"),
-        floor_minutes(F.col("time"), width_minutes(width)).alias("ts"),
-        "log",
-        "user_id",
-    ).agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("messages").alias("messages"))
-    is_feed = F.col("log") == "feed"
-    is_msg = F.col("log") == "messages"
-    per_bucket = per_user.groupBy(F.window(F.window_time("w"), width).alias("w2"), "ts").agg(
-        F.count_if(is_feed).alias("feed_users"),
-        F.sum(F.when(is_feed, F.col("views"))).alias("views"),
-        F.sum(F.when(is_feed, F.col("likes"))).alias("likes"),
-        F.count_if(is_msg).alias("message_users"),
-        F.sum(F.when(is_msg, F.col("messages"))).alias("messages"),
-    )
-    has_feed = F.col("feed_users") > 0
-    has_msg = F.col("message_users") > 0
-    return per_bucket.select(
-        "ts",
-        F.when(has_feed, F.col("feed_users")).alias("feed_users"),
-        F.when(has_feed, F.col("views")).cast("long").alias("views"),
-        F.when(has_feed, F.col("likes")).cast("long").alias("likes"),
-        F.when(has_feed, ratio(F.col("likes"), F.col("views"))).alias("ctr"),
-        F.when(has_msg, F.col("message_users")).alias("message_users"),
-        F.when(has_msg, F.col("messages")).cast("long").alias("messages"),
-    )
-
-
 def _run_interval_stream(
     spark: SparkSession, feed_src: str, msg_src: str, width: str, lateness: str, max_files: int | None, job: str
 ) -> str:
-    """Run the bucket stream of ``job``; each job has its own, so that jobs can run at the same time."""
+    """Run the bucket stream of ``job``; each job has its own, so that jobs can run at the same time.
+
+    Micro-batches land their rows by date. Buckets that end ``lateness`` before the latest event time landed are closed:
+    they are computed from whole rows and appended once, so distinct users are exact and no task holds state for
+    each user. A batch closes what the batches before it made due, and the end of the run what the last one did. Rows of a
+    bucket that is closed come too late and count nowhere.
+    """
     checkpoint, out = stream_paths(spark, job, feed_src, msg_src, settings=(width, lateness))
-    events = log_events(stream_feed(spark, feed_src, max_files), stream_messages(spark, msg_src, max_files))
-    writer = (
-        closed_buckets(events, width, lateness)
-        .writeStream.format("parquet")
-        .option("path", f"{out}/buckets")
-        .outputMode("append")
-    )
-    run_until_caught_up(writer, f"{checkpoint}/buckets")
-    return f"{out}/buckets"
+    landed, buckets, minutes = f"{out}/landed_rows", f"{out}/closed_buckets", width_minutes(width)
+    ensure_table(spark, landed, LANDED_SCHEMA, ["event_date", "batch_id"])
+    ensure_table(spark, buckets, CLOSED_SCHEMA, ["batch_id"])
+
+    def due() -> tuple[DataFrame, dt.datetime | None, int]:
+        """Landed rows that are not in closed buckets, the end of the buckets that are due, and the next free number."""
+        last, number = read_table(spark, buckets, CLOSED_SCHEMA).agg(F.max("ts"), F.max("batch_id")).first()
+        rows = read_table(spark, landed, LANDED_SCHEMA)
+        if last is not None:
+            start = last + dt.timedelta(minutes=minutes)
+            rows = rows.where((F.col("event_date") >= F.lit(start.date())) & (F.col("time") >= ntz(start)))
+        end = rows.agg(floor_minutes(F.max("time") - F.expr(f"INTERVAL '{lateness}'"), minutes)).first()[0]
+        return rows, end, 0 if number is None else number + 1
+
+    def close(end: dt.datetime | None) -> None:
+        rows, _, number = due()
+        if end is None:
+            return
+        rows = rows.where((F.col("event_date") <= F.lit(end.date())) & (F.col("time") < ntz(end)))
+        closed = interval_metrics(rows.where("log = 'feed'"), rows.where("log = 'messages'"), width=width)
+        numbered = closed.select(*BUCKET_SCHEMA.names, F.lit(number).cast("long").alias("batch_id"))
+        # One row per bucket; in a single file they appear all at once.
+        overwrite_partitions(numbered.repartition(1), buckets, ["batch_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        end = due()[1]
+        dated = batch.withColumns({"event_date": F.to_date("time"), "batch_id": F.lit(batch_id).cast("long")})
+        overwrite_partitions(dated, landed, ["event_date", "batch_id"])
+        close(end)
+
+    columns = ["log", "user_id", "time", "action"]
+    feed = stream_feed(spark, feed_src, max_files).withColumn("log", F.lit("feed"))
+    messages = stream_messages(spark, msg_src, max_files).withColumns({"log": F.lit("messages"), "action": F.lit(None).cast("string")})
+    both = feed.select(*columns).union(messages.select(*columns))
+    run_until_caught_up(both.writeStream.foreachBatch(batch_writer(handle)), f"{checkpoint}/closed_buckets")
+    close(due()[1])
+    return buckets
 
 
 def stream_interval_metrics(
@@ -141,7 +155,7 @@ def stream_interval_metrics(
     """Run the bucket stream until caught up; return every bucket emitted so far."""
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
     sink = _run_interval_stream(spark, feed_src, msg_src, width, lateness, max_files_per_trigger, "stream_interval_metrics")
-    return spark.read.schema(BUCKET_SCHEMA).parquet(sink)
+    return read_table(spark, sink, CLOSED_SCHEMA).select(*BUCKET_SCHEMA.names)
 
 
 # -- alerts on closed buckets -------------------------------------------------------------------
@@ -166,9 +180,8 @@ def stream_alerts(
     """
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
     sink = _run_interval_stream(spark, feed_src, msg_src, width, lateness, max_files_per_trigger, "stream_alert_buckets")
-    checkpoint, out = stream_paths(spark, "stream_alerts", feed_src, msg_src, settings=(width, lateness, str(a), str(window)))
+    checkpoint, out = stream_paths(spark, "closed_bucket_alerts", feed_src, msg_src, settings=(width, lateness, str(a), str(window)))
     history, alerts = f"{out}/history", f"{out}/alerts"
-    history_schema = T.StructType([*BUCKET_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
     ensure_table(spark, alerts, ALERT_SCHEMA, ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -177,7 +190,7 @@ def stream_alerts(
         # The earliest new bucket, as a wall-clock literal (independent of the session zone).
         first_ts = ntz(batch.agg(F.min("ts")).first()[0])
         earlier = (
-            read_table(spark, history, history_schema)
+            read_table(spark, history, CLOSED_SCHEMA)
             .where(F.col("ts") < first_ts)
             .orderBy(F.col("ts").desc())
             .limit(window)
@@ -190,7 +203,7 @@ def stream_alerts(
         overwrite_partitions(found, alerts, ["batch_id"])
         batch.unpersist()
 
-    source = spark.readStream.schema(BUCKET_SCHEMA).parquet(sink)
+    source = spark.readStream.schema(CLOSED_SCHEMA).parquet(sink).select(*BUCKET_SCHEMA.names)
     run_until_caught_up(source.writeStream.foreachBatch(batch_writer(handle)), f"{checkpoint}/alerts")
     return read_table(spark, alerts, ALERT_SCHEMA).select("metric", "ts", "value", "low", "up")
 
