@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import floor_minutes
 from feedpulse.operators.breakdown import arm_rows
-from feedpulse.operators.ranks import order_statistics, running_counts
 
 
 def activity_stretches(feed: DataFrame, messages: DataFrame, pause: int) -> DataFrame:
@@ -29,21 +28,36 @@ def activity_stretches(feed: DataFrame, messages: DataFrame, pause: int) -> Data
     ).drop("run")
 
 
+def median_lengths(lengths: DataFrame) -> DataFrame:
+    """``(date, median)``: the exact median ``length``, in microseconds, of each date.
+
+    Counts per second of length tell which seconds hold the middle of a date; only the lengths in these are put in order.
+    """
+    timed = lengths.select("date", "length", F.floor(F.col("length") / 1_000_000).alias("second"))
+    day = Window.partitionBy("date")
+    n, total = F.col("n"), F.sum("n").over(day)
+    seconds = timed.groupBy("date", "second").agg(F.count("*").alias("n")).withColumns({
+        "before": F.sum("n").over(day.orderBy("second")) - n, "low": F.floor((total - 1) / 2), "high": F.floor(total / 2)
+    })
+    middle = seconds.where((F.col("before") <= F.col("high")) & (F.col("before") + n > F.col("low"))).drop("n")
+    ordered = Window.partitionBy("date", "second").orderBy("length")
+    placed = timed.join(F.broadcast(middle), ["date", "second"]).withColumn("place", F.col("before") + F.row_number().over(ordered) - 1)
+    return placed.where("place IN (low, high)").groupBy("date").agg(F.avg("length").alias("median"))
+
+
 def session_days(sessions: DataFrame) -> DataFrame:
     """Daily figures of ``sessions (user_id, first, last, actions)``; a session counts on the date it begins.
 
     ``peak_sessions`` is the most sessions open at one moment of the date, whenever they began, and ``peak_at`` the
     earliest such moment. A session adds one when it opens, or at midnight when it began earlier, and takes one away right after
-    its last action; running sums over ranges of the day find the peak without one task for a whole date.
+    its last action. Running sums within each minute, and over the minutes of a date, find the peak without one task for a whole date.
     """
     begun = sessions.withColumns({"date": F.to_date("first"), "length": F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last"))})
     daily = begun.groupBy("date").agg(
         F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"), F.sum("actions").alias("actions"),
         F.count_if(F.col("length") == 0).alias("single"),
     )
-    middle = {"low": F.floor((F.col("group_n") - 1) / 2), "high": F.floor(F.col("group_n") / 2)}
-    lengths = order_statistics(begun.where("length > 0"), ["date"], "length", middle)
-    median = lengths.select("date", ((F.col("low") + F.col("high")) / 2 / 60_000_000).alias("median_minutes"))
+    median = median_lengths(begun.where("length > 0")).select("date", (F.col("median") / 60_000_000).alias("median_minutes"))
 
     covered = sessions.withColumn("date", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
     midnight = F.col("date").cast("timestamp_ntz")
@@ -51,10 +65,15 @@ def session_days(sessions: DataFrame) -> DataFrame:
     closes = F.timestamp_diff("MICROSECOND", midnight, F.col("last")) + 1
     moves = F.array(F.struct(opens.alias("at"), F.lit(1).alias("change")), F.struct(closes.alias("at"), F.lit(-1).alias("change")))
     changes = covered.select("date", F.inline(moves)).where(F.col("at") < 86_400_000_000)
-    changes = changes.groupBy("date", "at").agg(F.sum("change").alias("change"))
-    level = running_counts(changes, ["date"], "at", ["change"])
-    top = F.max(F.struct((F.col("change_before") + F.col("change")).alias("open"), (-F.col("at")).alias("before")))
-    peaks = level.groupBy("date").agg(top.alias("top"))
+    changes = changes.withColumn("minute", F.floor(F.col("at") / 60_000_000))
+    # Changes of the same moment are added together.
+    level = changes.withColumn("open", F.sum("change").over(Window.partitionBy("date", "minute").orderBy("at")))
+    minutes = level.groupBy("date", "minute").agg(
+        F.sum("change").alias("change"), F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("top")
+    )
+    earlier = Window.partitionBy("date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = minutes.withColumn("open", F.col("top.open") + F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+    peaks = carried.groupBy("date").agg(F.max(F.struct("open", "top.before")).alias("top"))
     moment = F.timestamp_add("MICROSECOND", -F.col("top.before"), midnight).cast("timestamp_ntz")
     return peaks.join(daily, "date", "left").join(median, "date", "left").fillna(0, ["sessions", "users", "actions", "single"]).select(
         "date", "sessions", "users", "actions", "single", "median_minutes",
