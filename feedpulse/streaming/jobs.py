@@ -174,7 +174,7 @@ def stream_alerts(
 ) -> DataFrame:
     """Score each closed bucket of the bucket stream against the ``window`` buckets before it.
 
-    The alert query reads the bucket stream's output as a stream. Each micro-batch records its
+    The alert query reads the closed buckets as a stream. Each micro-batch records its
     buckets in a history table and its alerts in an alert table, both in a partition named by
     the batch id, so a replayed batch overwrites its own rows instead of adding new ones.
     """
