@@ -113,16 +113,22 @@ def dimension_metrics(user_daily: DataFrame, dims: Sequence[str] = DIMENSIONS) -
 
 
 def daily_metrics(feed: DataFrame, start=None, end=None) -> DataFrame:
-    """Per day: likes, views, dau, ctr, actions_per_user, viewed_posts, liked_posts."""
+    """Per day: likes, views, dau, ctr, actions_per_user, viewed_posts, liked_posts.
+
+    Rows come down to one per user and day, and to one per post and day, each in a pass of its own: a task then holds
+    its users or its posts, not both and not a copy of every row for each distinct count.
+    """
     rows = feed.where(in_days(F.col("time"), start, end)) if (start or end) else feed
-    agg = rows.groupBy(F.to_date("time").alias("date")).agg(
-        count_likes().alias("likes"),
-        count_views().alias("views"),
-        F.count_distinct("user_id").alias("dau"),
-        F.count(F.lit(1)).alias("actions"),
-        F.count_distinct(F.when(is_view(), F.col("post_id"))).alias("viewed_posts"),
-        F.count_distinct(F.when(is_like(), F.col("post_id"))).alias("liked_posts"),
+    rows = _with_day(rows, "date")
+    users = rows.groupBy("date", "user_id").agg(
+        count_likes().alias("likes"), count_views().alias("views"), F.count(F.lit(1)).alias("actions")
+    )
+    posts = rows.groupBy("date", "post_id").agg(F.max(is_view()).alias("viewed"), F.max(is_like()).alias("liked"))
+    known = F.col("post_id").isNotNull()
+    counts = users.select("*", F.lit(1).alias("dau")).drop("user_id").unionByName(
+        posts.select("date", *[(known & F.col(c)).cast("int").alias(f"{c}_posts") for c in ("viewed", "liked")]), allowMissingColumns=True
     )
+    agg = counts.groupBy("date").agg(*[F.sum(c).alias(c) for c in counts.columns if c != "date"]).fillna(0, ["viewed_posts", "liked_posts"])
     return agg.select(
         "date",
         "likes",
