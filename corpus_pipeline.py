@@ -39,9 +39,13 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every text; the decoded text stands beside its ids."""
+    """Encode every text; the decoded text stands beside its ids.
+
+    The ids are written before they are decoded, so that a task never holds the memory of both steps.
+    """
     ranks = load_ranks(ranks_path())
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
+    encoded = Scratch(spark, "byte-pairs").save(encode_texts(docs, ranks), "ids")
+    decoded = decode_ids(encoded, ranks)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SLICE = 1 << 22
 
 #: Words and segments remembered between slices of a task.
-MEMORY_WORDS = 1 << 18
+MEMORY_WORDS = 1 << 16
 
 #: Rank of pairs that do not merge.
 NEVER = (1 << 31) - 1
@@ -184,9 +184,10 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of every text. Each distinct segment is looked up once; the rest is array work."""
-        parts = [segments(text) for text in texts]
-        offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts])))
-        coded = pa.array(list(chain.from_iterable(parts)), pa.large_string()).dictionary_encode()
+        # Only one text at a time is held as Python strings, which take many times its bytes.
+        parts = [pa.array([], pa.large_string()), *(pa.array(segments(text), pa.large_string()) for text in texts)]
+        offsets = np.cumsum([len(p) for p in parts])
+        coded = pa.concat_arrays(parts).dictionary_encode()
         del parts
         distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
         held = self.look_up(distinct)
@@ -197,11 +198,13 @@ class TextEncoder:
             for often in np.flatnonzero(np.bincount(code, minlength=len(distinct)) > 1).tolist():
                 self.known[distinct[often]] = held[often]
             self.recent.clear()
-        ids, many = np.frombuffer(b"".join(held), np.int32), np.array([len(h) // 4 for h in held], np.int64)
-        first, length = (np.cumsum(many) - many)[code], many[code]
-        ends = np.concatenate(([0], np.cumsum(length)))
-        place = np.repeat(first - ends[:-1], length) + np.arange(ends[-1])
-        return pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), pa.array(ids[place]))
+        # All places fit in 32 bits, as the offsets of the result do.
+        ids, many = np.frombuffer(b"".join(held), np.int32), np.array([len(h) // 4 for h in held], np.int32)
+        first, length = (np.cumsum(many, dtype=np.int32) - many)[code], many[code]
+        ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+        place = np.repeat(first - ends[:-1], length)
+        place += np.arange(ends[-1], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends[offsets]), pa.array(ids[place]))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

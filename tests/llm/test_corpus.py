@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import combinations
@@ -141,6 +142,20 @@ def test_byte_pairs_equal_the_tokenizer_library_and_round_trip(spark, sample):
         assert bytes(row.decoded).decode() == text[row.doc_id]
 
 
+def test_encoding_holds_few_bytes_for_each_byte_of_text():
+    encoder = byte_pairs.TextEncoder(byte_pairs.Merges(byte_pairs.load_ranks(byte_pairs.ranks_path())))
+    # Made-up words; their texts are encoded in one piece.
+    texts = [" ".join(f"w{i * j % 97}" for j in range(2000)) for i in range(1, 200)]
+    encoder.encode(texts[:2])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 12 * sum(map(len, texts))
+
+
 def test_toxicity_finds_unseen_misspellings(spark):
     # Made-up insults stand for toxic words.
     draw = random.Random(2)
