@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from feedpulse.sources.sinks import ensure_table, overwrite_partitions, read_table
 
 FILE_BYTES = 128 << 20
+#: Rows of the feed log that take about as much.
+FILE_ROWS = 1 << 23
 DATE, BATCH, VERSION = T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType()), T.StructField("version", T.LongType())
 STATE_SCHEMA = T.StructType([DATE, VERSION, BATCH])
 
@@ -30,6 +32,19 @@ def _existing(spark: SparkSession, pattern: str) -> list:
     return list(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or [])
 
 
+def gather_dates(rows: DataFrame, key: str, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Bring the rows of each ``event_date`` together, so that a date is written as one file, or as a few if it is large.
+
+    Rows of a date with the same ``key`` stay together.
+    """
+    counts = rows.groupBy("event_date").count().where(F.col("count") > file_rows).collect()  # one row per large date
+    if not counts:
+        return rows.repartition("event_date")
+    pieces = F.create_map(*[F.lit(v) for row in counts for v in (row.event_date, row["count"] // file_rows + 1)])
+    piece = F.pmod(F.xxhash64(key), F.coalesce(F.try_element_at(pieces, F.col("event_date")), F.lit(1)))
+    return rows.repartition("event_date", piece)
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add ``rows``, with their ``event_date``, as a batch; a batch that is written again replaces itself.
 

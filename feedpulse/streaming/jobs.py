@@ -25,7 +25,7 @@ from feedpulse.functions.columns import count_likes, count_views, floor_minutes,
 from feedpulse.operators.anomaly import interval_metrics, score_history, to_long
 from feedpulse.plans.loads import DIMENSION_COLUMNS, dimension_rows
 from feedpulse.session import table_path
-from feedpulse.sources.batches import append_batch, batch_dates, merge_batches, read_batches
+from feedpulse.sources.batches import append_batch, batch_dates, gather_dates, merge_batches, read_batches
 from feedpulse.sources.readers import stream_feed, stream_messages
 from feedpulse.sources.schemas import DIMENSION_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedpulse.sources.sinks import ensure_table, overwrite_partitions, read_table
@@ -224,7 +224,7 @@ def stream_daily_load(
     landed for that date, and replaces those date partitions of the dimension table. Distinct partner counts are
     not additive across batches, hence the recompute of whole dates rather than an incremental merge. Once the
     stream has caught up, the files of its batches are merged, so that a date never has more than one run's
-    small files to read again.
+    small files to read again. A batch lands with few files per date, so what one batch brought needs no merge.
     """
     feed_src, msg_src = _sources(data_dir, feed_path, messages_path)
     checkpoint, out = stream_paths(spark, "stream_daily_load", feed_src, msg_src)
@@ -239,7 +239,8 @@ def stream_daily_load(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("event_date", F.to_date("time"))
         for log, (path, schema) in logs.items():
-            append_batch(batch.where(F.col("log") == log).select(*schema.names, "event_date"), path, batch_id)
+            rows = batch.where(F.col("log") == log).select(*schema.names, "event_date")
+            append_batch(gather_dates(rows, "user_id"), path, batch_id)
         # All else reads what has landed. Dates are few: the tables are partitioned by them.
         own = [batch_dates(spark, path, batch_id) for path, _ in logs.values()]
         touched = F.broadcast(own[0].union(own[1]).distinct())

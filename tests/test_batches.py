@@ -87,3 +87,24 @@ def test_compaction_reports_both_logs(spark, data_root, tmp_path):
         assert {r.event_date: r.rows for r in found if r.log == log} == counts
         assert content(batches.read_batches(spark, f"{tmp_path}/{log}", schema), schema) == content(rows, schema)
     assert all(r.files_after == 1 <= r.files_before <= 6 for r in found)
+
+
+def test_gathered_dates_land_in_the_files_that_their_size_needs(spark, tmp_path):
+    path = str(tmp_path / "feed")
+    # Made-up rows: one large date and two small ones, in tasks that hold some of each.
+    day = F.when(F.col("id") < 900, "2024-07-01").when(F.col("id") < 950, "2024-07-02").otherwise("2024-07-03").cast("date")
+    made = {"user_id": F.pmod("id", F.lit(50)), "time": day.cast("timestamp_ntz"), "event_date": day}
+    rows = spark.range(1000).select("*", *[c.alias(n) for n, c in made.items()]).repartition(8)
+    rows = rows.select(*[F.col(f.name) if f.name in made else F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA], "event_date")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream; else such small pieces are put together
+    try:
+        batches.append_batch(batches.gather_dates(rows, "user_id", file_rows=400), path, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    files = {r.event_date.day: (r.rows, r.files) for r in batches.date_files(spark, path, FEED_SCHEMA).collect()}
+    assert files[2] == files[3] == (50, 1)
+    assert files[1][0] == 900 and 1 < files[1][1] <= 3
+    landed = spark.read.parquet(f"{path}/batches").where(F.col("event_date") == "2024-07-01")
+    assert landed.groupBy("user_id").agg(F.count_distinct(F.input_file_name()).alias("files")).where("files > 1").isEmpty()
+    assert content(batches.read_batches(spark, path, FEED_SCHEMA)) == content(rows)
