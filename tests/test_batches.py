@@ -106,5 +106,5 @@ def test_gathered_dates_land_in_the_files_that_their_size_needs(spark, tmp_path)
     assert files[2] == files[3] == (50, 1)
     assert files[1][0] == 900 and 1 < files[1][1] <= 3
     landed = spark.read.parquet(f"{path}/batches").where(F.col("event_date") == "2024-07-01")
-    assert landed.groupBy("user_id").agg(F.count_distinct(F.input_file_name()).alias("files")).where("files > 1").isEmpty()
+    assert landed.groupBy("user_id").agg(F.count_distinct("_metadata.file_path").alias("files")).where("files > 1").isEmpty()
     assert content(batches.read_batches(spark, path, FEED_SCHEMA)) == content(rows)
