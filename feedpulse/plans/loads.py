@@ -18,7 +18,7 @@ from feedpulse.session import job_folder, materialize
 from feedpulse.sources.batches import date_files, merge_batches
 from feedpulse.sources.readers import read_feed, read_messages
 from feedpulse.sources.schemas import DIMENSION_COUNTERS, DIMENSION_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
-from feedpulse.sources.sinks import ensure_table, overwrite_partitions, read_table
+from feedpulse.sources.sinks import ensure_table, land_partitions, overwrite_partitions, read_table
 
 DIMENSION_COLUMNS = ["event_date", "dimension", "dimension_value", *DIMENSION_COUNTERS]
 
@@ -84,8 +84,8 @@ def log_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = None
         landed_schema = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
         ensure_table(spark, path, landed_schema, ["event_date"])
         rows = source.withColumn("event_date", F.to_date("time"))
-        # The writer sorts each task's rows by date, so no shuffle is needed to land them.
-        overwrite_partitions(rows, path, ["event_date"])
+        # Each task writes all its dates at once, so the rows are neither shuffled nor sorted.
+        land_partitions(rows, path, ["event_date"])
         touched = rows.select("event_date").distinct()
         landed = read_table(spark, path, landed_schema).join(F.broadcast(touched), "event_date", "left_semi")
         counts.append(landed.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows")).select(

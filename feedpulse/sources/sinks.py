@@ -6,7 +6,8 @@ output and a rerun of the same input leaves the table unchanged (no duplicate ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import types as T
 
 from feedpulse.sources.schemas import OUTBOX_SCHEMA
 
+#: Partitions that a task of ``land_partitions`` writes at once.
+OPEN_PARTITIONS = 100
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table under its declared schema (partition columns included)."""
@@ -51,6 +55,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Have ``key`` set to ``value`` for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def land_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """``overwrite_partitions`` for many rows that are in no order.
+
+    A task keeps a file open for each of up to ``OPEN_PARTITIONS`` partitions and passes its rows on as they come. It
+    holds their encoded columns, not the rows themselves, as it would to sort them. Of more partitions, it sorts the rest.
+    """
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS)):
+        overwrite_partitions(df, path, partition_by)
+
+
 def write_outbox(texts: DataFrame, path: str, kind: str, run_key: str) -> None:
     """Write report or alert texts for one run; rerunning the same run replaces its texts, also by none.
 

@@ -113,3 +113,15 @@ def test_tsv_exports_read_under_declared_schema(spark):
     assert [f.name for f in read_tsv(spark, folder, MESSAGE_SCHEMA).schema.fields] == [f.name for f in MESSAGE_SCHEMA]
     assert rows[0].receiver_id == 2 and rows[1].receiver_id is None
     assert rows[1].time.microsecond == 250000
+
+
+def test_log_ingest_does_not_sort_the_rows_it_lands(spark, sample_dir):
+    plans, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    last = max((plans.executionsList().apply(i).executionId() for i in range(plans.executionsList().size())), default=-1)
+    loads.log_ingest(spark, sample_dir, target_dir=tempfile.mkdtemp(prefix="landed-"))
+    bus.waitUntilEmpty()
+    found = [plans.executionsList().apply(i) for i in range(plans.executionsList().size())]
+    written = [e.physicalPlanDescription() for e in found if e.executionId() > last and "WriteFiles" in e.physicalPlanDescription()]
+    assert written and not any("Sort" in plan for plan in written if "feed_actions.parquet" in plan or "message_actions.parquet" in plan)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
