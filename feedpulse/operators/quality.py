@@ -21,7 +21,8 @@ QUALITY_COLUMNS = [
 def _quality(df: DataFrame, log: str, target: str, odd_action, self_message, min_age: int, max_age: int) -> DataFrame:
     # Identical rows are collapsed first (null equals null in a grouping); every flag is constant
     # within such a group, so all counters come from the collapsed rows weighted by their count.
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Few rows have a copy, so they are dealt out first: a task that reads the log holds none of them.
+    groups = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
 
     def weighted(cond):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedpulse.operators.quality import log_quality
 from feedpulse.plans import alerts, loads, reports
 from feedpulse.sources.readers import SchemaMismatchError, read_feed, read_messages
 from feedpulse.sources.schemas import DIMENSION_SCHEMA
@@ -125,3 +126,9 @@ def test_log_ingest_does_not_sort_the_rows_it_lands(spark, sample_dir):
     written = [e.physicalPlanDescription() for e in found if e.executionId() > last and "WriteFiles" in e.physicalPlanDescription()]
     assert written and not any("Sort" in plan for plan in written if "feed_actions.parquet" in plan or "message_actions.parquet" in plan)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_quality_counts_hold_no_rows_while_reading(spark, sample_dir):
+    plan = log_quality(read_feed(spark, sample_dir), read_messages(spark, sample_dir))._jdf.queryExecution().executedPlan().toString()
+    reading = [part for part in plan.split("Exchange") if "FileScan" in part]
+    assert len(reading) == 2 and all("Aggregate" not in part.split("FileScan")[0] for part in reading)
