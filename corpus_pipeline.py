@@ -43,9 +43,10 @@ def byte_pair_encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     The ids are written before they are decoded, so that a task never holds the memory of both steps.
     """
-    ranks = load_ranks(ranks_path())
-    encoded = Scratch(spark, "byte-pairs").save(encode_texts(docs, ranks), "ids")
-    decoded = decode_ids(encoded, ranks)
+    ranks, scratch = load_ranks(ranks_path()), Scratch(spark, "byte-pairs")
+    encoded = scratch.save(encode_texts(docs, ranks), "ids")
+    decoded = scratch.save(decode_ids(encoded, ranks), "texts")
+    scratch.drop("ids")
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

@@ -29,7 +29,7 @@ from feedpulse.llm.common import list_slices, read_table, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bytes of text that are encoded together; their new words share one pair index.
-SLICE = 1 << 22
+SLICE = 1 << 21
 
 #: Words and segments remembered between slices of a task.
 MEMORY_WORDS = 1 << 16

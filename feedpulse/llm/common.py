@@ -17,11 +17,16 @@ from feedpulse.session import checkpoint_root, delete_at_exit, ship_package, tab
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Spark's setting for the bytes of a batch that it sends to a Python worker, and its value for long texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 class Scratch:
     """Tables written once under the shared checkpoint folder, to cut lineage.
 
     Later steps read the written files, so a lost executor never sends a job back to the start.
+    While a table is written, Python workers get their rows in small batches: an executor holds
+    several copies of each worker's batch, and 10,000 long texts in one would take most of its memory.
     ``drop`` removes a table that no later step reads; whatever is left goes when the
     application ends. Only folders written by this object are ever removed.
     """
@@ -37,7 +42,12 @@ class Scratch:
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(BATCH_SETTING)
+        self.spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(BATCH_SETTING, before)
         delete_at_exit(self.spark, self.root)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -8,8 +8,10 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedpulse.llm import byte_pairs, context_tree, line_runs, mixing, repeated_spans, simhash, toxicity
@@ -173,6 +175,19 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert score[9000] >= 0.5 > score[9001] == score[9002]
 
 
+def test_scratch_sends_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["bytes"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = [r.bytes for r in Scratch(spark, "t").save(texts.mapInArrow(sizes, "bytes long"), "sizes").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(setting) == before
+
+
 def tree_chances(texts):
     """Chance of a one at a node by context-tree weighting over every context, straight from its definition."""
     grams, counts, size = Counter(), Counter(), context_tree.DEPTH
