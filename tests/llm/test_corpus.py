@@ -8,6 +8,7 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -245,6 +246,37 @@ def test_context_tree_keeps_every_context(spark):
         assert row.score == pytest.approx(expected, abs=1e-4)
 
 
+def test_context_tree_is_the_same_in_pieces_and_parts(monkeypatch):
+    # Made-up texts in two blocks; grams, counts and places must not depend on how they are cut for a task.
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("a b the of étude 東京 zebra".split(), k=draw.randint(0, 60))) for _ in range(80)]
+
+    def merged():
+        blocks = [
+            pa.table({"block": pa.repeat(pa.scalar(b), 40), "text": texts[b::2], "held_out": [i % 7 == 2 for i in range(40)]}) for b in (0, 1)
+        ]
+        rows = pa.concat_tables([context_tree.count_block(block) for block in blocks])
+        rows = rows.filter(rows["subtree"].is_valid()).sort_by([("subtree", "ascending"), ("block", "ascending")])
+        rows = rows.select(["block", "subtree", "grams", "n"]).combine_chunks().to_batches(max_chunksize=7)
+        found, parts = {}, list(context_tree.merge_subtrees(iter(rows)))
+        for part in parts:
+            steps, counts, block, subtree, size, place = ([*column[0].as_py()] for column in part.columns[:6])
+            grams, place = np.cumsum(steps), np.cumsum(place)
+            for b, t, end, many in zip(block, subtree, np.cumsum(size), size):
+                found[b, t] = [(int(grams[i]), counts[i]) for i in place[end - many : end]]
+        return len(parts), found
+
+    parts, whole = merged()
+    monkeypatch.setattr(context_tree, "PIECE_BYTES", 500)
+    monkeypatch.setattr(context_tree, "SUBTREE_GRAMS", 20)
+    more, cut = merged()
+    learned = [t for b in (0, 1) for i, t in enumerate(texts[b::2]) if i % 7 != 2]
+    expected = Counter(context_tree.text_grams(learned)[0].tolist())
+    assert parts == 1 and more > 5 and cut == whole
+    assert all(expected[gram] == n for pairs in cut.values() for gram, n in pairs)
+    assert {gram for pairs in cut.values() for gram, _ in pairs} == {*context_tree.text_grams(texts)[0].tolist()}
+
+
 def test_context_tree_is_a_distribution_and_beats_no_model(spark, sample):
     docs, rows = sample
     grams = Counter(context_tree.text_grams([r[1] for r in rows])[0].tolist())
